@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each statement reads the source tables registered as views under their
+names and is compared with the Spark job in the tests.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
