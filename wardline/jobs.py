@@ -8,6 +8,8 @@ semantics, and return the re-read table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ from wardline.plans.study import Study
 from wardline.plans.vocabulary import DATA_PULL_DATE, EMBARGO_DAYS
 from wardline.session import work_path
 from wardline.sources.schemas import CLINICAL_DOMAINS, DOMAINS
-from wardline.sources.tables import stage_domain_tables as _stage, write_stage
+from wardline.sources.merge import merge_latest
+from wardline.sources.tables import stage_domain_tables as _stage, table_path, write_stage
+from wardline.streaming import ingest as st
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -442,3 +446,61 @@ def quarantine_unparseable_results(spark, root):
     s = Study(spark, root)
     q = ms_plan.quarantine_unparseable_results(s.table("vital_signs"), s.table("lab_results"))
     return publish(spark, "quarantined_results", q)
+
+
+# ---- streams and merges ----------------------------------------------------------------
+
+def _run_dir(spark: SparkSession, kind: str, root: str) -> str:
+    """A per-source folder below the shared folder, stable across re-runs."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, kind, digest)
+
+
+def _stream_paths(spark: SparkSession, name: str, root: str) -> st.StreamPaths:
+    base = _run_dir(spark, f"streams/{name}", root)
+    return st.StreamPaths(checkpoint=f"{base}/checkpoint", output=f"{base}/output")
+
+
+def _table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    folder, glob = st.source_location(spark, table_path(root, table))
+    return st.read_stream(spark, folder, table, file_glob=glob)
+
+
+def stream_stage_symptom_records(spark, root):
+    """Stream symptom records into a staged table and a quarantine table."""
+    paths = _stream_paths(spark, "symptom_records", root)
+    st.stage_symptom_records(_table_stream(spark, root, "symptom_history"), paths)
+    return st.staged_symptom_records(spark, paths)
+
+
+def stream_icu_status(spark, root):
+    """Stream encounter records into per-subject ICU status (upserts)."""
+    paths = _stream_paths(spark, "icu_status", root)
+    st.maintain_icu_status(_table_stream(spark, root, "encounters"), paths)
+    return st.icu_status(spark, paths)
+
+
+def stream_weekly_admissions(spark, root):
+    """Stream demographics records into running subjects per admission week."""
+    paths = _stream_paths(spark, "weekly_admissions", root)
+    st.count_weekly_admissions(_table_stream(spark, root, "demographics"), paths)
+    return st.weekly_admissions(spark, paths)
+
+
+DISPOSITION_COLUMNS = ["usubjid", "recno", "dsterm", "dsdecod", "dsmodify", "dscdstdy", "dsdy",
+                       "dsstdy", "extracted_at"]
+
+
+def upsert_dispositions(spark, root):
+    """Merge dispositions export by export (calendar year of export) into a current table."""
+    ds = Study(spark, root).table("dispositions").select(*DISPOSITION_COLUMNS)
+    target = _run_dir(spark, "tables/dispositions_current", root)
+    years = sorted(r[0] for r in ds.select(F.year("extracted_at").alias("y")).distinct().collect()
+                   if r[0] is not None)
+    current = None
+    for y in years:
+        current = merge_latest(spark, target, ds.filter(F.year("extracted_at") == y),
+                               ["usubjid"], ["extracted_at", "recno"])
+    undated = ds.filter(F.col("extracted_at").isNull())
+    current = merge_latest(spark, target, undated, ["usubjid"], ["extracted_at", "recno"])
+    return current
