@@ -44,3 +44,34 @@ def demographics_block(dm: DataFrame, lookup: DataFrame) -> DataFrame:
         age_in_years("age", "ageu").alias("age"), sex.alias("sex"),
         slug_ethnicity("ethnic").alias("ethnic"), "country")
     return enrich_country(base, lookup)
+
+
+# Reference SQL (DuckDB): the country lookup.
+COUNTRY_LOOKUP_SQL = """
+SELECT i.alpha_3,
+       CASE WHEN i.common_name IS NOT NULL THEN i.common_name
+            WHEN i.name = 'Lao People''s Democratic Republic' THEN 'Lao PDR'
+            ELSE i.name END AS country,
+       c.income, c.region
+FROM iso_countries i
+LEFT JOIN (SELECT * FROM country_income WHERE region <> 'Aggregates') c ON c.iso3c = i.alpha_3
+"""
+
+# Reference SQL (DuckDB): subjects recorded once, with their admission-week label.
+ADMISSION_EPI_WEEKS_SQL = """
+WITH once AS (
+  SELECT usubjid,
+         CASE WHEN regexp_matches(substr(rfstdtc, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN TRY_CAST(substr(rfstdtc, 1, 10) AS DATE) END AS d
+  FROM demographics
+  WHERE usubjid IN (SELECT usubjid FROM demographics GROUP BY usubjid HAVING count(*) = 1)),
+w AS (
+  SELECT usubjid, d,
+         CAST((dayofyear(d + CAST(3 - dayofweek(d) AS INTEGER)) - 1) // 7 + 1 AS INTEGER) AS wk,
+         CAST(CASE WHEN d BETWEEN DATE '2019-12-29' AND DATE '2019-12-31' THEN 2020
+                   ELSE year(d) END AS INTEGER) AS yr
+  FROM once)
+SELECT usubjid, yr AS year_admit, wk AS epiweek_admit,
+       CAST(yr AS VARCHAR) || '-' || CAST(wk AS VARCHAR) AS year_epiweek_admit
+FROM w
+"""

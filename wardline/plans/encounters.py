@@ -53,3 +53,60 @@ def followup_hospitalised_flags(ho: DataFrame) -> DataFrame:
     return (ho.filter((F.col("hoterm") == FOLLOWUP_TERM) & (F.col("hooccur") == "Y"))
             .select("usubjid").distinct()
             .withColumn("fup_hospitalised", F.lit(True)))
+
+
+_OUTCOME_CASE = """
+  CASE WHEN o LIKE '%hospitalis%' OR o LIKE '%hospitaliz%' OR o LIKE '%ongoing%'
+            OR o = 'in hospital' THEN 'ongoing care'
+       WHEN o LIKE '%death%' OR o IN ('died', 'deceased', 'died (non-covid)') THEN 'death'
+       WHEN o = 'alive' OR o LIKE '%discharge%' THEN 'discharge'
+       WHEN o LIKE '%transfer%' OR o IN ('long term care facility', 'quarantine center')
+            THEN 'transferred'
+       WHEN o IN ('missing in database', 'unknown', 'not recorded') THEN 'unknown outcome'
+       ELSE o END"""
+
+_FIRST_STAGE = """
+  CASE WHEN lower(dsterm) = 'palliative' THEN 'transferred'
+       WHEN lower(dsterm) = 'transferred to another unit' THEN 'ongoing care'
+       WHEN lower(dsterm) = '' THEN NULL
+       ELSE lower(dsterm) END"""
+
+# Reference SQL (DuckDB): outcome of subjects recorded once in dispositions.
+OUTCOME_BLOCK_SQL = f"""
+WITH once AS (
+  SELECT * FROM dispositions
+  WHERE usubjid IN (SELECT usubjid FROM dispositions GROUP BY usubjid HAVING count(*) = 1)),
+s1 AS (SELECT *, {_FIRST_STAGE} AS o FROM once)
+SELECT usubjid, dsdecod, dscdstdy, dsdy, dsstdy, {_OUTCOME_CASE} AS outcome FROM s1
+"""
+
+# Reference SQL (DuckDB): subjects per outcome.
+OUTCOME_FREQUENCIES_SQL = f"""
+SELECT outcome, count(*) AS n FROM ({OUTCOME_BLOCK_SQL}) GROUP BY outcome
+"""
+
+# Reference SQL (DuckDB): distinct disposition terms and their outcomes.
+OUTCOME_TERM_DICTIONARY_SQL = f"""
+WITH t AS (SELECT dsterm, count(*) AS n_rows FROM dispositions WHERE dsterm IS NOT NULL
+           GROUP BY dsterm),
+s1 AS (SELECT *, {_FIRST_STAGE} AS o FROM t)
+SELECT dsterm, n_rows, {_OUTCOME_CASE} AS outcome FROM s1
+"""
+
+# Reference SQL (DuckDB): latest ICU answer per subject.
+ICU_ADMISSION_BLOCK_SQL = """
+WITH r AS (
+  SELECT *, CASE hooccur WHEN 'Y' THEN true WHEN 'N' THEN false END AS ever_icu
+  FROM encounters WHERE hodecod = 'INTENSIVE CARE UNIT'),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY usubjid ORDER BY hody DESC NULLS LAST, recno) AS rn
+  FROM r WHERE ever_icu IS NOT NULL)
+SELECT usubjid, ever_icu, hody, hostdy, hoendy, hodur, hocdstdy FROM k WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): subjects hospitalised according to their follow-up record.
+FOLLOWUP_HOSPITALISED_FLAGS_SQL = """
+SELECT DISTINCT usubjid, true AS fup_hospitalised FROM encounters
+WHERE hoterm = 'Hospitalization with COVID-19 or Diagnosed with COVID19 during a hospital stay'
+  AND hooccur = 'Y'
+"""

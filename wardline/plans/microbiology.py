@@ -72,3 +72,51 @@ def microbiology_block(mb: DataFrame) -> DataFrame:
     positive = composite_flag([F.col(c) == "POSITIVE" for c in parts])
     overall = F.when(positive, F.lit("POSITIVE")).when(~positive, F.lit("NEGATIVE"))
     return block.select("usubjid", *parts, overall.alias("cov_det_id"))
+
+
+_DETECTION_SQL = """
+  SELECT usubjid,
+         CASE max(CASE WHEN mbtestcd = 'CRONAVIR' THEN v END)
+              WHEN 2 THEN 'POSITIVE' WHEN 1 THEN 'NEGATIVE' END AS cov_det_cronavir,
+         CASE max(CASE WHEN mbtestcd = 'SARSCOV2' THEN v END)
+              WHEN 2 THEN 'POSITIVE' WHEN 1 THEN 'NEGATIVE' END AS cov_det_sarscov2
+  FROM (SELECT usubjid, mbtestcd,
+               CASE WHEN mbstresc = 'POSITIVE' THEN 2
+                    WHEN mbstresc IN ('NEGATIVE', 'NO') THEN 1 END AS v
+        FROM microbiology
+        WHERE mbtstdtl = 'DETECTION' AND mbtestcd IN ('CRONAVIR', 'SARSCOV2'))
+  GROUP BY usubjid
+"""
+
+_IDENTIFICATION_SQL = """
+  SELECT usubjid,
+         CASE WHEN bool_or(mbstresc = 'CORONAVIRIDAE') THEN 'POSITIVE' END AS cov_id_cronavir,
+         CASE WHEN bool_or(mbstresc = 'SEVERE ACUTE RESPIRATORY SYNDROME CORONAVIRUS 2')
+              THEN 'POSITIVE' END AS cov_id_sarscov2
+  FROM microbiology
+  WHERE mbtstdtl = 'IDENTIFICATION'
+    AND mbstresc IN ('CORONAVIRIDAE', 'SEVERE ACUTE RESPIRATORY SYNDROME CORONAVIRUS 2')
+  GROUP BY usubjid
+"""
+
+# Reference SQL (DuckDB): best detection result per subject and test.
+VIRUS_DETECTION_SQL = _DETECTION_SQL
+
+# Reference SQL (DuckDB): identified coronavirus organisms per subject.
+VIRUS_IDENTIFICATION_SQL = _IDENTIFICATION_SQL
+
+# Reference SQL (DuckDB): detection and identification merged, with the overall result.
+MICROBIOLOGY_BLOCK_SQL = f"""
+WITH det AS ({_DETECTION_SQL}), ident AS ({_IDENTIFICATION_SQL}),
+m AS (
+  SELECT COALESCE(det.usubjid, ident.usubjid) AS usubjid, cov_det_cronavir, cov_det_sarscov2,
+         cov_id_cronavir, cov_id_sarscov2
+  FROM det FULL OUTER JOIN ident ON det.usubjid = ident.usubjid)
+SELECT *,
+       CASE WHEN 'POSITIVE' IN (cov_det_cronavir, cov_det_sarscov2, cov_id_cronavir, cov_id_sarscov2)
+                 THEN 'POSITIVE'
+            WHEN COALESCE(cov_det_cronavir, cov_det_sarscov2, cov_id_cronavir, cov_id_sarscov2) IS NULL
+                 THEN NULL
+            ELSE 'NEGATIVE' END AS cov_det_id
+FROM m
+"""

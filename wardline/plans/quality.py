@@ -111,3 +111,30 @@ def duplicate_record_report(tables: Mapping[str, DataFrame],
             (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_repeat_rows"),
             "multi_subjects"))
     return _union(parts)
+
+
+_OTHER_TABLES = ("microbiology", "pregnancy", "vital_signs", "lab_results", "dispositions",
+                 "encounters", "symptom_history", "interventions")
+_ALL_TABLES = ("demographics",) + _OTHER_TABLES
+
+# Reference SQL (DuckDB): rows, subjects and repeated subjects per study prefix.
+STUDY_ENROLMENT_COUNTS_SQL = """
+SELECT substr(usubjid, 1, 7) AS study, count(*) AS n_rows, count(DISTINCT usubjid) AS n_subjects,
+       count(DISTINCT usubjid) FILTER (WHERE usubjid IN (
+           SELECT usubjid FROM demographics GROUP BY usubjid HAVING count(*) > 1)) AS n_repeated
+FROM demographics GROUP BY substr(usubjid, 1, 7)
+"""
+
+# Reference SQL (DuckDB): records whose subject has no demographics row, per table.
+ORPHAN_DOMAIN_RECORDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS orphan_rows, count(DISTINCT usubjid) AS orphan_subjects "
+    f"FROM {t} WHERE usubjid NOT IN (SELECT usubjid FROM demographics)" for t in _OTHER_TABLES)
+
+# Reference SQL (DuckDB): exact repeats and multiply recorded subjects, per table.
+DUPLICATE_RECORD_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_repeat_rows, "
+    + (f"(SELECT count(*) FROM (SELECT usubjid FROM {t} GROUP BY usubjid HAVING count(*) > 1))"
+       if t in ("demographics", "dispositions") else "CAST(NULL AS BIGINT)")
+    + " AS multi_subjects" for t in _ALL_TABLES)
