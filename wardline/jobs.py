@@ -48,26 +48,32 @@ def stage_domain_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_lookup(spark, root):
+    """Display name, income group and region per ISO alpha-3 code, aggregates left out."""
     return Study(spark, root).country_lookup
 
 
 def demographics_block(spark, root):
+    """One row per subject recorded once: admission date, age in years, sex, ethnicity slug, country."""
     return Study(spark, root).demographics_block
 
 
 def virus_detection(spark, root):
+    """Best CRONAVIR / SARSCOV2 detection result per subject (positive over negative)."""
     return mb_plan.virus_detection(Study(spark, root).table("microbiology"))
 
 
 def virus_identification(spark, root):
+    """Whether an identified organism was SARS-CoV-2 or a coronavirus, per subject."""
     return mb_plan.virus_identification(Study(spark, root).table("microbiology"))
 
 
 def microbiology_block(spark, root):
+    """Detection and identification results plus an overall result; published as a table."""
     return publish(spark, "microbiology_block", Study(spark, root).microbiology_block)
 
 
 def pregnancy_flags(spark, root):
+    """Pregnancy indicator records decoded to booleans, one row per record."""
     return Study(spark, root).pregnancy_flags
 
 
@@ -79,26 +85,32 @@ def vital_signs_latest(spark, root):
 
 
 def laboratory_block(spark, root):
+    """First numeric admission value of ten laboratory tests per subject, rescaled and range-checked."""
     return Study(spark, root).laboratory_block
 
 
 def outcome_block(spark, root):
+    """Harmonised outcome (death, discharge, transferred, ongoing care, unknown) per subject recorded once."""
     return Study(spark, root).outcome_block
 
 
 def icu_admission_block(spark, root):
+    """Latest ICU answer per subject with its stay days; published as a table."""
     return publish(spark, "icu_admission_block", Study(spark, root).icu_admission_block)
 
 
 def harmonized_clinical_terms(spark, root):
+    """Symptom and comorbidity answers with canonical slugged terms, one row per subject and term."""
     return Study(spark, root).clinical_terms
 
 
 def followup_hospitalised_flags(spark, root):
+    """Subjects whose follow-up encounter records a hospitalisation with the disease."""
     return Study(spark, root).followup_flags
 
 
 def followup_cohort_counts(spark, root):
+    """Harmonised symptom rows of the follow-up cohort against all other rows."""
     return sa_plan.followup_cohort_counts(Study(spark, root).clinical_terms)
 
 
@@ -110,6 +122,7 @@ def comorbidity_flags(spark, root):
 
 
 def comorbidity_matrix(spark, root):
+    """Wide comorbid_* block: one boolean column per common medical-history term."""
     return Study(spark, root).comorbidity_matrix
 
 
@@ -124,26 +137,32 @@ def symptom_flags(spark, root):
 
 
 def symptom_onset_day(spark, root):
+    """Onset study day from each subject's first positive admission symptom record."""
     return sa_plan.symptom_onset_day(Study(spark, root).clinical_terms)
 
 
 def clinical_diagnosis_flag(spark, root):
+    """Whether the disease was clinically diagnosed, per subject."""
     return sa_plan.clinical_diagnosis_flag(Study(spark, root).clinical_terms)
 
 
 def symptomatic_status(spark, root):
+    """Whether any admission symptom was present (asymptomatic answer inverted), per subject."""
     return sa_plan.symptomatic_status(Study(spark, root).clinical_terms)
 
 
 def symptom_block(spark, root):
+    """Onset day, clinical diagnosis, symptomatic status and the symptoms_* matrix per subject."""
     return Study(spark, root).symptom_block
 
 
 def harmonized_treatments(spark, root):
+    """In-hospital treatment answers with canonical slugged treatment names, every kept record."""
     return Study(spark, root).treatments
 
 
 def day1_oxygen_flag(spark, root):
+    """Whether oxygen or ventilatory support was given at admission or on day 1, per subject."""
     return in_plan.day1_oxygen_flag(Study(spark, root).treatments)
 
 
@@ -156,23 +175,28 @@ def treatment_flags(spark, root):
 
 
 def treatment_matrix(spark, root):
+    """Wide treat_* block: one boolean column per common treatment."""
     s = Study(spark, root)
     return in_plan.treatment_matrix(s.treatments, common=s.common_treatments)
 
 
 def any_oxygen_flag(spark, root):
+    """Whether oxygen or ventilatory support was given during the stay, per subject."""
     return in_plan.any_oxygen_flag(Study(spark, root).treatments)
 
 
 def ventilation_duration(spark, root):
+    """First readable invasive and non-invasive ventilation duration per subject."""
     return Study(spark, root).ventilation_duration
 
 
 def treatment_block(spark, root):
+    """treat_* matrix, any and day-1 oxygen, and ventilation durations per subject."""
     return Study(spark, root).treatment_block
 
 
 def icu_oxygen_flag(spark, root):
+    """Oxygen or ventilatory support from the ICU start day on, per ICU subject."""
     s = Study(spark, root)
     return in_plan.icu_oxygen_flag(s.treatments, s.icu_admission_block)
 
@@ -186,24 +210,29 @@ def icu_treatment_flags(spark, root):
 
 
 def icu_treatment_block(spark, root):
+    """Wide icu_treat_* block per ICU subject, including ICU oxygen therapy."""
     return Study(spark, root).icu_treatment_block
 
 
 def patient_table(spark, root):
+    """Demographics left-joined to all feature blocks; published as a table."""
     return publish(spark, "patient_table", Study(spark, root).patient_table)
 
 
 def preprocess_patient_table(spark, root):
+    """Patient table with derived analysis variables and trimmed outliers; published."""
     return publish(spark, "preprocessed_patient_table", Study(spark, root).preprocessed)
 
 
 def analysis_table(spark, root):
+    """Preprocessed table without mostly-empty feature columns; published."""
     return publish(spark, "analysis_table", Study(spark, root).analysis_table)
 
 
 # ---- derived variables ---------------------------------------------------------------
 
 def upper_respiratory_composite(spark, root):
+    """Upper-respiratory composite flag per subject from four symptom answers."""
     s = Study(spark, root)
     names = [n for n in pt_plan.UPPER_RESPIRATORY_INPUTS
              if n.removeprefix("symptoms_") in s.symptoms]
@@ -218,16 +247,19 @@ def upper_respiratory_composite(spark, root):
 
 
 def admission_age_bands(spark, root):
+    """Capped age with five- and ten-year bands and the ten-year band bounds."""
     return Study(spark, root).spine.select("usubjid", "age", *age_band_columns("age").keys())
 
 
 def admission_calendar_fields(spark, root):
+    """Admission date with calendar year, month and month-year label."""
     sp = Study(spark, root).spine
     return sp.select("usubjid", "admit_date", *[v.alias(k) for k, v in
                                                calendar_columns("admit_date").items()])
 
 
 def admission_epi_weeks(spark, root):
+    """Epidemiological week and year label of each admission date."""
     return Study(spark, root).spine.select("usubjid", "year_admit", "epiweek_admit",
                                            "year_epiweek_admit")
 
@@ -239,6 +271,7 @@ def _bmi_inputs(s: Study) -> DataFrame:
 
 
 def body_mass_index(spark, root):
+    """Calculated BMI from admission weight and height, combined with reported BMI."""
     wide = _bmi_inputs(Study(spark, root))
     calc = bmi_calc("vs_weight", "vs_height")
     return wide.select("usubjid", "vs_weight", "vs_height", "vs_bmi", calc.alias("vs_bmi_calc"),
@@ -246,6 +279,7 @@ def body_mass_index(spark, root):
 
 
 def nutrition_status(spark, root):
+    """Under or normal nutrition from combined BMI and age."""
     s = Study(spark, root)
     bmi = body_mass_index(spark, root).select("usubjid", "bmi_comb")
     rows = s.spine.select("usubjid", "age").join(bmi, "usubjid", "left")
@@ -254,12 +288,14 @@ def nutrition_status(spark, root):
 
 
 def embargo_flags(spark, root):
+    """Whether admission falls within the embargo period before the data pull."""
     sp = Study(spark, root).spine
     return sp.select("usubjid", "admit_date",
                      embargo_expr("admit_date", DATA_PULL_DATE, EMBARGO_DAYS).alias("embargo_length"))
 
 
 def implausible_resp_nulling(spark, root):
+    """Admission respiratory rate with implausible values nulled."""
     s = Study(spark, root)
     resp = s.vital_signs_latest.filter(F.col("variable") == "vs_resp").select(
         "usubjid", F.col("value").alias("vs_resp"))
@@ -268,6 +304,7 @@ def implausible_resp_nulling(spark, root):
 
 
 def null_negative_durations(spark, root):
+    """Ventilation durations with negative values nulled."""
     return null_negative(Study(spark, root).ventilation_duration, ["dur_"])
 
 
@@ -277,14 +314,17 @@ def _outlier_bounds(s: Study, approx_accuracy: int | None = None) -> DataFrame:
 
 
 def vital_outlier_bounds(spark, root):
+    """Exact 2.5% and 97.5% quantiles per age stratum and vital or laboratory variable."""
     return _outlier_bounds(Study(spark, root))
 
 
 def approx_vital_outlier_bounds(spark, root):
+    """Sketch-based 2.5% and 97.5% quantiles per stratum and variable, for very large data."""
     return _outlier_bounds(Study(spark, root), approx_accuracy=20_000)
 
 
 def trim_vital_outliers(spark, root):
+    """Vital and laboratory values blanked outside their stratum's quantile range."""
     s = Study(spark, root)
     bounds = _outlier_bounds(s)
     trimmed = trim_long(s.measurement_values, bounds, ["age_outlier", "variable"], "value")
@@ -292,6 +332,7 @@ def trim_vital_outliers(spark, root):
 
 
 def duration_upper_tail(spark, root):
+    """Ventilation durations blanked above the overall 97.5% quantile."""
     s = Study(spark, root)
     rows = s.ventilation_duration.join(s.demographics_block.select("usubjid"), "usubjid", "left_semi")
     uppers = pt_plan.global_upper_bounds(rows, ["dur_imv", "dur_niv"])
@@ -300,107 +341,128 @@ def duration_upper_tail(spark, root):
 
 
 def lab_missingness_profile(spark, root):
+    """Missing share of each laboratory column over the demographic spine."""
     s = Study(spark, root)
     rows = s.demographics_block.select("usubjid").join(s.laboratory_block, "usubjid", "left")
     return null_counts(rows, list(ms_plan.LAB_COLUMNS))
 
 
 def sparse_feature_columns(spark, root):
+    """Null counts of feature columns on the patient table and which are dropped."""
     return pt_plan.sparse_columns(Study(spark, root).patient_table, icu_flag="ever_icu")
 
 
 def lab_values_long(spark, root):
+    """Laboratory block unpivoted to one row per subject and test, nulls kept."""
     return ms_plan.lab_values_long(Study(spark, root).laboratory_block)
 
 
 # ---- dictionaries and frequencies ------------------------------------------------------
 
 def outcome_frequencies(spark, root):
+    """Subjects per harmonised outcome, missing outcome included."""
     return Study(spark, root).outcome_block.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
 def symptom_term_dictionary(spark, root):
+    """Distinct raw symptom terms with counts, canonical term and slug."""
     return sa_plan.symptom_term_dictionary(Study(spark, root).table("symptom_history"))
 
 
 def treatment_term_dictionary(spark, root):
+    """Distinct raw treatment terms with counts, canonical term and slug."""
     return in_plan.treatment_term_dictionary(Study(spark, root).table("interventions"))
 
 
 def outcome_term_dictionary(spark, root):
+    """Distinct disposition terms with counts and their outcome."""
     return ho_plan.outcome_term_dictionary(Study(spark, root).table("dispositions"))
 
 
 def common_symptom_terms(spark, root):
+    """Answers per admission symptom term and whether it reaches the minimum."""
     return sa_plan.common_symptom_terms(Study(spark, root).clinical_terms_fup)
 
 
 # ---- reports --------------------------------------------------------------------------
 
 def weekly_admissions_by_country(spark, root):
+    """Admitted subjects per epidemiological week and country."""
     return rp_plan.weekly_admissions_by_country(Study(spark, root).spine)
 
 
 def outcome_by_age_band_sex(spark, root):
+    """Subjects per ten-year age band, sex and outcome."""
     s = Study(spark, root)
     return rp_plan.outcome_by_age_band_sex(s.spine, s.outcome_block)
 
 
 def case_fatality_by_epi_week(spark, root):
+    """Deaths among closed (death or discharge) cases per admission week."""
     s = Study(spark, root)
     return rp_plan.case_fatality_by_epi_week(s.spine, s.outcome_block)
 
 
 def icu_rate_by_income_group(spark, root):
+    """Share of subjects who entered intensive care per income group."""
     s = Study(spark, root)
     return rp_plan.icu_rate_by_income_group(s.spine, s.icu_admission_block)
 
 
 def symptom_prevalence_by_age_band(spark, root):
+    """Prevalence of each common admission symptom per age band."""
     s = Study(spark, root)
     flags = sa_plan.symptom_flags(s.clinical_terms_fup, common=s.symptoms)
     return rp_plan.symptom_prevalence_by_age_band(flags, s.spine)
 
 
 def comorbidity_prevalence_by_outcome(spark, root):
+    """Prevalence of each common comorbidity per outcome."""
     s = Study(spark, root)
     flags = sa_plan.comorbidity_flags(s.clinical_terms, common=s.comorbidities)
     return rp_plan.comorbidity_prevalence_by_outcome(flags, s.outcome_block)
 
 
 def treatment_use_by_icu_status(spark, root):
+    """Use of each common treatment among ICU and non-ICU subjects."""
     s = Study(spark, root)
     flags = in_plan.treatment_flags(s.treatments, common=s.common_treatments)
     return rp_plan.treatment_use_by_icu_status(flags, s.icu_admission_block)
 
 
 def lab_medians_by_outcome(spark, root):
+    """Quartiles of each admission laboratory value per outcome."""
     s = Study(spark, root)
     return rp_plan.lab_medians_by_outcome(ms_plan.lab_values_long(s.laboratory_block),
                                           s.outcome_block)
 
 
 def onset_to_admission_days(spark, root):
+    """Subjects per symptom onset study day."""
     s = Study(spark, root)
     return rp_plan.onset_to_admission_days(sa_plan.symptom_onset_day(s.clinical_terms))
 
 
 def icu_stay_length_summary(spark, root):
+    """ICU stay length (mean and median days) per outcome."""
     s = Study(spark, root)
     return rp_plan.icu_stay_length_summary(s.icu_admission_block, s.outcome_block)
 
 
 def ventilation_duration_by_outcome(spark, root):
+    """Median ventilation durations per outcome."""
     s = Study(spark, root)
     return rp_plan.ventilation_duration_by_outcome(s.ventilation_duration, s.outcome_block)
 
 
 def approx_lab_quantiles_by_study(spark, root):
+    """Sketch-based 5th, 50th and 95th laboratory percentiles per study."""
     s = Study(spark, root)
     return rp_plan.approx_lab_quantiles_by_study(ms_plan.lab_values_long(s.laboratory_block))
 
 
 def approx_distinct_subjects_per_term(spark, root):
+    """Rows and approximate distinct subjects per treatment."""
     return rp_plan.approx_distinct_subjects_per_term(Study(spark, root).treatments)
 
 
@@ -411,32 +473,38 @@ def _clinical_tables(s: Study, names=CLINICAL_DOMAINS) -> dict[str, DataFrame]:
 
 
 def late_arrivals_by_domain(spark, root):
+    """Per table, records exported more than 90 days after admission."""
     s = Study(spark, root)
     return q_plan.late_arrivals_by_domain(s.spine.select("usubjid", "admit_date"),
                                           _clinical_tables(s))
 
 
 def study_enrolment_counts(spark, root):
+    """Rows, subjects and repeatedly recorded subjects per study."""
     return q_plan.study_enrolment_counts(Study(spark, root).table("demographics"))
 
 
 def completeness_by_study(spark, root):
+    """Per study and table, share of spine subjects with any record."""
     s = Study(spark, root)
     return q_plan.completeness_by_study(s.demographics_block, _clinical_tables(s))
 
 
 def subjects_missing_domains(spark, root):
+    """Spine subjects with no record at all in a core clinical table."""
     s = Study(spark, root)
     core = ("vital_signs", "lab_results", "symptom_history", "interventions")
     return q_plan.subjects_missing_domains(s.demographics_block, _clinical_tables(s, core))
 
 
 def orphan_domain_records(spark, root):
+    """Per table, records whose subject has no demographics row."""
     s = Study(spark, root)
     return q_plan.orphan_domain_records(s.table("demographics"), _clinical_tables(s))
 
 
 def duplicate_record_report(spark, root):
+    """Per table, exact repeats and subjects recorded more than once."""
     s = Study(spark, root)
     return q_plan.duplicate_record_report({n: s.table(n) for n in DOMAINS})
 

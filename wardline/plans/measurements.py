@@ -34,12 +34,12 @@ def vital_signs_latest(vs: DataFrame) -> DataFrame:
             .filter(F.col("value").isNotNull()))
     kept = latest_record(rows, ["usubjid", "vstestcd"], "vsdy",
                          ["value", "vso2src", "vsdy", "recno"])
-    named = kept.select("usubjid",
-                        F.concat(F.lit("vs_"), qualify_test_code("vstestcd", "vso2src", "OXYSAT"))
-                        .alias("variable"), "value")
-    combined = (named.filter(F.col("variable").isin(*OXYSAT_COMBINED_SOURCES))
-                .select("usubjid", F.lit("vs_oxysat").alias("variable"), "value"))
-    return named.unionByName(combined)
+    variable = F.concat(F.lit("vs_"), qualify_test_code("vstestcd", "vso2src", "OXYSAT"))
+    # The combined saturation row comes from the same pass: kept rows whose
+    # source feeds it expand to two variables.
+    names = F.when(variable.isin(*OXYSAT_COMBINED_SOURCES),
+                   F.array(variable, F.lit("vs_oxysat"))).otherwise(F.array(variable))
+    return kept.select("usubjid", F.explode(names).alias("variable"), "value")
 
 
 def vital_signs_block(long: DataFrame, variables: list[str]) -> DataFrame:

@@ -17,24 +17,43 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _records(tables: Mapping[str, DataFrame], *cols: str) -> DataFrame:
+    """The tables' records as one frame tagged with ``table_name``."""
+    return _union([df.select(F.lit(name).alias("table_name"), *cols) for name, df in tables.items()])
+
+
+def _per_table(counts: DataFrame, names: list[str], value_cols: list[str]) -> DataFrame:
+    """One row per listed table from a one-row-per-table aggregate, zeros for absent tables.
+
+    The aggregate is pivoted into a single row of conditional sums and
+    stacked back, so a table without any counted row still gets its row.
+    """
+    aggs = []
+    for i, _ in enumerate(names):
+        for v in value_cols:
+            aggs.append(F.coalesce(F.sum(F.when(F.col("table_name") == names[i], F.col(v))),
+                                   F.lit(0)).cast("bigint").alias(f"_{v}_{i}"))
+    one = counts.agg(*aggs)
+    items = ", ".join(f"'{n}', " + ", ".join(f"_{v}_{i}" for v in value_cols)
+                      for i, n in enumerate(names))
+    return one.selectExpr(f"stack({len(names)}, {items}) as (table_name, {', '.join(value_cols)})")
+
+
 def late_arrivals_by_domain(admissions: DataFrame, tables: Mapping[str, DataFrame],
                             days: int = 90) -> DataFrame:
     """Per table, rows of dated subjects and those exported over ``days`` after admission.
 
-    ``admissions`` has one row per subject (usubjid, admit_date). Each table
-    is joined to it on the subject; the per-subject side is small relative
-    to the records and the planner may broadcast it at run time.
+    ``admissions`` has one row per subject (usubjid, admit_date). All tables'
+    records are unioned and joined to it once on the subject.
     """
-    dated = admissions.filter(F.col("admit_date").isNotNull()).select(
-        "usubjid", (F.col("admit_date").cast("timestamp") + F.expr(f"INTERVAL {days} DAYS"))
-        .alias("_limit"))
-    parts = []
-    for name, df in tables.items():
-        j = df.select("usubjid", "extracted_at").join(dated, "usubjid", "inner")
-        parts.append(j.agg(F.lit(name).alias("table_name"),
-                           F.count(F.lit(1)).alias("rows_checked"),
-                           F.count_if(F.col("extracted_at") > F.col("_limit")).alias("late_rows")))
-    return _union(parts)
+    # Midnight UTC of the admission day plus ``days``, independent of the session time zone.
+    limit = F.timestamp_seconds((F.unix_date(F.col("admit_date")) + days) * 86400)
+    dated = admissions.filter(F.col("admit_date").isNotNull()).select("usubjid", limit.alias("_limit"))
+    joined = _records(tables, "usubjid", "extracted_at").join(dated, "usubjid", "inner")
+    counts = joined.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows_checked"),
+        F.count_if(F.col("extracted_at") > F.col("_limit")).alias("late_rows"))
+    return _per_table(counts, list(tables), ["rows_checked", "late_rows"])
 
 
 def study_enrolment_counts(dm: DataFrame) -> DataFrame:
@@ -47,45 +66,51 @@ def study_enrolment_counts(dm: DataFrame) -> DataFrame:
 
 
 def completeness_by_study(spine: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per study and table, the share of spine subjects with at least one record."""
+    """Per study and table, the share of spine subjects with at least one record.
+
+    Distinct (table, subject) pairs are formed first (partial aggregation),
+    then joined once to the spine.
+    """
+    names = list(tables)
     subjects = spine.select("usubjid", study_of("usubjid").alias("study"))
-    flags = subjects
-    for i, (name, df) in enumerate(tables.items()):
-        present = df.select("usubjid").distinct().withColumn(f"_p{i}", F.lit(True))
-        flags = flags.join(present, "usubjid", "left")
-    aggs = [F.count(F.lit(1)).alias("n_subjects")]
-    aggs += [F.count_if(F.col(f"_p{i}").eqNullSafe(True)).alias(f"_c{i}") for i in range(len(tables))]
-    per_study = flags.groupBy("study").agg(*aggs)
-    stack = ", ".join(f"'{name}', _c{i}" for i, name in enumerate(tables))
+    present = _records(tables, "usubjid").distinct()
+    covered = present.join(subjects, "usubjid", "inner").groupBy("study").agg(
+        *[F.count_if(F.col("table_name") == n).alias(f"_c{i}") for i, n in enumerate(names)])
+    sizes = subjects.groupBy("study").agg(F.count(F.lit(1)).alias("n_subjects"))
+    per_study = sizes.join(covered, "study", "left")
+    stack = ", ".join(f"'{n}', coalesce(_c{i}, 0L)" for i, n in enumerate(names))
     long = per_study.selectExpr("study", "n_subjects",
-                                f"stack({len(tables)}, {stack}) as (table_name, n_covered)")
+                                f"stack({len(names)}, {stack}) as (table_name, n_covered)")
     return long.select("study", "table_name", "n_subjects", "n_covered",
                        (F.col("n_covered") / F.col("n_subjects")).alias("coverage"))
 
 
 def subjects_missing_domains(spine: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Spine subjects with no record at all in a table, one row per (subject, table)."""
-    parts = []
-    for name, df in tables.items():
-        missing = spine.select("usubjid").join(df.select("usubjid"), "usubjid", "left_anti")
-        parts.append(missing.select("usubjid", F.lit(name).alias("table_name")))
-    return _union(parts)
+    """Spine subjects with no record at all in a table, one row per (subject, table).
+
+    Distinct (table, subject) pairs are formed first, so the anti join sees
+    one row per subject and table however many records a subject has.
+    """
+    names = F.array(*[F.lit(n) for n in tables])
+    expected = spine.select("usubjid", F.explode(names).alias("table_name"))
+    present = _records(tables, "usubjid").distinct()
+    return expected.join(present, ["table_name", "usubjid"], "left_anti").select(
+        "usubjid", "table_name")
 
 
 def orphan_domain_records(dm: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, records whose subject has no demographics row at all."""
+    """Per table, records whose subject has no demographics row at all.
+
+    Records are counted per table and subject first (map-side partial
+    aggregation), so the anti join sees one row per subject, not per record.
+    """
     known = dm.select("usubjid").distinct()
-    parts = []
-    for name, df in tables.items():
-        orphans = df.select("usubjid").join(known, "usubjid", "left_anti")
-        # Two-step distinct count: subjects are grouped first (map-side), so a
-        # subject with many orphan records is not counted in one task.
-        per_subject = orphans.groupBy("usubjid").agg(F.count(F.lit(1)).alias("n"))
-        parts.append(per_subject.agg(
-            F.lit(name).alias("table_name"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count(F.lit(1)).alias("orphan_subjects")))
-    return _union(parts)
+    per_subject = (_records(tables, "usubjid").groupBy("table_name", "usubjid")
+                   .agg(F.count(F.lit(1)).alias("n"))
+                   .join(known, "usubjid", "left_anti"))
+    counts = per_subject.groupBy("table_name").agg(
+        F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_subjects"))
+    return _per_table(counts, list(tables), ["orphan_rows", "orphan_subjects"])
 
 
 def duplicate_record_report(tables: Mapping[str, DataFrame],
