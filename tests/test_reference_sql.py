@@ -10,7 +10,8 @@ import duckdb
 import pytest
 
 from wardline import jobs
-from wardline.plans import demographics, encounters, measurements, microbiology, quality
+from wardline.plans import (demographics, encounters, measurements, microbiology, quality,
+                            symptoms, treatments)
 
 CASES = {
     "country_lookup": demographics.COUNTRY_LOOKUP_SQL,
@@ -30,6 +31,8 @@ CASES = {
     "study_enrolment_counts": quality.STUDY_ENROLMENT_COUNTS_SQL,
     "orphan_domain_records": quality.ORPHAN_DOMAIN_RECORDS_SQL,
     "duplicate_record_report": quality.DUPLICATE_RECORD_REPORT_SQL,
+    "symptom_term_dictionary": symptoms.SYMPTOM_TERM_DICTIONARY_SQL,
+    "treatment_term_dictionary": treatments.TREATMENT_TERM_DICTIONARY_SQL,
 }
 
 TABLES = ("demographics", "microbiology", "pregnancy", "vital_signs", "lab_results",

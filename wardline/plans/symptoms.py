@@ -204,3 +204,29 @@ def symptom_block(terms_fup: DataFrame, minimum: int = SYMPTOM_MINIMUM,
 
 def term_answer_counts(terms: DataFrame) -> DataFrame:
     return term_counts(terms, "saterm")
+
+
+def _symptom_term_dictionary_sql() -> str:
+    from wardline.plans.rules_sql import slug_sql, stages_ctes
+    ctes, last = stages_ctes("terms", "canonical", CLINICAL_TERM_STAGES)
+    return f"""
+WITH answers AS (
+  SELECT *, CASE WHEN saterm = 'CLINICALLY-DIAGNOSED COVID-19' THEN saterm ELSE sacat END AS cat
+  FROM symptom_history),
+raw AS (
+  SELECT CASE WHEN samodify IS NULL THEN NULL WHEN samodify <> '' THEN samodify
+              ELSE upper(saterm) END AS raw_term
+  FROM answers
+  WHERE cat IN ('MEDICAL HISTORY', 'SIGNS AND SYMPTOMS AT HOSPITAL ADMISSION',
+                'CLINICALLY-DIAGNOSED COVID-19',
+                'SIGNS AND SYMPTOMS AT INITIAL ACUTE COVID-19 ILLNESS')
+    AND saoccur IN ('Y', 'N')),
+terms AS (SELECT raw_term, count(*) AS n_rows, raw_term AS canonical FROM raw
+          WHERE raw_term IS NOT NULL GROUP BY raw_term),
+{ctes}
+SELECT raw_term, n_rows, canonical, {slug_sql('canonical', replace_dash=False)} AS slug FROM {last}
+"""
+
+
+# Reference SQL (DuckDB): distinct raw symptom terms, counts, canonical terms and slugs.
+SYMPTOM_TERM_DICTIONARY_SQL = _symptom_term_dictionary_sql()

@@ -205,3 +205,27 @@ def icu_treatment_block(treat: DataFrame, icu: DataFrame, minimum: int = TREATME
     if not names:
         return long.select("usubjid")
     return long.groupBy("usubjid").agg(*pivot_columns("variable", "value", names))
+
+
+def _treatment_term_dictionary_sql() -> str:
+    from wardline.plans.rules_sql import slug_sql, stage_case, stages_ctes
+    ctes, last = stages_ctes("terms", "canonical", TREATMENT_STAGES)
+    category = stage_case("incat", TREATMENT_CATEGORY_RULES[0]).replace("ELSE incat END",
+                                                                         "ELSE term END")
+    return f"""
+WITH kept AS (
+  SELECT *, CASE WHEN inmodify IS NOT NULL AND inmodify <> '' THEN inmodify
+                 ELSE upper(intrt) END AS term
+  FROM interventions
+  WHERE inpresp = 'Y' AND inevintx <> 'BEFORE HOSPITAL ADMISSION'
+    AND (incat <> 'MEDICAL HISTORY' OR incat IS NULL) AND inoccur IN ('Y', 'N')),
+raw AS (SELECT {category} AS raw_term FROM kept),
+terms AS (SELECT raw_term, count(*) AS n_rows, raw_term AS canonical FROM raw
+          WHERE raw_term IS NOT NULL GROUP BY raw_term),
+{ctes}
+SELECT raw_term, n_rows, canonical, {slug_sql('canonical', replace_dash=True)} AS slug FROM {last}
+"""
+
+
+# Reference SQL (DuckDB): distinct raw treatment terms, counts, canonical terms and slugs.
+TREATMENT_TERM_DICTIONARY_SQL = _treatment_term_dictionary_sql()
