@@ -4,7 +4,7 @@ Recoding a free-text column through many ordered rule stages directly on the
 records would put every stage's regular expressions into each record's plan,
 and a later filter on the recoded column would be pushed down by inlining all
 stages into it. Instead the distinct raw terms are recoded once, the small
-dictionary is checkpointed (cutting its lineage), and the records are joined
+dictionary is written out (cutting its lineage), and the records are joined
 to it. The dictionary is broadcast only when its measured size allows;
 otherwise a shuffled join is used, where adaptive skew handling splits a
 term that holds many records.
@@ -40,7 +40,7 @@ class TermDictionary:
 
 def build_dictionary(records: DataFrame, raw: str, stages: list[Stage],
                      slug_profile: str | None = None, count_rows: bool = False) -> TermDictionary:
-    """Recode the distinct non-null values of ``raw`` and checkpoint the result.
+    """Recode the distinct non-null values of ``raw`` and write the result out.
 
     Columns: ``raw``, ``canonical``, ``slug`` (when a profile is given) and
     ``n_rows`` (records per term, when ``count_rows``).
@@ -53,7 +53,7 @@ def build_dictionary(records: DataFrame, raw: str, stages: list[Stage],
     terms = apply_stages(terms, raw, stages, "canonical")
     if slug_profile is not None:
         terms = terms.withColumn("slug", slugify("canonical", slug_profile))
-    table = materialise(terms)
+    table = materialise(terms, "term_dictionary")
     text = F.length(F.col(raw)) + F.coalesce(F.length("canonical"), F.lit(0))
     if slug_profile is not None:
         text = text + F.coalesce(F.length("slug"), F.lit(0))

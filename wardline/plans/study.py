@@ -3,7 +3,7 @@
 ``Study`` reads each table once with its declared schema and builds each
 shared stage once (the harmonised symptom and treatment tables, the ICU
 block, the patient table), materialising the ones with several consumers so
-that every consumer reads the same checkpointed data.
+that every consumer reads the same written data.
 """
 
 from __future__ import annotations
@@ -68,7 +68,8 @@ class Study:
 
     @cached_property
     def vital_signs_latest(self) -> DataFrame:
-        return materialise(ms_plan.vital_signs_latest(self.table("vital_signs")))
+        return materialise(ms_plan.vital_signs_latest(self.table("vital_signs")),
+                           "vital_signs_latest")
 
     @cached_property
     def vital_variables(self) -> list[str]:
@@ -89,7 +90,8 @@ class Study:
 
     @cached_property
     def icu_admission_block(self) -> DataFrame:
-        return materialise(ho_plan.icu_admission_block(self.table("encounters")))
+        return materialise(ho_plan.icu_admission_block(self.table("encounters")),
+                           "icu_admission_block")
 
     @cached_property
     def followup_flags(self) -> DataFrame:
@@ -98,7 +100,8 @@ class Study:
     # ---- symptoms and comorbidities --------------------------------------------
     @cached_property
     def clinical_terms(self) -> DataFrame:
-        return materialise(sa_plan.harmonized_clinical_terms(self.table("symptom_history")))
+        return materialise(sa_plan.harmonized_clinical_terms(self.table("symptom_history")),
+                           "clinical_terms")
 
     @cached_property
     def clinical_terms_fup(self) -> DataFrame:
@@ -123,7 +126,8 @@ class Study:
     # ---- treatments ---------------------------------------------------------
     @cached_property
     def treatments(self) -> DataFrame:
-        return materialise(in_plan.harmonized_treatments(self.table("interventions")))
+        return materialise(in_plan.harmonized_treatments(self.table("interventions")),
+                           "treatments")
 
     @cached_property
     def common_treatments(self) -> list[str]:
@@ -153,11 +157,11 @@ class Study:
                   self.symptom_block, self.treatment_block, self.icu_admission_block,
                   self.icu_treatment_block, self.laboratory_block, self.vital_signs_block,
                   self.outcome_block]
-        return materialise(pt_plan.patient_table(self.demographics_block, blocks))
+        return materialise(pt_plan.patient_table(self.demographics_block, blocks), "patient_table")
 
     @cached_property
     def preprocessed(self) -> DataFrame:
-        return materialise(pt_plan.preprocess_patient_table(self.patient_table))
+        return materialise(pt_plan.preprocess_patient_table(self.patient_table), "preprocessed")
 
     @cached_property
     def analysis_table(self) -> DataFrame:

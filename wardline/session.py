@@ -9,6 +9,7 @@ required, because a machine-local folder is not visible to other executors.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,11 +68,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "wardline", *parts])
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as Parquet in the shared folder.
 
     Used for tables with several consumers (harmonised terms, the patient
-    table) and to keep large rule expressions out of downstream plans.
+    table) and to keep large rule expressions out of downstream plans. The
+    plan is computed once (a reliable ``checkpoint()`` computes it twice unless
+    cached), and consumers re-read a columnar table with real size
+    statistics, so they scan only the columns they use and adaptive
+    execution sizes joins from actual bytes. Each call writes a new folder.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex[:16]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
