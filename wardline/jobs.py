@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardline.operators.cleaning import implausible_resp_expr, null_negative
 from wardline.operators.derive import (age_band_columns, bmi_calc, calendar_columns,
                                        composite_flag, embargo_expr, nutrition_expr)
-from wardline.operators.ranking import quantile_bounds, trim_long
+from wardline.operators.ranking import quantile_bounds, trim_long, trim_upper_tail
 from wardline.operators.reshape import null_counts, pivot_features
 from wardline.plans import encounters as ho_plan
 from wardline.plans import measurements as ms_plan
@@ -335,9 +335,7 @@ def duration_upper_tail(spark, root):
     """Ventilation durations blanked above the overall 97.5% quantile."""
     s = Study(spark, root)
     rows = s.ventilation_duration.join(s.demographics_block.select("usubjid"), "usubjid", "left_semi")
-    uppers = pt_plan.global_upper_bounds(rows, ["dur_imv", "dur_niv"])
-    return rows.select("usubjid", *[pt_plan.upper_tail_expr(c, uppers[c]).alias(c)
-                                    for c in ["dur_imv", "dur_niv"]])
+    return trim_upper_tail(rows, ["dur_imv", "dur_niv"]).select("usubjid", "dur_imv", "dur_niv")
 
 
 def lab_missingness_profile(spark, root):

@@ -151,3 +151,31 @@ def null_implausible_resp(df: DataFrame, resp: str = "vs_resp", age: str = "age"
     if resp not in df.columns:
         return df
     return df.withColumn(resp, implausible_resp_expr(resp, age))
+
+
+def filter_records(df: DataFrame, include: Mapping[str, Iterable] | None = None,
+                   exclude: Mapping[str, Iterable] | None = None,
+                   not_null: Iterable[str] = (), keep_null: Iterable[str] = ()) -> DataFrame:
+    """Keep rows whose columns take listed values and drop excluded values.
+
+    ``include`` keeps rows whose column is one of the values (null fails);
+    ``exclude`` drops rows whose column is one of the values, and also rows
+    where it is null unless the column is listed in ``keep_null``;
+    ``not_null`` drops rows with a null in those columns.
+    """
+    cond = F.lit(True)
+    for c, values in (include or {}).items():
+        cond = cond & F.col(c).isin(*values)
+    keep = set(keep_null)
+    for c, values in (exclude or {}).items():
+        outside = ~F.col(c).isin(*values)
+        cond = cond & ((outside | F.col(c).isNull()) if c in keep else outside)
+    for c in not_null:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(F.coalesce(cond, F.lit(False)))
+
+
+def study_from_subject(df: DataFrame, subject: str = "usubjid", out: str = "study") -> DataFrame:
+    """Add the study prefix (first seven characters of the subject identifier)."""
+    from wardline.functions.text import study_of
+    return df.withColumn(out, study_of(subject))

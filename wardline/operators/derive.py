@@ -102,3 +102,25 @@ def embargo_expr(admit_date: str | Column, pull_date: str, days: int = 14) -> Co
     """True when admitted after ``pull_date - days``; null for a null date."""
     cutoff = F.date_sub(F.lit(pull_date).cast("date"), days)
     return as_col(admit_date) > cutoff
+
+
+def calendar_fields(df: DataFrame, date: str = "admit_date") -> DataFrame:
+    """Add calendar year, month and ``MM-yyyy`` label of ``date`` (null for null)."""
+    return df.withColumns(calendar_columns(date))
+
+
+def epi_week_fields(df: DataFrame, date: str = "admit_date") -> DataFrame:
+    """Add epidemiological week, label year and ``year-week`` label of ``date``."""
+    return df.withColumns(epi_week_columns(date))
+
+
+def nutrition_status(df: DataFrame, bmi: str = "bmi_comb", age: str = "age",
+                     out: str = "und_nutr") -> DataFrame:
+    """Add the nutrition class from BMI and age."""
+    return df.withColumn(out, nutrition_expr(bmi, age))
+
+
+def embargo_flag(df: DataFrame, pull_date: str, days: int = 14, date: str = "admit_date",
+                 out: str = "embargo_length") -> DataFrame:
+    """Add whether ``date`` lies within ``days`` before ``pull_date``."""
+    return df.withColumn(out, embargo_expr(date, pull_date, days))

@@ -70,3 +70,19 @@ def harmonise(records: DataFrame, dictionary: TermDictionary, out: str,
     side = dictionary.table.select(F.col(dictionary.raw).alias("_raw"), F.col(use).alias(out))
     side = F.broadcast(side) if dictionary.n_bytes <= BROADCAST_MAX_BYTES else side
     return records.join(side, F.col(dictionary.raw) == F.col("_raw"), "left").drop("_raw")
+
+
+def harmonize_terms(df: DataFrame, column: str, stages: list[Stage], out: str,
+                    slug_profile: str | None = None) -> DataFrame:
+    """Recode ``column`` through ordered rule stages (and optionally slug it) into ``out``.
+
+    Builds the distinct-term dictionary, writes it out and joins it back.
+    """
+    raw = f"_{column}_raw"
+    records = df.withColumn(raw, F.col(column))
+    d = build_dictionary(records, raw, stages, slug_profile=slug_profile)
+    use = "slug" if slug_profile is not None else "canonical"
+    joined = harmonise(records, d, f"_{out}_h", use=use).drop(raw)
+    if out in joined.columns:
+        joined = joined.drop(out)
+    return joined.withColumnRenamed(f"_{out}_h", out)

@@ -135,3 +135,45 @@ def trim_wide_expr(column: str, stratum: Column, bounds: dict) -> Column:
 def columns_with_prefix(df: DataFrame, prefixes: Iterable[str]) -> list[str]:
     prefixes = tuple(prefixes)
     return [c for c in df.columns if c.startswith(prefixes)]
+
+
+def trim_outliers(df: DataFrame, prefixes: Sequence[str], stratum: str, lo: float = 0.025,
+                  hi: float = 0.975, approx_accuracy: int | None = None) -> DataFrame:
+    """Null values of the prefixed numeric columns strictly outside their stratum's quantiles.
+
+    One aggregate over the unpivoted columns computes every (stratum,
+    column) bound; the bounded result (strata x columns) is inlined as
+    literals, so the rows are not joined or shuffled again.
+    """
+    cols = [c for c in columns_with_prefix(df, prefixes)
+            if df.schema[c].dataType.typeName() in ("double", "float", "integer", "long")]
+    if not cols:
+        return df
+    long = df.select(stratum, *cols).unpivot([stratum], cols, "variable", "value")
+    rows = quantile_bounds(long, [stratum, "variable"], "value", (lo, hi), ["lo", "hi"],
+                           approx_accuracy).collect()
+    bounds: dict = {c: {} for c in cols}
+    for r in rows:
+        bounds[r["variable"]][r[stratum]] = (r["lo"], r["hi"])
+    s = F.col(stratum)
+    return df.withColumns({c: trim_wide_expr(c, s, bounds[c]) for c in cols})
+
+
+def trim_upper_tail(df: DataFrame, prefixes: Sequence[str], hi: float = 0.975,
+                    approx_accuracy: int | None = None) -> DataFrame:
+    """Null values of the prefixed columns strictly above the overall ``hi`` quantile."""
+    cols = columns_with_prefix(df, prefixes)
+    if not cols:
+        return df
+    if approx_accuracy is None:
+        aggs = [F.percentile(F.col(c), hi).alias(c) for c in cols]
+    else:
+        aggs = [F.percentile_approx(F.col(c), hi, approx_accuracy).cast("double").alias(c)
+                for c in cols]
+    row = df.agg(*aggs).first()
+    out = {}
+    for c in cols:
+        v, bound = F.col(c), row[c]
+        out[c] = v if bound is None else F.when(v > bound, F.lit(None).cast(
+            df.schema[c].dataType)).otherwise(v)
+    return df.withColumns(out)

@@ -69,3 +69,25 @@ def sparse_flag(n_null: Column, n_rows: Column, threshold_num: int = 179, thresh
     column over no rows is never sparse.
     """
     return (n_rows > 0) & (n_null * threshold_den >= n_rows * threshold_num)
+
+
+def missingness_profile(df: DataFrame, prefixes: Sequence[str], where: Column | None = None,
+                        digits: int = 2) -> DataFrame:
+    """Null share per column of the given name prefixes, rounded to ``digits`` places."""
+    cols = [c for c in df.columns if c.startswith(tuple(prefixes))]
+    counts = null_counts(df, cols, where)
+    return counts.withColumn("null_share_rounded", F.round(F.col("null_share"), digits))
+
+
+def drop_sparse_columns(df: DataFrame, families: Sequence[str], where: Column | None = None,
+                        threshold_num: int = 179, threshold_den: int = 200) -> DataFrame:
+    """Drop columns of the families whose rounded null share is at least 0.90.
+
+    The decision is one aggregate over the rows; only one count per column
+    reaches the driver.
+    """
+    cols = [c for c in df.columns if c.startswith(tuple(families))]
+    counts = null_counts(df, cols, where)
+    flag = sparse_flag(F.col("n_null"), F.col("n_rows"), threshold_num, threshold_den)
+    gone = [r["variable"] for r in counts.filter(flag).select("variable").collect()]
+    return df.drop(*gone)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.dates import admission_date
-from wardline.operators.cleaning import cap_age, ensure_columns, implausible_resp_expr
-from wardline.operators.derive import (age_band_columns, bmi_calc, calendar_columns,
-                                       composite_flag, embargo_expr, epi_week_columns,
-                                       nutrition_expr)
+from wardline.operators.cleaning import (cap_age, ensure_columns, null_implausible_resp,
+                                         null_negative, project)
+from wardline.operators.derive import (age_bands, body_mass_index, calendar_fields, composite_flag,
+                                       embargo_flag, epi_week_fields, nutrition_status)
 from wardline.operators.joins import assemble_wide
-from wardline.operators.ranking import columns_with_prefix, quantile_bounds, trim_wide_expr
-from wardline.operators.reshape import null_counts, sparse_flag, unpivot_features
+from wardline.operators.ranking import columns_with_prefix, trim_outliers, trim_upper_tail
+from wardline.operators.reshape import null_counts, sparse_flag
 from wardline.plans.vocabulary import DATA_PULL_DATE, EMBARGO_DAYS
 
 UPPER_RESPIRATORY_INPUTS = ("symptoms_upper_respiratory_tract_symptoms", "symptoms_sore_throat",
@@ -40,45 +40,6 @@ def outlier_stratum(age_col: str = "age"):
     return F.when(a > 10, F.lit(1)).when(a <= 10, F.lit(0))
 
 
-def stratum_bounds(df: DataFrame, columns: list[str], stratum: str, probs=(0.025, 0.975),
-                   approx_accuracy: int | None = None) -> dict:
-    """Per column and stratum (lo, hi) quantiles, collected as a small table.
-
-    There are at most three strata per column, so the result is bounded by
-    the number of columns.
-    """
-    if not columns:
-        return {}
-    long = unpivot_features(df.select(stratum, *columns), [stratum], columns)
-    rows = quantile_bounds(long, [stratum, "variable"], "value", probs, ["lo", "hi"],
-                           approx_accuracy).collect()
-    out: dict = {c: {} for c in columns}
-    for r in rows:
-        out[r["variable"]][r[stratum]] = (r["lo"], r["hi"])
-    return out
-
-
-def global_upper_bounds(df: DataFrame, columns: list[str], p: float = 0.975,
-                        approx_accuracy: int | None = None) -> dict:
-    """Per column the overall ``p`` quantile of its non-null values."""
-    if not columns:
-        return {}
-    if approx_accuracy is None:
-        aggs = [F.percentile(F.col(c), p).alias(c) for c in columns]
-    else:
-        aggs = [F.percentile_approx(F.col(c), p, approx_accuracy).cast("double").alias(c)
-                for c in columns]
-    row = df.agg(*aggs).first()
-    return {c: row[c] for c in columns}
-
-
-def upper_tail_expr(column: str, hi):
-    v = F.col(column)
-    if hi is None:
-        return v
-    return F.when(v > hi, F.lit(None).cast("double")).otherwise(v)
-
-
 def preprocess_patient_table(patient: DataFrame, pull_date: str = DATA_PULL_DATE,
                              embargo_days: int = EMBARGO_DAYS,
                              approx_accuracy: int | None = None) -> DataFrame:
@@ -95,34 +56,20 @@ def preprocess_patient_table(patient: DataFrame, pull_date: str = DATA_PULL_DATE
     df = ensure_columns(patient, {c: "boolean" for c in UPPER_RESPIRATORY_INPUTS})
     df = ensure_columns(df, {"vs_resp": "double", "vs_weight": "double", "vs_height": "double",
                              "vs_bmi": "double"})
-    admit = admission_date("date_admit")
     df = df.withColumns({
         "symptrcd_upper_respiratory_tract_symptoms": composite_flag(list(UPPER_RESPIRATORY_INPUTS)),
         "age": cap_age("age"),
     })
-    df = df.withColumns(age_band_columns("age"))
-    df = df.withColumn("admit_date", admit)
-    df = df.withColumns({**calendar_columns("admit_date"), **epi_week_columns("admit_date")})
-    df = df.withColumnsRenamed({k: v for k, v in SLIDER_RENAMES.items() if k in df.columns})
-    tail_cols = columns_with_prefix(df, TAIL_PREFIXES)
-    df = df.withColumns({c: F.when(F.col(c) >= 0, F.col(c)) for c in tail_cols})
-    df = df.withColumn("vs_resp", implausible_resp_expr("vs_resp", "age"))
+    df = age_bands(df, "age").withColumn("admit_date", admission_date("date_admit"))
+    df = epi_week_fields(calendar_fields(df, "admit_date"), "admit_date")
+    df = project(df, rename=SLIDER_RENAMES)
+    df = null_implausible_resp(null_negative(df, TAIL_PREFIXES), "vs_resp", "age")
     df = df.withColumn("age_outlier", outlier_stratum("age"))
-
-    trim_cols = [c for c in columns_with_prefix(df, TRIM_PREFIXES)
-                 if df.schema[c].dataType.typeName() in ("double", "float", "integer", "long")]
-    base = df
-    bounds = stratum_bounds(base, trim_cols, "age_outlier", approx_accuracy=approx_accuracy)
-    uppers = global_upper_bounds(base, tail_cols, approx_accuracy=approx_accuracy)
-    stratum = F.col("age_outlier")
-    trimmed = {c: trim_wide_expr(c, stratum, bounds.get(c, {})) for c in trim_cols}
-    trimmed.update({c: upper_tail_expr(c, uppers.get(c)) for c in tail_cols})
-    df = df.withColumns(trimmed)
-
-    df = df.withColumn("vs_bmi_calc", bmi_calc("vs_weight", "vs_height"))
-    df = df.withColumn("bmi_comb", F.coalesce(F.col("vs_bmi"), F.col("vs_bmi_calc")))
-    df = df.withColumn("und_nutr", nutrition_expr("bmi_comb", "age"))
-    return df.withColumn("embargo_length", embargo_expr("admit_date", pull_date, embargo_days))
+    df = trim_outliers(df, TRIM_PREFIXES, "age_outlier", approx_accuracy=approx_accuracy)
+    df = trim_upper_tail(df, TAIL_PREFIXES, approx_accuracy=approx_accuracy)
+    df = body_mass_index(df)
+    df = nutrition_status(df, "bmi_comb", "age")
+    return embargo_flag(df, pull_date, embargo_days, "admit_date")
 
 
 def sparse_columns(df: DataFrame, icu_flag: str = "slider_icu_ever") -> DataFrame:

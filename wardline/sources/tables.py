@@ -89,3 +89,10 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Persist a stage as Parquet (overwriting) and return the re-read table."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_domain(spark: SparkSession, path: str, domain: str) -> DataFrame:
+    """Read one domain table from a Parquet file or folder, or a headed ``.csv`` export."""
+    if path.lower().endswith(".csv"):
+        return read_csv_table(spark, path, domain)
+    return _conform(spark.read.parquet(path), domain, from_text=False)
