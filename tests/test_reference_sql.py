@@ -11,7 +11,7 @@ import pytest
 
 from wardline import jobs
 from wardline.plans import (demographics, encounters, measurements, microbiology, quality,
-                            symptoms, treatments)
+                            reports, symptoms, treatments)
 
 CASES = {
     "country_lookup": demographics.COUNTRY_LOOKUP_SQL,
@@ -33,6 +33,20 @@ CASES = {
     "duplicate_record_report": quality.DUPLICATE_RECORD_REPORT_SQL,
     "symptom_term_dictionary": symptoms.SYMPTOM_TERM_DICTIONARY_SQL,
     "treatment_term_dictionary": treatments.TREATMENT_TERM_DICTIONARY_SQL,
+    "demographics_block": demographics.DEMOGRAPHICS_BLOCK_SQL,
+    "admission_age_bands": demographics.ADMISSION_AGE_BANDS_SQL,
+    "admission_calendar_fields": demographics.ADMISSION_CALENDAR_FIELDS_SQL,
+    "embargo_flags": demographics.EMBARGO_FLAGS_SQL,
+    "weekly_admissions_by_country": demographics.WEEKLY_ADMISSIONS_BY_COUNTRY_SQL,
+    "icu_rate_by_income_group": demographics.ICU_RATE_BY_INCOME_GROUP_SQL,
+    "completeness_by_study": demographics.COMPLETENESS_BY_STUDY_SQL,
+    "subjects_missing_domains": demographics.SUBJECTS_MISSING_DOMAINS_SQL,
+    "late_arrivals_by_domain": demographics.LATE_ARRIVALS_BY_DOMAIN_SQL,
+    "outcome_by_age_band_sex": reports.OUTCOME_BY_AGE_BAND_SEX_SQL,
+    "case_fatality_by_epi_week": reports.CASE_FATALITY_BY_EPI_WEEK_SQL,
+    "lab_missingness_profile": reports.LAB_MISSINGNESS_PROFILE_SQL,
+    "lab_values_long": reports.LAB_VALUES_LONG_SQL,
+    "lab_medians_by_outcome": reports.LAB_MEDIANS_BY_OUTCOME_SQL,
 }
 
 TABLES = ("demographics", "microbiology", "pregnancy", "vital_signs", "lab_results",

@@ -137,3 +137,59 @@ def approx_distinct_subjects_per_term(treat: DataFrame, rsd: float = 0.01) -> Da
     return treat.groupBy("treatment").agg(
         F.count(_one()).alias("n_rows"),
         F.approx_count_distinct("usubjid", rsd).alias("n_subjects_approx"))
+
+
+def _reference_sql() -> dict[str, str]:
+    from wardline.plans.demographics import SPINE_SQL, _BAND10_SQL, _WEEK_SQL
+    from wardline.plans.encounters import OUTCOME_BLOCK_SQL
+    from wardline.plans.measurements import LABORATORY_BLOCK_SQL
+    labs = ("alt", "aptt", "ast", "bili", "crp", "lym", "neut", "pt", "urean", "wbc")
+    lab_long = "\nUNION ALL\n".join(
+        f"SELECT usubjid, 'lab_{c}' AS variable, lab_{c} AS value FROM lb" for c in labs)
+    return {
+        "outcome_by_age_band_sex": f"""
+WITH s AS ({SPINE_SQL}), o AS ({OUTCOME_BLOCK_SQL})
+SELECT {_BAND10_SQL} AS slider_agegp10, s.sex, o.outcome, count(*) AS n_subjects
+FROM s LEFT JOIN o USING (usubjid) GROUP BY 1, 2, 3
+""",
+        "case_fatality_by_epi_week": f"""
+WITH s AS ({SPINE_SQL}), o AS ({OUTCOME_BLOCK_SQL})
+SELECT {_WEEK_SQL} AS year_epiweek, count(*) AS n_subjects,
+       count(*) FILTER (WHERE outcome = 'death') AS n_death,
+       count(*) FILTER (WHERE outcome = 'discharge') AS n_discharge,
+       CASE WHEN count(*) FILTER (WHERE outcome IN ('death', 'discharge')) > 0 THEN
+            count(*) FILTER (WHERE outcome = 'death')
+            / count(*) FILTER (WHERE outcome IN ('death', 'discharge')) END AS cfr
+FROM s JOIN o USING (usubjid) WHERE admit_date IS NOT NULL GROUP BY 1
+""",
+        "lab_missingness_profile": f"""
+WITH s AS ({SPINE_SQL}), lb AS ({LABORATORY_BLOCK_SQL}),
+w AS (SELECT s.usubjid, {", ".join(f"lb.lab_{c}" for c in labs)} FROM s LEFT JOIN lb USING (usubjid))
+""" + "\nUNION ALL\n".join(
+            f"SELECT 'lab_{c}' AS variable, count(*) AS n_rows, count(*) FILTER (WHERE lab_{c} IS NULL) "
+            f"AS n_null, count(*) FILTER (WHERE lab_{c} IS NULL) / count(*) AS null_share FROM w"
+            for c in labs),
+        "lab_values_long": f"WITH lb AS ({LABORATORY_BLOCK_SQL})\n{lab_long}",
+        "lab_medians_by_outcome": f"""
+WITH lb AS ({LABORATORY_BLOCK_SQL}), o AS ({OUTCOME_BLOCK_SQL}),
+v AS ({lab_long})
+SELECT v.variable, o.outcome, count(*) AS n_values,
+       quantile_cont(v.value, 0.25) AS q1, quantile_cont(v.value, 0.5) AS median,
+       quantile_cont(v.value, 0.75) AS q3
+FROM v LEFT JOIN o USING (usubjid) WHERE v.value IS NOT NULL GROUP BY 1, 2
+""",
+    }
+
+
+_SQL = _reference_sql()
+
+# Reference SQL (DuckDB): subjects per ten-year band, sex and outcome.
+OUTCOME_BY_AGE_BAND_SEX_SQL = _SQL["outcome_by_age_band_sex"]
+# Reference SQL (DuckDB): case fatality per admission week.
+CASE_FATALITY_BY_EPI_WEEK_SQL = _SQL["case_fatality_by_epi_week"]
+# Reference SQL (DuckDB): missing share of each laboratory column over the spine.
+LAB_MISSINGNESS_PROFILE_SQL = _SQL["lab_missingness_profile"]
+# Reference SQL (DuckDB): laboratory block unpivoted, nulls kept.
+LAB_VALUES_LONG_SQL = _SQL["lab_values_long"]
+# Reference SQL (DuckDB): quartiles of laboratory values per outcome.
+LAB_MEDIANS_BY_OUTCOME_SQL = _SQL["lab_medians_by_outcome"]
