@@ -2,8 +2,9 @@
 
 The folder holds one ``<table>.parquet`` per domain table and lookup. Jobs
 that publish a table write it below the shared checkpoint folder
-(``spark.checkpoint.dir``) under ``wardline/tables/<name>`` with overwrite
-semantics, and return the re-read table.
+(``spark.checkpoint.dir``) under ``wardline/tables/<source digest>/<name>``
+with overwrite semantics, and return the re-read table; the digest keeps
+outputs of different source folders apart.
 """
 
 from __future__ import annotations
@@ -35,16 +36,16 @@ from wardline.sources.tables import stage_domain_tables as _stage, table_path, w
 from wardline.streaming import ingest as st
 
 
-def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the published table ``name`` (overwrite) and re-read it."""
-    return write_stage(df, work_path(spark, "tables", name))
+def publish(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the published table ``name`` of source ``root`` (overwrite), re-read it."""
+    return write_stage(df, f"{_run_dir(spark, 'tables', root)}/{name}")
 
 
 # ---- staging and blocks ---------------------------------------------------------------
 
 def stage_domain_tables(spark: SparkSession, root: str) -> DataFrame:
     """Stage the nine domain tables as Parquet; one row per table with row counts."""
-    return _stage(spark, root, work_path(spark, "staged"))
+    return _stage(spark, root, _run_dir(spark, "staged", root))
 
 
 def country_lookup(spark, root):
@@ -69,7 +70,7 @@ def virus_identification(spark, root):
 
 def microbiology_block(spark, root):
     """Detection and identification results plus an overall result; published as a table."""
-    return publish(spark, "microbiology_block", Study(spark, root).microbiology_block)
+    return publish(spark, root, "microbiology_block", Study(spark, root).microbiology_block)
 
 
 def pregnancy_flags(spark, root):
@@ -80,7 +81,7 @@ def pregnancy_flags(spark, root):
 def vital_signs_latest(spark, root):
     """Long latest admission vital signs; the wide vs_* block is published."""
     s = Study(spark, root)
-    publish(spark, "vital_signs_block", s.vital_signs_block)
+    publish(spark, root, "vital_signs_block", s.vital_signs_block)
     return s.vital_signs_latest
 
 
@@ -96,7 +97,7 @@ def outcome_block(spark, root):
 
 def icu_admission_block(spark, root):
     """Latest ICU answer per subject with its stay days; published as a table."""
-    return publish(spark, "icu_admission_block", Study(spark, root).icu_admission_block)
+    return publish(spark, root, "icu_admission_block", Study(spark, root).icu_admission_block)
 
 
 def harmonized_clinical_terms(spark, root):
@@ -117,7 +118,7 @@ def followup_cohort_counts(spark, root):
 def comorbidity_flags(spark, root):
     """Long comorbidity answers; the wide comorbid_* block is published."""
     s = Study(spark, root)
-    publish(spark, "comorbidity_matrix", s.comorbidity_matrix)
+    publish(spark, root, "comorbidity_matrix", s.comorbidity_matrix)
     return sa_plan.comorbidity_flags(s.clinical_terms, common=s.comorbidities)
 
 
@@ -132,7 +133,7 @@ def symptom_flags(spark, root):
     flags = sa_plan.symptom_flags(s.clinical_terms_fup, common=s.symptoms)
     matrix = pivot_features(flags, "usubjid", "variable", "value",
                             [f"symptoms_{t}" for t in s.symptoms])
-    publish(spark, "symptom_matrix", matrix)
+    publish(spark, root, "symptom_matrix", matrix)
     return flags
 
 
@@ -169,7 +170,7 @@ def day1_oxygen_flag(spark, root):
 def treatment_flags(spark, root):
     """Long treatment answers; the wide treat_* block is published."""
     s = Study(spark, root)
-    publish(spark, "treatment_matrix",
+    publish(spark, root, "treatment_matrix",
             in_plan.treatment_matrix(s.treatments, common=s.common_treatments))
     return in_plan.treatment_flags(s.treatments, common=s.common_treatments)
 
@@ -204,7 +205,7 @@ def icu_oxygen_flag(spark, root):
 def icu_treatment_flags(spark, root):
     """Long ICU treatment answers; the wide icu_treat_* block is published."""
     s = Study(spark, root)
-    publish(spark, "icu_treatment_block", s.icu_treatment_block)
+    publish(spark, root, "icu_treatment_block", s.icu_treatment_block)
     return in_plan.icu_treatment_flags(s.treatments, s.icu_admission_block,
                                        common=s.common_icu_treatments)
 
@@ -216,17 +217,17 @@ def icu_treatment_block(spark, root):
 
 def patient_table(spark, root):
     """Demographics left-joined to all feature blocks; published as a table."""
-    return publish(spark, "patient_table", Study(spark, root).patient_table)
+    return publish(spark, root, "patient_table", Study(spark, root).patient_table)
 
 
 def preprocess_patient_table(spark, root):
     """Patient table with derived analysis variables and trimmed outliers; published."""
-    return publish(spark, "preprocessed_patient_table", Study(spark, root).preprocessed)
+    return publish(spark, root, "preprocessed_patient_table", Study(spark, root).preprocessed)
 
 
 def analysis_table(spark, root):
     """Preprocessed table without mostly-empty feature columns; published."""
-    return publish(spark, "analysis_table", Study(spark, root).analysis_table)
+    return publish(spark, root, "analysis_table", Study(spark, root).analysis_table)
 
 
 # ---- derived variables ---------------------------------------------------------------
@@ -511,7 +512,7 @@ def quarantine_unparseable_results(spark, root):
     """Unparseable measurement texts, published as a side table for review."""
     s = Study(spark, root)
     q = ms_plan.quarantine_unparseable_results(s.table("vital_signs"), s.table("lab_results"))
-    return publish(spark, "quarantined_results", q)
+    return publish(spark, root, "quarantined_results", q)
 
 
 # ---- streams and merges ----------------------------------------------------------------
@@ -560,7 +561,7 @@ DISPOSITION_COLUMNS = ["usubjid", "recno", "dsterm", "dsdecod", "dsmodify", "dsc
 def upsert_dispositions(spark, root):
     """Merge dispositions export by export (calendar year of export) into a current table."""
     ds = Study(spark, root).table("dispositions").select(*DISPOSITION_COLUMNS)
-    target = _run_dir(spark, "tables/dispositions_current", root)
+    target = f"{_run_dir(spark, 'tables', root)}/dispositions_current"
     years = sorted(r[0] for r in ds.select(F.year("extracted_at").alias("y")).distinct().collect()
                    if r[0] is not None)
     current = None
