@@ -72,3 +72,22 @@ def test_null_counts_single_pass(spark):
     assert got == {"a": (3, 1), "b": (3, 2)}
     r = df.agg(sparse_flag(F.lit(179), F.lit(200)).alias("x")).first()
     assert r["x"] is True
+
+
+def test_late_arrival_boundary_is_exact(spark):
+    from helpers import frame
+    from wardline.plans.quality import late_arrivals_by_domain
+    admissions = spark.createDataFrame([("A", dt.date(2020, 1, 1)), ("B", None)],
+                                       "usubjid string, admit_date date")
+    limit = dt.datetime(2020, 3, 31)  # 2020-01-01 plus 90 days, midnight UTC
+    mb = frame(spark, "microbiology", [
+        {"usubjid": "A", "mbtestcd": "X", "extracted_at": limit},
+        {"usubjid": "A", "mbtestcd": "X", "extracted_at": limit + dt.timedelta(microseconds=1)},
+        {"usubjid": "A", "mbtestcd": "X", "extracted_at": limit - dt.timedelta(microseconds=1)},
+        {"usubjid": "A", "mbtestcd": "X", "extracted_at": limit + dt.timedelta(days=3)},
+        {"usubjid": "B", "mbtestcd": "X", "extracted_at": limit + dt.timedelta(days=3)},
+    ])
+    rp = frame(spark, "pregnancy", [])
+    got = {r.table_name: (r.rows_checked, r.late_rows)
+           for r in late_arrivals_by_domain(admissions, {"microbiology": mb, "pregnancy": rp}).collect()}
+    assert got == {"microbiology": (4, 2), "pregnancy": (0, 0)}

@@ -43,16 +43,28 @@ def late_arrivals_by_domain(admissions: DataFrame, tables: Mapping[str, DataFram
                             days: int = 90) -> DataFrame:
     """Per table, rows of dated subjects and those exported over ``days`` after admission.
 
-    ``admissions`` has one row per subject (usubjid, admit_date). All tables'
-    records are unioned and joined to it once on the subject.
+    ``admissions`` has one row per subject (usubjid, admit_date). The limit is
+    a UTC midnight (day ``admit_date + days``), so a record is late exactly
+    when its export day is after the limit day, or equal to it and not at
+    midnight. Records are therefore first counted per (table, subject,
+    export day, at-midnight) with map-side partial aggregation; the join with
+    the admissions then sees at most two rows per subject and export day,
+    however many records a subject holds.
     """
-    # Midnight UTC of the admission day plus ``days``, independent of the session time zone.
-    limit = F.timestamp_seconds((F.unix_date(F.col("admit_date")) + days) * 86400)
-    dated = admissions.filter(F.col("admit_date").isNotNull()).select("usubjid", limit.alias("_limit"))
-    joined = _records(tables, "usubjid", "extracted_at").join(dated, "usubjid", "inner")
+    micros = F.unix_micros(F.col("extracted_at"))
+    day_us = F.lit(86_400_000_000)
+    records = _records(tables, "usubjid", "extracted_at").select(
+        "table_name", "usubjid", F.floor(micros / day_us).cast("bigint").alias("_day"),
+        (F.pmod(micros, day_us) == 0).alias("_midnight"))
+    per_day = records.groupBy("table_name", "usubjid", "_day", "_midnight").agg(
+        F.count(F.lit(1)).alias("n"))
+    dated = admissions.filter(F.col("admit_date").isNotNull()).select(
+        "usubjid", (F.unix_date(F.col("admit_date")) + days).cast("bigint").alias("_limit_day"))
+    joined = per_day.join(dated, "usubjid", "inner")
+    late = (F.col("_day") > F.col("_limit_day")) | (
+        (F.col("_day") == F.col("_limit_day")) & ~F.col("_midnight"))
     counts = joined.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count_if(F.col("extracted_at") > F.col("_limit")).alias("late_rows"))
+        F.sum("n").alias("rows_checked"), F.sum(F.when(late, F.col("n"))).alias("late_rows"))
     return _per_table(counts, list(tables), ["rows_checked", "late_rows"])
 
 

@@ -14,6 +14,7 @@ from wardline.operators.cleaning import prefer_coded_term
 from wardline.operators.dictionary import TermDictionary, build_dictionary, harmonise
 from wardline.operators.ranking import common_terms, first_record
 from wardline.operators.reshape import pivot_columns
+from wardline.session import materialise
 from wardline.plans.vocabulary import (OXYGEN_GROUP, TREATMENT_CATEGORY_RULES, TREATMENT_EXCLUDED,
                                        TREATMENT_MINIMUM, TREATMENT_STAGES)
 
@@ -199,8 +200,9 @@ def icu_treatment_block(treat: DataFrame, icu: DataFrame, minimum: int = TREATME
                         common: list[str] | None = None) -> DataFrame:
     """Wide icu_treat_* block: one row per ICU subject with any such record."""
     common = common_icu_treatments(treat, minimum) if common is None else common
-    long = icu_treatment_flags(treat, icu, minimum, common)
-    # Columns are the variables that occur; at most one per common treatment.
+    # Written once: the occurring variables name the columns, then the same
+    # rows are pivoted (at most one column per common treatment).
+    long = materialise(icu_treatment_flags(treat, icu, minimum, common), "icu_treatment_flags")
     names = sorted(r[0] for r in long.select("variable").distinct().collect())
     if not names:
         return long.select("usubjid")
