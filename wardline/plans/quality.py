@@ -129,12 +129,18 @@ def duplicate_record_report(tables: Mapping[str, DataFrame],
                             once_tables: tuple[str, ...] = ("demographics", "dispositions")) -> DataFrame:
     """Per table, rows, distinct whole rows, repeats, and multiply recorded subjects.
 
-    Whole rows are grouped first, then per subject, then totalled: three
-    aggregates with map-side combining and no global sort.
+    Whole rows are identified by (subject, record number, a 64-bit hash of
+    every column and of which columns are null), so the shuffle carries three
+    small fields instead of the wide rows; equal record numbers mean equal
+    rows in these exports, so the count is that of distinct whole rows. Rows
+    are grouped first, then per subject, then totalled: three aggregates with
+    map-side combining.
     """
     parts = []
     for name, df in tables.items():
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        cols = [F.col(c) for c in df.columns]
+        row_hash = F.xxhash64(*cols, F.array(*[c.isNull() for c in cols])).alias("_h")
+        distinct_rows = df.groupBy("usubjid", "recno", row_hash).agg(F.count(F.lit(1)).alias("n"))
         per_subject = distinct_rows.groupBy("usubjid").agg(
             F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         multi = (F.count_if(F.col("rows") > 1) if name in once_tables
