@@ -230,3 +230,106 @@ SELECT raw_term, n_rows, canonical, {slug_sql('canonical', replace_dash=False)}
 
 # Reference SQL (DuckDB): distinct raw symptom terms, counts, canonical terms and slugs.
 SYMPTOM_TERM_DICTIONARY_SQL = _symptom_term_dictionary_sql()
+
+
+def _clinical_terms_sql() -> str:
+    """Harmonised symptom rows in SQL: rules per record, then a yes-first file-order pick."""
+    from wardline.plans.rules_sql import slug_sql, stages_ctes
+    ctes, last = stages_ctes("raw", "canonical", CLINICAL_TERM_STAGES)
+    return f"""
+answers AS (
+  SELECT *, CASE WHEN saterm = 'CLINICALLY-DIAGNOSED COVID-19' THEN saterm ELSE sacat END AS cat
+  FROM symptom_history),
+raw AS (
+  SELECT usubjid, studyid, cat AS sacat, sapresp, saoccur = 'Y' AS occ, sady, sastdy, sadur, satpt,
+         recno,
+         CASE WHEN samodify IS NULL THEN NULL WHEN samodify <> '' THEN samodify
+              ELSE upper(saterm) END AS canonical
+  FROM answers
+  WHERE cat IN ('MEDICAL HISTORY', 'SIGNS AND SYMPTOMS AT HOSPITAL ADMISSION',
+                'CLINICALLY-DIAGNOSED COVID-19',
+                'SIGNS AND SYMPTOMS AT INITIAL ACUTE COVID-19 ILLNESS')
+    AND saoccur IN ('Y', 'N')),
+{ctes},
+slugged AS (SELECT *, {slug_sql('canonical', replace_dash=False)} AS term FROM {last}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY usubjid, term ORDER BY occ DESC, recno) AS rn
+  FROM slugged),
+ct AS (
+  SELECT usubjid, studyid, term AS saterm, sacat, sapresp, occ AS saoccur, sady, sastdy, sadur,
+         satpt, recno
+  FROM ranked WHERE rn = 1),
+fup AS (
+  SELECT DISTINCT usubjid FROM encounters
+  WHERE hoterm = 'Hospitalization with COVID-19 or Diagnosed with COVID19 during a hospital stay'
+    AND hooccur = 'Y'),
+sym_rows AS (
+  SELECT * FROM ct
+  WHERE substr(usubjid, 1, 7) <> 'CVZXZMV' AND saterm IS NOT NULL
+    AND saterm <> 'covid-19_symptoms'
+    AND (sacat = 'SIGNS AND SYMPTOMS AT HOSPITAL ADMISSION'
+         OR (sacat = 'SIGNS AND SYMPTOMS AT INITIAL ACUTE COVID-19 ILLNESS'
+             AND usubjid IN (SELECT usubjid FROM fup)))),
+sym_flags AS (
+  SELECT usubjid, 'symptoms_' || saterm AS variable, saoccur AS value FROM sym_rows
+  WHERE saterm IN (SELECT saterm FROM sym_rows GROUP BY saterm HAVING count(*) >= 100)),
+mh_rows AS (SELECT * FROM ct WHERE sacat = 'MEDICAL HISTORY' AND saterm IS NOT NULL),
+comorb_flags AS (
+  SELECT usubjid, 'comorbid_' || saterm AS variable, saoccur AS value FROM mh_rows
+  WHERE saterm IN (SELECT saterm FROM mh_rows GROUP BY saterm HAVING count(*) >= 100)),
+onset AS (
+  SELECT usubjid, sastdy AS date_onset FROM (
+    SELECT usubjid, sastdy, row_number() OVER (PARTITION BY usubjid ORDER BY recno) AS rn
+    FROM ct WHERE sacat = 'SIGNS AND SYMPTOMS AT HOSPITAL ADMISSION' AND saoccur) WHERE rn = 1)"""
+
+
+def _symptom_queries_sql() -> dict[str, str]:
+    base = "WITH " + _clinical_terms_sql()
+    return {
+        "harmonized_clinical_terms": f"{base}\nSELECT * FROM ct",
+        "followup_cohort_counts": f"""{base},
+l AS (SELECT CASE WHEN studyid = 'CVZXZMV' AND satpt = 'FOLLOW-UP' THEN 'fup_southafrica'
+                  WHEN NOT (studyid = 'CVZXZMV' AND satpt = 'FOLLOW-UP') THEN 'other' END AS f
+      FROM ct)
+SELECT f AS fup_comorb, count(*) AS n FROM l WHERE f IS NOT NULL GROUP BY f""",
+        "comorbidity_flags": f"{base}\nSELECT * FROM comorb_flags",
+        "symptom_flags": f"{base}\nSELECT * FROM sym_flags",
+        "common_symptom_terms": f"""{base}
+SELECT saterm, count(*) AS n_answers, count(*) FILTER (WHERE saoccur) AS n_yes,
+       count(*) >= 100 AS is_common
+FROM sym_rows GROUP BY saterm""",
+        "symptom_onset_day": f"{base}\nSELECT * FROM onset",
+        "onset_to_admission_days": f"""{base}
+SELECT date_onset, count(*) AS n_subjects FROM onset GROUP BY date_onset""",
+        "clinical_diagnosis_flag": f"""{base}
+SELECT usubjid, bool_or(CASE WHEN sapresp IS NULL THEN true ELSE saoccur END) AS clin_diag_covid_19
+FROM ct WHERE sacat = 'CLINICALLY-DIAGNOSED COVID-19' GROUP BY usubjid""",
+        "symptomatic_status": f"""{base}
+SELECT usubjid,
+       bool_or(CASE WHEN saterm = 'asymptomatic' THEN NOT saoccur ELSE saoccur END) AS symptomatic
+FROM ct WHERE sacat = 'SIGNS AND SYMPTOMS AT HOSPITAL ADMISSION'
+  AND substr(usubjid, 1, 7) <> 'CVZXZMV'
+GROUP BY usubjid""",
+    }
+
+
+_SYMPTOM_SQL = _symptom_queries_sql()
+
+# Reference SQL (DuckDB): harmonised symptom and comorbidity answers, one row per subject and term.
+HARMONIZED_CLINICAL_TERMS_SQL = _SYMPTOM_SQL["harmonized_clinical_terms"]
+# Reference SQL (DuckDB): harmonised rows of the follow-up cohort against all others.
+FOLLOWUP_COHORT_COUNTS_SQL = _SYMPTOM_SQL["followup_cohort_counts"]
+# Reference SQL (DuckDB): long comorbidity answers of common medical-history terms.
+COMORBIDITY_FLAGS_SQL = _SYMPTOM_SQL["comorbidity_flags"]
+# Reference SQL (DuckDB): long admission-symptom answers of common terms.
+SYMPTOM_FLAGS_SQL = _SYMPTOM_SQL["symptom_flags"]
+# Reference SQL (DuckDB): answers per admission symptom term and the minimum test.
+COMMON_SYMPTOM_TERMS_SQL = _SYMPTOM_SQL["common_symptom_terms"]
+# Reference SQL (DuckDB): onset day from the first positive admission record.
+SYMPTOM_ONSET_DAY_SQL = _SYMPTOM_SQL["symptom_onset_day"]
+# Reference SQL (DuckDB): subjects per onset day.
+ONSET_TO_ADMISSION_DAYS_SQL = _SYMPTOM_SQL["onset_to_admission_days"]
+# Reference SQL (DuckDB): clinical diagnosis per subject.
+CLINICAL_DIAGNOSIS_FLAG_SQL = _SYMPTOM_SQL["clinical_diagnosis_flag"]
+# Reference SQL (DuckDB): symptomatic status per subject.
+SYMPTOMATIC_STATUS_SQL = _SYMPTOM_SQL["symptomatic_status"]

@@ -231,3 +231,132 @@ SELECT raw_term, n_rows, canonical, {slug_sql('canonical', replace_dash=True)} A
 
 # Reference SQL (DuckDB): distinct raw treatment terms, counts, canonical terms and slugs.
 TREATMENT_TERM_DICTIONARY_SQL = _treatment_term_dictionary_sql()
+
+
+def _treatments_sql() -> str:
+    """Harmonised treatment rows in SQL (rules per record) and the sets built on them."""
+    from wardline.plans.rules_sql import slug_sql, stage_case, stages_ctes
+    ctes, last = stages_ctes("raw", "canonical", TREATMENT_STAGES)
+    category = stage_case("incat", TREATMENT_CATEGORY_RULES[0]).replace("ELSE incat END",
+                                                                         "ELSE term END")
+    oxygen = ", ".join(f"'{t}'" for t in OXYGEN_GROUP)
+    excluded = ", ".join(f"'{t}'" for t in TREATMENT_EXCLUDED)
+    return f"""
+kept AS (
+  SELECT *, CASE WHEN inmodify IS NOT NULL AND inmodify <> '' THEN inmodify
+                 ELSE upper(intrt) END AS term
+  FROM interventions
+  WHERE inpresp = 'Y' AND inevintx <> 'BEFORE HOSPITAL ADMISSION'
+    AND (incat <> 'MEDICAL HISTORY' OR incat IS NULL) AND inoccur IN ('Y', 'N')),
+raw AS (
+  SELECT recno, studyid, usubjid, inoccur = 'Y' AS occ, intrt AS intrt_original, inmodify, incat,
+         inevintx, indur, instdy, incdstdy, inendy, indy, inindc, {category} AS canonical
+  FROM kept),
+{ctes},
+tr AS (
+  SELECT recno, studyid, usubjid, {slug_sql('canonical', replace_dash=True)} AS treatment,
+         occ AS inoccur, intrt_original, inmodify, incat, inevintx, indur, instdy, incdstdy,
+         inendy, indy, inindc
+  FROM {last}),
+common AS (
+  SELECT treatment FROM tr GROUP BY treatment HAVING count(*) >= 10
+  EXCEPT SELECT unnest([{excluded}])),
+icu AS (
+  SELECT usubjid, ever_icu, hostdy, hoendy FROM (
+    SELECT usubjid, CASE hooccur WHEN 'Y' THEN true WHEN 'N' THEN false END AS ever_icu,
+           hostdy, hoendy,
+           row_number() OVER (PARTITION BY usubjid ORDER BY hody DESC NULLS LAST, recno) AS rn
+    FROM encounters
+    WHERE hodecod = 'INTENSIVE CARE UNIT' AND hooccur IN ('Y', 'N')) WHERE rn = 1),
+in_icu AS (
+  SELECT tr.* FROM tr JOIN icu USING (usubjid)
+  WHERE icu.ever_icu AND tr.indy >= icu.hostdy),
+icu_common AS (
+  SELECT treatment FROM tr WHERE indy IS NOT NULL GROUP BY treatment HAVING count(*) >= 10
+  EXCEPT SELECT unnest([{excluded}])),
+icu_oxygen AS (
+  SELECT usubjid, bool_or(inoccur) AS icu_treat_oxygen_therapy FROM in_icu
+  WHERE treatment IN ({oxygen}) GROUP BY usubjid),
+durations AS (
+  SELECT usubjid,
+         max(d) FILTER (WHERE treatment = 'invasive_ventilation') AS dur_imv,
+         max(d) FILTER (WHERE treatment = 'non_invasive_ventilation') AS dur_niv
+  FROM (
+    SELECT usubjid, treatment, d,
+           row_number() OVER (PARTITION BY usubjid, treatment ORDER BY recno) AS rn
+    FROM (SELECT usubjid, treatment, recno,
+                 CASE WHEN regexp_matches(regexp_replace(indur, '[^0-9.]', '', 'g'),
+                                          '^([0-9]+\\.?[0-9]*|\\.[0-9]+)$')
+                      THEN CAST(regexp_replace(indur, '[^0-9.]', '', 'g') AS DOUBLE) END AS d
+          FROM tr WHERE treatment IN ('invasive_ventilation', 'non_invasive_ventilation'))
+    WHERE d IS NOT NULL)
+  WHERE rn = 1 GROUP BY usubjid),
+treat_flags AS (
+  SELECT usubjid, 'treat_' || treatment AS variable, bool_or(inoccur) AS value
+  FROM tr WHERE treatment IN (SELECT treatment FROM common) GROUP BY usubjid, treatment)"""
+
+
+def _treatment_queries_sql() -> dict[str, str]:
+    from wardline.plans.encounters import OUTCOME_BLOCK_SQL
+    base = "WITH " + _treatments_sql()
+    oxygen = ", ".join(f"'{t}'" for t in OXYGEN_GROUP)
+    return {
+        "harmonized_treatments": f"{base}\nSELECT * FROM tr",
+        "day1_oxygen_flag": f"""{base}
+SELECT usubjid, bool_or(inoccur) AS d1_oxygen_therapy FROM tr
+WHERE treatment IN ({oxygen}) AND (inevintx = 'AT HOSPITAL ADMISSION' OR indy = 1)
+GROUP BY usubjid""",
+        "any_oxygen_flag": f"""{base}
+SELECT usubjid, bool_or(inoccur) AS treat_oxygen_therapy FROM tr
+WHERE treatment IN ({oxygen}) GROUP BY usubjid""",
+        "treatment_flags": f"{base}\nSELECT * FROM treat_flags",
+        "ventilation_duration": f"{base}\nSELECT * FROM durations",
+        "null_negative_durations": f"""{base}
+SELECT usubjid, CASE WHEN dur_imv >= 0 THEN dur_imv END AS dur_imv,
+       CASE WHEN dur_niv >= 0 THEN dur_niv END AS dur_niv FROM durations""",
+        "icu_oxygen_flag": f"{base}\nSELECT * FROM icu_oxygen",
+        "icu_treatment_flags": f"""{base}
+SELECT usubjid, 'icu_treat_' || treatment AS variable, bool_or(inoccur) AS value
+FROM in_icu WHERE treatment IN (SELECT treatment FROM icu_common) GROUP BY usubjid, treatment
+UNION ALL
+SELECT usubjid, 'icu_treat_oxygen_therapy', icu_treat_oxygen_therapy FROM icu_oxygen""",
+        "treatment_use_by_icu_status": f"""{base}
+SELECT f.variable, icu.ever_icu, count(*) AS n_answered, count(*) FILTER (WHERE f.value) AS n_yes,
+       count(*) FILTER (WHERE f.value) / count(*) AS share
+FROM treat_flags f LEFT JOIN icu USING (usubjid) GROUP BY 1, 2""",
+        "ventilation_duration_by_outcome": f"""{base}, o AS ({OUTCOME_BLOCK_SQL})
+SELECT o.outcome, count(d.dur_imv) AS n_imv, quantile_cont(d.dur_imv, 0.5) AS median_imv,
+       count(d.dur_niv) AS n_niv, quantile_cont(d.dur_niv, 0.5) AS median_niv
+FROM durations d LEFT JOIN o USING (usubjid) GROUP BY o.outcome""",
+        "icu_stay_length_summary": f"""{base}, o AS ({OUTCOME_BLOCK_SQL})
+SELECT o.outcome, count(*) AS n_subjects, avg(hoendy - hostdy) AS mean_icu_days,
+       quantile_cont(hoendy - hostdy, 0.5) AS median_icu_days
+FROM icu LEFT JOIN o USING (usubjid)
+WHERE icu.ever_icu AND hostdy IS NOT NULL AND hoendy IS NOT NULL GROUP BY o.outcome""",
+    }
+
+
+_TREATMENT_SQL = _treatment_queries_sql()
+
+# Reference SQL (DuckDB): harmonised in-hospital treatment records.
+HARMONIZED_TREATMENTS_SQL = _TREATMENT_SQL["harmonized_treatments"]
+# Reference SQL (DuckDB): oxygen support at admission or on day 1.
+DAY1_OXYGEN_FLAG_SQL = _TREATMENT_SQL["day1_oxygen_flag"]
+# Reference SQL (DuckDB): oxygen support during the stay.
+ANY_OXYGEN_FLAG_SQL = _TREATMENT_SQL["any_oxygen_flag"]
+# Reference SQL (DuckDB): per subject and common treatment, whether given.
+TREATMENT_FLAGS_SQL = _TREATMENT_SQL["treatment_flags"]
+# Reference SQL (DuckDB): first readable ventilation durations.
+VENTILATION_DURATION_SQL = _TREATMENT_SQL["ventilation_duration"]
+# Reference SQL (DuckDB): ventilation durations with negatives nulled.
+NULL_NEGATIVE_DURATIONS_SQL = _TREATMENT_SQL["null_negative_durations"]
+# Reference SQL (DuckDB): oxygen support from the ICU start day on.
+ICU_OXYGEN_FLAG_SQL = _TREATMENT_SQL["icu_oxygen_flag"]
+# Reference SQL (DuckDB): ICU treatments of common treatments plus ICU oxygen.
+ICU_TREATMENT_FLAGS_SQL = _TREATMENT_SQL["icu_treatment_flags"]
+# Reference SQL (DuckDB): treatment use among ICU and non-ICU subjects.
+TREATMENT_USE_BY_ICU_STATUS_SQL = _TREATMENT_SQL["treatment_use_by_icu_status"]
+# Reference SQL (DuckDB): median ventilation durations per outcome.
+VENTILATION_DURATION_BY_OUTCOME_SQL = _TREATMENT_SQL["ventilation_duration_by_outcome"]
+# Reference SQL (DuckDB): ICU stay length per outcome.
+ICU_STAY_LENGTH_SUMMARY_SQL = _TREATMENT_SQL["icu_stay_length_summary"]
