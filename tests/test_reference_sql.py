@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -67,6 +68,20 @@ CASES = {
     "treatment_use_by_icu_status": treatments.TREATMENT_USE_BY_ICU_STATUS_SQL,
     "ventilation_duration_by_outcome": treatments.VENTILATION_DURATION_BY_OUTCOME_SQL,
     "icu_stay_length_summary": treatments.ICU_STAY_LENGTH_SUMMARY_SQL,
+    "body_mass_index": jobs.BODY_MASS_INDEX_SQL,
+    "nutrition_status": jobs.NUTRITION_STATUS_SQL,
+    "implausible_resp_nulling": jobs.IMPLAUSIBLE_RESP_NULLING_SQL,
+    "vital_outlier_bounds": jobs.VITAL_OUTLIER_BOUNDS_SQL,
+    "trim_vital_outliers": jobs.TRIM_VITAL_OUTLIERS_SQL,
+    "duration_upper_tail": jobs.DURATION_UPPER_TAIL_SQL,
+    "upper_respiratory_composite": jobs.UPPER_RESPIRATORY_COMPOSITE_SQL,
+    "symptom_prevalence_by_age_band": jobs.SYMPTOM_PREVALENCE_BY_AGE_BAND_SQL,
+    "comorbidity_prevalence_by_outcome": jobs.COMORBIDITY_PREVALENCE_BY_OUTCOME_SQL,
+    "stream_stage_symptom_records": jobs.STREAM_STAGE_SYMPTOM_RECORDS_SQL,
+    "stream_icu_status": jobs.STREAM_ICU_STATUS_SQL,
+    "stream_weekly_admissions": jobs.STREAM_WEEKLY_ADMISSIONS_SQL,
+    "upsert_dispositions": jobs.UPSERT_DISPOSITIONS_SQL,
+    "stage_domain_tables": jobs.STAGE_DOMAIN_TABLES_SQL,
 }
 
 TABLES = ("demographics", "microbiology", "pregnancy", "vital_signs", "lab_results",
@@ -77,6 +92,8 @@ TABLES = ("demographics", "microbiology", "pregnancy", "vital_signs", "lab_resul
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 

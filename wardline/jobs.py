@@ -571,3 +571,138 @@ def upsert_dispositions(spark, root):
     undated = ds.filter(F.col("extracted_at").isNull())
     current = merge_latest(spark, target, undated, ["usubjid"], ["extracted_at", "recno"])
     return current
+
+
+# ---- reference SQL (DuckDB) for the jobs above ------------------------------------------
+
+def _reference_sql() -> dict[str, str]:
+    from wardline.plans.demographics import DEMOGRAPHICS_BLOCK_SQL, SPINE_SQL, _BAND10_SQL, _WEEK_SQL
+    from wardline.plans.encounters import ICU_ADMISSION_BLOCK_SQL, OUTCOME_BLOCK_SQL
+    from wardline.plans.measurements import LABORATORY_BLOCK_SQL, VITAL_SIGNS_LATEST_SQL
+    from wardline.plans.symptoms import _clinical_terms_sql
+    from wardline.plans.treatments import _treatments_sql
+    labs = ("alt", "aptt", "ast", "bili", "crp", "lym", "neut", "pt", "urean", "wbc")
+    lab_long = "\nUNION ALL\n".join(
+        f"SELECT usubjid, 'lab_{c}' AS variable, lab_{c} AS value FROM lb" for c in labs)
+    spine_age = f"SELECT usubjid, capped_age AS age FROM ({SPINE_SQL})"
+    values = f"""
+vs AS ({VITAL_SIGNS_LATEST_SQL}), lb AS ({LABORATORY_BLOCK_SQL}),
+sp AS ({spine_age}),
+mv AS (
+  SELECT v.usubjid, v.variable, v.value,
+         CASE WHEN sp.age > 10 THEN 1 WHEN sp.age <= 10 THEN 0 END AS age_outlier
+  FROM (SELECT * FROM vs UNION ALL SELECT * FROM ({lab_long}) WHERE value IS NOT NULL) v
+  JOIN sp USING (usubjid)),
+bounds AS (
+  SELECT age_outlier, variable, count(*) AS n_values, quantile_cont(value, 0.025) AS lo,
+         quantile_cont(value, 0.975) AS hi
+  FROM mv GROUP BY age_outlier, variable)"""
+    bmi = """
+bmi AS (
+  SELECT usubjid, w AS vs_weight, h AS vs_height, b AS vs_bmi,
+         CASE WHEN h <> 0 THEN w / ((h / 100) * (h / 100)) END AS vs_bmi_calc,
+         coalesce(b, CASE WHEN h <> 0 THEN w / ((h / 100) * (h / 100)) END) AS bmi_comb
+  FROM (SELECT usubjid, max(value) FILTER (WHERE variable = 'vs_weight') AS w,
+               max(value) FILTER (WHERE variable = 'vs_height') AS h,
+               max(value) FILTER (WHERE variable = 'vs_bmi') AS b
+        FROM vs WHERE variable IN ('vs_weight', 'vs_height', 'vs_bmi') GROUP BY usubjid))"""
+    return {
+        "body_mass_index": f"WITH vs AS ({VITAL_SIGNS_LATEST_SQL}),{bmi}\nSELECT * FROM bmi",
+        "nutrition_status": f"""WITH vs AS ({VITAL_SIGNS_LATEST_SQL}),{bmi},
+sp AS ({spine_age})
+SELECT sp.usubjid, sp.age, bmi.bmi_comb,
+       CASE WHEN (bmi_comb < 18.5 AND age < 65) OR (bmi_comb < 20.5 AND age > 64)
+                 THEN 'under nutrition'
+            WHEN (bmi_comb > 18.4 AND age < 65) OR (bmi_comb > 20.4 AND age > 65)
+                 THEN 'normal nutrition' END AS und_nutr
+FROM sp LEFT JOIN bmi USING (usubjid)""",
+        "implausible_resp_nulling": f"""WITH vs AS ({VITAL_SIGNS_LATEST_SQL}), sp AS ({spine_age})
+SELECT vs.usubjid, sp.age,
+       CASE WHEN vs.value <= 3 OR (vs.value <= 5 AND sp.age < 10) THEN NULL ELSE vs.value END
+           AS vs_resp
+FROM vs LEFT JOIN sp USING (usubjid) WHERE vs.variable = 'vs_resp'""",
+        "vital_outlier_bounds": f"WITH {values}\nSELECT * FROM bounds",
+        "trim_vital_outliers": f"""WITH {values}
+SELECT mv.usubjid, mv.variable,
+       CASE WHEN mv.value < b.lo OR mv.value > b.hi THEN NULL ELSE mv.value END AS value
+FROM mv JOIN bounds b
+  ON b.variable = mv.variable AND b.age_outlier IS NOT DISTINCT FROM mv.age_outlier""",
+        "duration_upper_tail": f"""WITH {_treatments_sql()},
+d AS (SELECT * FROM durations WHERE usubjid IN (SELECT usubjid FROM ({DEMOGRAPHICS_BLOCK_SQL}))),
+q AS (SELECT quantile_cont(dur_imv, 0.975) AS hi_imv, quantile_cont(dur_niv, 0.975) AS hi_niv
+      FROM d)
+SELECT d.usubjid, CASE WHEN d.dur_imv > q.hi_imv THEN NULL ELSE d.dur_imv END AS dur_imv,
+       CASE WHEN d.dur_niv > q.hi_niv THEN NULL ELSE d.dur_niv END AS dur_niv
+FROM d, q""",
+        "upper_respiratory_composite": f"""WITH {_clinical_terms_sql()},
+sp AS (SELECT usubjid FROM ({DEMOGRAPHICS_BLOCK_SQL})),
+u AS (SELECT usubjid, bool_or(value) AS any_yes, count(value) AS n FROM sym_flags
+      WHERE variable IN ('symptoms_upper_respiratory_tract_symptoms', 'symptoms_sore_throat',
+                         'symptoms_runny_nose', 'symptoms_ear_pain')
+      GROUP BY usubjid)
+SELECT sp.usubjid, CASE WHEN u.n > 0 THEN u.any_yes END AS symptrcd_upper_respiratory_tract_symptoms
+FROM sp LEFT JOIN u USING (usubjid)""",
+        "symptom_prevalence_by_age_band": f"""WITH {_clinical_terms_sql()},
+s AS ({SPINE_SQL})
+SELECT f.variable, {_BAND10_SQL} AS slider_agegp10, count(*) AS n_answered,
+       count(*) FILTER (WHERE f.value) AS n_yes, count(*) FILTER (WHERE f.value) / count(*) AS prevalence
+FROM sym_flags f JOIN s USING (usubjid) GROUP BY 1, 2""",
+        "comorbidity_prevalence_by_outcome": f"""WITH {_clinical_terms_sql()},
+o AS ({OUTCOME_BLOCK_SQL})
+SELECT f.variable, o.outcome, count(*) AS n_answered, count(*) FILTER (WHERE f.value) AS n_yes,
+       count(*) FILTER (WHERE f.value) / count(*) AS prevalence
+FROM comorb_flags f LEFT JOIN o USING (usubjid) GROUP BY 1, 2""",
+        "stream_stage_symptom_records": """
+SELECT DISTINCT recno, usubjid, sacat, saterm, saoccur = 'Y' AS occurred,
+       timezone('UTC', extracted_at) AS extracted_at
+FROM symptom_history WHERE saoccur IN ('Y', 'N')""",
+        "stream_icu_status": ICU_ADMISSION_BLOCK_SQL,
+        "stream_weekly_admissions": f"""
+WITH d AS (
+  SELECT usubjid,
+         CASE WHEN regexp_matches(substr(rfstdtc, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+              THEN TRY_CAST(substr(rfstdtc, 1, 10) AS DATE) END AS admit_date
+  FROM demographics)
+SELECT {_WEEK_SQL} AS year_epiweek, count(DISTINCT usubjid) AS n_subjects
+FROM d WHERE admit_date IS NOT NULL GROUP BY 1""",
+        "upsert_dispositions": """
+SELECT usubjid, recno, dsterm, dsdecod, dsmodify, dscdstdy, dsdy, dsstdy,
+       timezone('UTC', extracted_at) AS extracted_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY usubjid ORDER BY extracted_at DESC, recno DESC) AS rn
+  FROM dispositions) WHERE rn = 1""",
+        "stage_domain_tables": "\nUNION ALL\n".join(
+            f"SELECT '{t}' AS table_name, count(*) AS rows_read, count(*) AS rows_written FROM {t}"
+            for t in DOMAINS),
+    }
+
+
+_SQL = _reference_sql()
+
+# Reference SQL (DuckDB): calculated and combined BMI per subject.
+BODY_MASS_INDEX_SQL = _SQL["body_mass_index"]
+# Reference SQL (DuckDB): nutrition class per spine subject.
+NUTRITION_STATUS_SQL = _SQL["nutrition_status"]
+# Reference SQL (DuckDB): respiratory rate with implausible values nulled.
+IMPLAUSIBLE_RESP_NULLING_SQL = _SQL["implausible_resp_nulling"]
+# Reference SQL (DuckDB): quantile bounds per age stratum and variable.
+VITAL_OUTLIER_BOUNDS_SQL = _SQL["vital_outlier_bounds"]
+# Reference SQL (DuckDB): values blanked outside their stratum's bounds.
+TRIM_VITAL_OUTLIERS_SQL = _SQL["trim_vital_outliers"]
+# Reference SQL (DuckDB): durations blanked above the overall 97.5% quantile.
+DURATION_UPPER_TAIL_SQL = _SQL["duration_upper_tail"]
+# Reference SQL (DuckDB): upper-respiratory composite per spine subject.
+UPPER_RESPIRATORY_COMPOSITE_SQL = _SQL["upper_respiratory_composite"]
+# Reference SQL (DuckDB): symptom prevalence per age band.
+SYMPTOM_PREVALENCE_BY_AGE_BAND_SQL = _SQL["symptom_prevalence_by_age_band"]
+# Reference SQL (DuckDB): comorbidity prevalence per outcome.
+COMORBIDITY_PREVALENCE_BY_OUTCOME_SQL = _SQL["comorbidity_prevalence_by_outcome"]
+# Reference SQL (DuckDB): decodable symptom records, once per record number.
+STREAM_STAGE_SYMPTOM_RECORDS_SQL = _SQL["stream_stage_symptom_records"]
+# Reference SQL (DuckDB): final ICU status per subject.
+STREAM_ICU_STATUS_SQL = _SQL["stream_icu_status"]
+# Reference SQL (DuckDB): distinct subjects per admission week.
+STREAM_WEEKLY_ADMISSIONS_SQL = _SQL["stream_weekly_admissions"]
+# Reference SQL (DuckDB): newest export per subject.
+UPSERT_DISPOSITIONS_SQL = _SQL["upsert_dispositions"]
+# Reference SQL (DuckDB): rows read and written per staged table.
+STAGE_DOMAIN_TABLES_SQL = _SQL["stage_domain_tables"]
