@@ -37,8 +37,17 @@ def latest_record(df: DataFrame, keys: Sequence[str], day: str, columns: Sequenc
 
 def first_record(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                  seq: str = "recno") -> DataFrame:
-    """Per key the first row in file order."""
-    return top_row(df, keys, [F.col(seq)], columns, largest=False)
+    """Per key the first row in file order.
+
+    The record number identifies a row (equal numbers are exact repeats), so
+    one ``min_by`` per column picks every column from the same row; with
+    fixed-width columns this is a hash aggregate.
+    """
+    payload = [c for c in columns if c not in keys and c != seq]
+    aggs = [F.min_by(F.col(c), F.col(seq)).alias(c) for c in payload]
+    if seq in columns:
+        aggs.append(F.min(F.col(seq)).alias(seq))
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def preferred_record(df: DataFrame, keys: Sequence[str], flag: str, columns: Sequence[str],

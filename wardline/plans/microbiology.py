@@ -15,10 +15,14 @@ IDENTIFIED_ORGANISMS = {
 }
 
 
-def _detection_result():
+def _detection_code():
+    """2 for a positive result, 1 for a negative one, null otherwise (max = best)."""
     r = F.col("mbstresc")
-    return (F.when(r == "POSITIVE", F.lit("POSITIVE"))
-            .when(r.isin("NEGATIVE", "NO"), F.lit("NEGATIVE")))
+    return F.when(r == "POSITIVE", F.lit(2)).when(r.isin("NEGATIVE", "NO"), F.lit(1))
+
+
+def _detection_label(code):
+    return F.when(code == 2, F.lit("POSITIVE")).when(code == 1, F.lit("NEGATIVE"))
 
 
 def _detection_rows(mb: DataFrame) -> DataFrame:
@@ -30,26 +34,40 @@ def _identification_rows(mb: DataFrame) -> DataFrame:
                      & F.col("mbstresc").isin(*IDENTIFIED_ORGANISMS.values()))
 
 
-def _detection_aggs():
-    res = _detection_result()
-    # POSITIVE > NEGATIVE as text, so max picks positive over negative over null.
-    return [F.max(F.when(F.col("mbtestcd") == t, res)).alias(f"cov_det_{t.lower()}")
-            for t in DETECTION_TESTS]
+# Results are aggregated as integer codes (hash-aggregatable) and labelled afterwards.
+DETECTION_COLUMNS = [f"cov_det_{t.lower()}" for t in DETECTION_TESTS]
+IDENTIFICATION_COLUMNS = [f"cov_id_{name}" for name in sorted(IDENTIFIED_ORGANISMS)]
+
+
+def _detection_aggs(cond=None):
+    code = _detection_code()
+    return [F.max(F.when((F.col("mbtestcd") == t) if cond is None else cond & (F.col("mbtestcd") == t),
+                         code)).alias(c) for t, c in zip(DETECTION_TESTS, DETECTION_COLUMNS)]
+
+
+def _identification_aggs(cond=None):
+    out = []
+    for name, col in zip(sorted(IDENTIFIED_ORGANISMS), IDENTIFICATION_COLUMNS):
+        hit = F.col("mbstresc") == IDENTIFIED_ORGANISMS[name]
+        out.append(F.max(F.when(hit if cond is None else cond & hit, F.lit(1))).alias(col))
+    return out
 
 
-def _identification_aggs():
-    return [F.max(F.when(F.col("mbstresc") == org, F.lit("POSITIVE"))).alias(f"cov_id_{name}")
-            for name, org in sorted(IDENTIFIED_ORGANISMS.items())]
+def _positive_label(code):
+    return F.when(code == 1, F.lit("POSITIVE"))
 
 
 def virus_detection(mb: DataFrame) -> DataFrame:
     """Best detection result per subject for CRONAVIR and SARSCOV2."""
-    return _detection_rows(mb).groupBy("usubjid").agg(*_detection_aggs())
+    codes = _detection_rows(mb).groupBy("usubjid").agg(*_detection_aggs())
+    return codes.select("usubjid", *[_detection_label(F.col(c)).alias(c) for c in DETECTION_COLUMNS])
 
 
 def virus_identification(mb: DataFrame) -> DataFrame:
     """POSITIVE when an identified organism is SARS-CoV-2 or a coronavirus."""
-    return _identification_rows(mb).groupBy("usubjid").agg(*_identification_aggs())
+    codes = _identification_rows(mb).groupBy("usubjid").agg(*_identification_aggs())
+    return codes.select("usubjid",
+                        *[_positive_label(F.col(c)).alias(c) for c in IDENTIFICATION_COLUMNS])
 
 
 def microbiology_block(mb: DataFrame) -> DataFrame:
@@ -62,16 +80,15 @@ def microbiology_block(mb: DataFrame) -> DataFrame:
     det = (F.col("mbtstdtl") == "DETECTION") & F.col("mbtestcd").isin(*DETECTION_TESTS)
     ident = ((F.col("mbtstdtl") == "IDENTIFICATION")
              & F.col("mbstresc").isin(*IDENTIFIED_ORGANISMS.values()))
-    res = _detection_result()
-    aggs = [F.max(F.when(det & (F.col("mbtestcd") == t), res)).alias(f"cov_det_{t.lower()}")
-            for t in DETECTION_TESTS]
-    aggs += [F.max(F.when(ident & (F.col("mbstresc") == org), F.lit("POSITIVE"))).alias(f"cov_id_{n}")
-             for n, org in sorted(IDENTIFIED_ORGANISMS.items())]
-    block = mb.filter(det | ident).groupBy("usubjid").agg(*aggs)
-    parts = ["cov_det_cronavir", "cov_det_sarscov2", "cov_id_cronavir", "cov_id_sarscov2"]
+    codes = (mb.filter(det | ident).groupBy("usubjid")
+             .agg(*_detection_aggs(det), *_identification_aggs(ident)))
+    labelled = codes.select(
+        "usubjid", *[_detection_label(F.col(c)).alias(c) for c in DETECTION_COLUMNS],
+        *[_positive_label(F.col(c)).alias(c) for c in IDENTIFICATION_COLUMNS])
+    parts = DETECTION_COLUMNS + IDENTIFICATION_COLUMNS
     positive = composite_flag([F.col(c) == "POSITIVE" for c in parts])
     overall = F.when(positive, F.lit("POSITIVE")).when(~positive, F.lit("NEGATIVE"))
-    return block.select("usubjid", *parts, overall.alias("cov_det_id"))
+    return labelled.select("usubjid", *parts, overall.alias("cov_det_id"))
 
 
 _DETECTION_SQL = """

@@ -190,9 +190,10 @@ def symptom_block(terms_fup: DataFrame, minimum: int = SYMPTOM_MINIMUM,
     sympt_c = _symptomatic_rows()
     matrix_c = symptom_row_condition() & F.col("saterm").isin(common)
     rows = terms_fup.filter(onset_c | diag_c | sympt_c | matrix_c)
-    onset = F.min(F.when(onset_c, F.struct(F.col("recno"), F.col("sastdy"))))
+    # The first positive admission record by record number (unique per record).
+    onset = F.min_by(F.when(onset_c, F.col("sastdy")), F.when(onset_c, F.col("recno")))
     aggs = [
-        onset["sastdy"].alias("date_onset"),
+        onset.alias("date_onset"),
         F.max(F.when(diag_c, _diagnosis_answer())).alias("clin_diag_covid_19"),
         F.max(F.when(sympt_c, _symptomatic_answer())).alias("symptomatic"),
         F.max(onset_c | diag_c | sympt_c | matrix_c).alias("_present"),
