@@ -163,16 +163,17 @@ def filter_records(df: DataFrame, include: Mapping[str, Iterable] | None = None,
     where it is null unless the column is listed in ``keep_null``;
     ``not_null`` drops rows with a null in those columns.
     """
-    cond = F.lit(True)
-    for c, values in (include or {}).items():
-        cond = cond & F.col(c).isin(*values)
+    # A null predicate drops the row, which gives the null handling above;
+    # plain comparisons keep the predicates translatable for scan pushdown.
+    conds = [F.col(c).isin(*values) for c, values in (include or {}).items()]
     keep = set(keep_null)
     for c, values in (exclude or {}).items():
         outside = ~F.col(c).isin(*values)
-        cond = cond & ((outside | F.col(c).isNull()) if c in keep else outside)
-    for c in not_null:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(F.coalesce(cond, F.lit(False)))
+        conds.append((outside | F.col(c).isNull()) if c in keep else outside)
+    conds += [F.col(c).isNotNull() for c in not_null]
+    for cond in conds:
+        df = df.filter(cond)
+    return df
 
 
 def study_from_subject(df: DataFrame, subject: str = "usubjid", out: str = "study") -> DataFrame:

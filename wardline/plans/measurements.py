@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.text import is_unparseable, study_of, to_number, yes_no
-from wardline.operators.cleaning import limits_expr, qualify_test_code
+from wardline.operators.cleaning import (filter_records, limits_expr, null_out_of_range,
+                                         override_by_condition, qualify_test_code, rescale_units)
 from wardline.operators.ranking import first_record, latest_record
 from wardline.operators.reshape import pivot_features, unpivot_features
 from wardline.plans.vocabulary import (LAB_ADMISSION, LAB_DAY1_STUDIES, LAB_LIMITS, LAB_RESCALED,
@@ -48,21 +49,25 @@ def vital_signs_block(long: DataFrame, variables: list[str]) -> DataFrame:
 
 
 def _lab_admission_rows(lb: DataFrame) -> DataFrame:
+    """Admission records of the ten tests with a numeric result.
+
+    Day-1 records of the listed studies count as admission records.
+    """
     day1 = (F.col("lbdy") == 1) & study_of("usubjid").isin(*LAB_DAY1_STUDIES)
-    category = F.when(day1, F.lit(LAB_ADMISSION)).otherwise(F.col("lbcat"))
-    return (lb.filter(F.col("lbtestcd").isin(*LAB_TESTS) & (category == LAB_ADMISSION))
-            .withColumn("value", to_number("lborres"))
-            .filter(F.col("value").isNotNull()))
+    # Implied by the category test below but stated on source columns for scan pushdown.
+    scan = lb.filter((F.col("lbcat") == LAB_ADMISSION) | (F.col("lbdy") == 1))
+    rows = override_by_condition(scan, "lbcat", [(day1, F.lit(LAB_ADMISSION))])
+    rows = filter_records(rows, include={"lbtestcd": LAB_TESTS, "lbcat": [LAB_ADMISSION]})
+    return filter_records(rows.withColumn("value", to_number("lborres")), not_null=["value"])
 
 
 def laboratory_long(lb: DataFrame) -> DataFrame:
     """First numeric admission value per subject and test, rescaled, range-checked."""
     first = first_record(_lab_admission_rows(lb), ["usubjid", "lbtestcd"], ["value", "recno"])
-    code, v = F.col("lbtestcd"), F.col("value")
-    rescaled = F.when(code.isin(*LAB_RESCALED) & (v > 100), v / 1000).otherwise(v)
-    checked = limits_expr(code, rescaled, LAB_LIMITS)
-    return first.select("usubjid", F.concat(F.lit("lab_"), F.lower(code)).alias("variable"),
-                        checked.alias("value"))
+    checked = null_out_of_range(rescale_units(first, "lbtestcd", "value", LAB_RESCALED),
+                                "lbtestcd", "value", LAB_LIMITS)
+    return checked.select("usubjid", F.concat(F.lit("lab_"), F.lower("lbtestcd")).alias("variable"),
+                          "value")
 
 
 def laboratory_block(lb: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.text import study_of, yes_no
-from wardline.operators.cleaning import prefer_coded_term
+from wardline.functions.text import YES_NO, study_of
+from wardline.operators.cleaning import (decode_values, filter_records, override_by_condition,
+                                         prefer_coded_term)
 from wardline.operators.dictionary import TermDictionary, build_dictionary, harmonise
 from wardline.operators.ranking import common_terms, first_record, preferred_record, term_counts
 from wardline.operators.reshape import pivot_columns
@@ -31,13 +32,14 @@ def clinical_answers(sa: DataFrame) -> DataFrame:
     term when non-blank, null when the coded term is null, else the
     upper-cased verbatim term.
     """
-    category = F.when(F.col("saterm") == SA_CLINICAL_DIAGNOSIS,
-                      F.lit(SA_CLINICAL_DIAGNOSIS)).otherwise(F.col("sacat"))
-    return (sa.withColumn("sacat", category)
-            .filter(F.col("sacat").isin(*SA_CATEGORIES))
-            .withColumn("saoccur", yes_no("saoccur"))
-            .filter(F.col("saoccur").isNotNull())
-            .withColumn("raw_term", prefer_coded_term("saterm", "samodify", null_wins=True)))
+    # Implied by the filters below but stated on source columns, so the scan can skip rows.
+    scan = sa.filter((F.col("sacat").isin(*SA_CATEGORIES) | (F.col("saterm") == SA_CLINICAL_DIAGNOSIS))
+                     & F.col("saoccur").isin(*YES_NO))
+    rows = override_by_condition(
+        scan, "sacat", [(F.col("saterm") == SA_CLINICAL_DIAGNOSIS, F.lit(SA_CLINICAL_DIAGNOSIS))])
+    rows = filter_records(decode_values(filter_records(rows, include={"sacat": SA_CATEGORIES}),
+                                        "saoccur", YES_NO), not_null=["saoccur"])
+    return rows.withColumn("raw_term", prefer_coded_term("saterm", "samodify", null_wins=True))
 
 
 def clinical_term_dictionary(answers: DataFrame) -> TermDictionary:

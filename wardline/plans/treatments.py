@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.text import duration_number, yes_no
-from wardline.operators.cleaning import prefer_coded_term
+from wardline.functions.text import YES_NO, duration_number
+from wardline.operators.cleaning import decode_values, filter_records, prefer_coded_term
 from wardline.operators.dictionary import TermDictionary, build_dictionary, harmonise
 from wardline.operators.ranking import common_terms, first_record
 from wardline.operators.reshape import pivot_columns
@@ -31,13 +31,12 @@ def treatment_answers(interventions: DataFrame) -> DataFrame:
     term is the coded term when present, else the upper-cased verbatim
     term, replaced by a fixed term for some categories.
     """
-    rows = (interventions
-            .filter((F.col("inpresp") == "Y")
-                    & (F.col("inevintx") != "BEFORE HOSPITAL ADMISSION")
-                    & ((F.col("incat") != "MEDICAL HISTORY") | F.col("incat").isNull()))
-            .withColumn("inoccur", yes_no("inoccur"))
-            .filter(F.col("inoccur").isNotNull())
-            .withColumn("intrt_original", F.col("intrt")))
+    rows = filter_records(interventions, include={"inpresp": ["Y"]},
+                          exclude={"inevintx": ["BEFORE HOSPITAL ADMISSION"],
+                                   "incat": ["MEDICAL HISTORY"]},
+                          keep_null=["incat"])
+    rows = filter_records(decode_values(rows, "inoccur", YES_NO), not_null=["inoccur"])
+    rows = rows.withColumn("intrt_original", F.col("intrt"))
     term = prefer_coded_term("intrt", "inmodify", null_wins=False)
     category = F.col("incat")
     for stage in TREATMENT_CATEGORY_RULES:
