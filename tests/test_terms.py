@@ -177,3 +177,50 @@ def test_icu_treatments_from_start_day_without_upper_bound(spark):
     treat2 = in_plan.harmonized_treatments(frame(spark, "interventions", rows2))
     flags2 = {(r[0], r[1]): r[2] for r in in_plan.icu_treatment_flags(treat2, icu).collect()}
     assert flags2 == {("A", "icu_treat_corticosteroids"): False}
+
+
+def test_correction_options(spark):
+    from wardline.functions.dates import epi_week_label
+    from wardline.plans import measurements as ms_plan
+    sa = frame(spark, "symptom_history", sa_rows([
+        {"usubjid": "A", "saterm": "SHIVERING", "sacat": ADM},
+        {"usubjid": "B", "saterm": "COUGH", "sacat": MH, "saoccur": "Y"},
+        {"usubjid": "B", "saterm": "COUGH", "sacat": ADM, "saoccur": "N"},
+        {"usubjid": "C", "saterm": "FEVER", "sacat": ADM, "samodify": None},
+    ]))
+    strict = {(r.usubjid, r.sacat): r.saterm for r in
+              sa_plan.harmonized_clinical_terms(sa, by_category=True, null_wins=False,
+                                                word_boundaries=True).collect()}
+    assert strict[("A", ADM)] == "shivering" and strict[("C", ADM)] == "history_of_fever"
+    assert strict[("B", MH)] == "cough" and strict[("B", ADM)] == "cough"
+    rows = in_rows([{"usubjid": "S1", "intrt": "Dialysis"}, {"usubjid": "S2", "intrt": "CARVEDILOL"}])
+    treat = {r.usubjid: r.treatment for r in in_plan.harmonized_treatments(
+        frame(spark, "interventions", rows), word_boundaries=True).collect()}
+    assert treat == {"S1": "renal_replacement_therapies", "S2": "carvedilol"}
+    icu_code = "INTENSIVE CARE UNIT"
+    ho = frame(spark, "encounters", [
+        {"usubjid": "A", "hoterm": "ICU", "hodecod": icu_code, "hooccur": "Y", "hody": 2},
+        {"usubjid": "A", "hoterm": "ICU", "hodecod": icu_code, "hooccur": "N", "hody": 5}])
+    assert ho_plan.icu_admission_block(ho, any_yes=True).first().ever_icu is True
+    rp = frame(spark, "pregnancy", [{"usubjid": "A", "rptestcd": "PREGIND", "rpstresc": "N"},
+                                    {"usubjid": "A", "rptestcd": "PREGIND", "rpstresc": "Y"}])
+    assert [tuple(r) for r in ms_plan.pregnancy_flags(rp, collapse=True).collect()] == [("A", True)]
+    df = spark.createDataFrame([("2021-01-01",), ("2019-12-29",)], "d string")
+    got = [r[0] for r in df.select(epi_week_label(F.col("d").cast("date"), true_year=True)).collect()]
+    assert got == ["2020-53", "2020-1"]
+
+
+def test_icu_window_bounded_by_end_day(spark):
+    icu_code = "INTENSIVE CARE UNIT"
+    ho = frame(spark, "encounters", [
+        {"usubjid": "A", "hoterm": "ICU", "hodecod": icu_code, "hooccur": "Y", "hody": 3,
+         "hostdy": 3, "hoendy": 6}])
+    icu = ho_plan.icu_admission_block(ho)
+    rows = in_rows([{"usubjid": "A", "intrt": "DEXAMETHASONE", "indy": d, "inoccur": o}
+                    for d, o in [(3, "N"), (9, "Y")]])
+    rows += in_rows([{"usubjid": f"Z{i}", "intrt": "DEXAMETHASONE", "indy": 1} for i in range(10)])
+    treat = in_plan.harmonized_treatments(frame(spark, "interventions", rows))
+    open_ = {(r[0], r[1]): r[2] for r in in_plan.icu_treatment_flags(treat, icu).collect()}
+    closed = {(r[0], r[1]): r[2] for r in in_plan.icu_treatment_flags(treat, icu, bounded=True).collect()}
+    assert open_ == {("A", "icu_treat_corticosteroids"): True}
+    assert closed == {("A", "icu_treat_corticosteroids"): False}

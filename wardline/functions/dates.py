@@ -27,18 +27,26 @@ def epi_week(d: str | Column) -> Column:
     return (F.floor((F.dayofyear(wednesday) - 1) / 7) + 1).cast("int")
 
 
-def epi_year_label(d: str | Column) -> Column:
-    """Label year of an epidemiological week: the calendar year of the date,
-    except that 29-31 December 2019 belong to 2020."""
+def epi_year_label(d: str | Column, true_year: bool = False) -> Column:
+    """Label year of an epidemiological week.
+
+    By default the calendar year of the date, except that 29-31 December
+    2019 belong to 2020 (so 2021-01-01 is labelled ``2021-53``). With
+    ``true_year`` it is the year of the week's Wednesday, the year the week
+    number counts in.
+    """
     d = as_col(d)
+    if true_year:
+        return F.year(F.date_add(d, 4 - F.dayofweek(d))).cast("int")
     return F.when((d >= F.lit("2019-12-29").cast("date")) & (d <= F.lit("2019-12-31").cast("date")),
                   F.lit(2020)).otherwise(F.year(d)).cast("int")
 
 
-def epi_week_label(d: str | Column) -> Column:
+def epi_week_label(d: str | Column, true_year: bool = False) -> Column:
     """``year-week`` label, unpadded, such as ``2020-1``; null for a null date."""
     d = as_col(d)
-    return F.concat(epi_year_label(d).cast("string"), F.lit("-"), epi_week(d).cast("string"))
+    return F.concat(epi_year_label(d, true_year).cast("string"), F.lit("-"),
+                    epi_week(d).cast("string"))
 
 
 def month_year_label(d: str | Column) -> Column:

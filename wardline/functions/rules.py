@@ -52,3 +52,13 @@ def apply_stages(df, column: str, stages: list[Stage], out: str):
     for stage in stages:
         df = df.withColumn(out, stage_expr(F.col(out), stage))
     return df
+
+
+def with_word_boundaries(stages: list[Stage]) -> list[Stage]:
+    """The same stages with every pattern rule anchored at word boundaries.
+
+    Unanchored patterns also match inside longer words (``ACE`` inside
+    ``REPLACEMENT``, ``HIV`` inside ``SHIVERING``); this variant requires the
+    match to start and end at a word boundary. Exact rules are unchanged.
+    """
+    return [[(t, k, rf"\b(?:{p})\b" if k == "~" else p) for t, k, p in stage] for stage in stages]

@@ -40,12 +40,22 @@ def outcome_term_dictionary(ds: DataFrame) -> DataFrame:
     return terms.select("dsterm", "n_rows", outcome_expr("dsterm").alias("outcome"))
 
 
-def icu_admission_block(ho: DataFrame) -> DataFrame:
-    """Latest ICU answer per subject with the stay days of the same record."""
+def icu_admission_block(ho: DataFrame, any_yes: bool = False) -> DataFrame:
+    """Latest ICU answer per subject with the stay days of the same record.
+
+    By default the latest answer wins, so a later ``N`` overrides an earlier
+    ``Y``. With ``any_yes`` a subject is an ICU subject when any answer is
+    ``Y``; the stay days still come from the latest record.
+    """
     rows = (ho.filter(F.col("hodecod") == ICU_CODE)
             .withColumn("ever_icu", yes_no("hooccur"))
             .filter(F.col("ever_icu").isNotNull()))
-    return latest_record(rows, ["usubjid"], "hody", ["ever_icu", *ICU_FIELDS])
+    latest = latest_record(rows, ["usubjid"], "hody", ["ever_icu", *ICU_FIELDS])
+    if not any_yes:
+        return latest
+    anyone = rows.groupBy("usubjid").agg(F.max("ever_icu").alias("_any"))
+    return (latest.join(anyone, "usubjid").withColumn("ever_icu", F.col("_any"))
+            .select("usubjid", "ever_icu", *ICU_FIELDS))
 
 
 def followup_hospitalised_flags(ho: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from wardline.functions.text import is_unparseable, study_of, to_number, yes_no
 from wardline.operators.cleaning import (filter_records, limits_expr, null_out_of_range,
                                          override_by_condition, qualify_test_code, rescale_units)
 from wardline.operators.ranking import first_record, latest_record
-from wardline.operators.reshape import pivot_features, unpivot_features
+from wardline.operators.reshape import any_positive, pivot_features, unpivot_features
 from wardline.plans.vocabulary import (LAB_ADMISSION, LAB_DAY1_STUDIES, LAB_LIMITS, LAB_RESCALED,
                                        LAB_TESTS, OXYSAT_COMBINED_SOURCES, VITAL_CATEGORIES,
                                        VITAL_LIMITS)
@@ -17,10 +17,15 @@ from wardline.plans.vocabulary import (LAB_ADMISSION, LAB_DAY1_STUDIES, LAB_LIMI
 LAB_COLUMNS = tuple(f"lab_{t.lower()}" for t in sorted(LAB_TESTS))
 
 
-def pregnancy_flags(rp: DataFrame) -> DataFrame:
-    """One row per pregnancy-indicator record (not deduplicated)."""
-    return (rp.filter(F.col("rptestcd") == "PREGIND")
+def pregnancy_flags(rp: DataFrame, collapse: bool = False) -> DataFrame:
+    """One row per pregnancy-indicator record (not deduplicated).
+
+    Repeated indicator records repeat the subject in the patient table; with
+    ``collapse`` there is one row per subject, any yes answer winning.
+    """
+    rows = (rp.filter(F.col("rptestcd") == "PREGIND")
             .select("usubjid", yes_no("rpstresc").alias("comorbid_pregnancy")))
+    return any_positive(rows, ["usubjid"], "comorbid_pregnancy") if collapse else rows
 
 
 def vital_signs_latest(vs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardline.functions.text import YES_NO, study_of
 from wardline.operators.cleaning import (decode_values, filter_records, override_by_condition,
                                          prefer_coded_term)
+from wardline.functions.rules import with_word_boundaries
 from wardline.operators.dictionary import TermDictionary, build_dictionary, harmonise
 from wardline.operators.ranking import common_terms, first_record, preferred_record, term_counts
 from wardline.operators.reshape import pivot_columns
@@ -25,7 +26,7 @@ SA_FIELDS = ["studyid", "saterm", "sacat", "sapresp", "saoccur", "sady", "sastdy
 EXCLUDED_SYMPTOM = "covid-19_symptoms"
 
 
-def clinical_answers(sa: DataFrame) -> DataFrame:
+def clinical_answers(sa: DataFrame, null_wins: bool = True) -> DataFrame:
     """Yes/no answers in the four kept categories with their raw term.
 
     The clinical-diagnosis term sets its own category; the term is the coded
@@ -39,12 +40,13 @@ def clinical_answers(sa: DataFrame) -> DataFrame:
         scan, "sacat", [(F.col("saterm") == SA_CLINICAL_DIAGNOSIS, F.lit(SA_CLINICAL_DIAGNOSIS))])
     rows = filter_records(decode_values(filter_records(rows, include={"sacat": SA_CATEGORIES}),
                                         "saoccur", YES_NO), not_null=["saoccur"])
-    return rows.withColumn("raw_term", prefer_coded_term("saterm", "samodify", null_wins=True))
+    return rows.withColumn("raw_term", prefer_coded_term("saterm", "samodify", null_wins=null_wins))
 
 
-def clinical_term_dictionary(answers: DataFrame) -> TermDictionary:
-    return build_dictionary(answers, "raw_term", CLINICAL_TERM_STAGES,
-                            slug_profile="clinical_term", count_rows=True)
+def clinical_term_dictionary(answers: DataFrame, word_boundaries: bool = False) -> TermDictionary:
+    stages = with_word_boundaries(CLINICAL_TERM_STAGES) if word_boundaries else CLINICAL_TERM_STAGES
+    return build_dictionary(answers, "raw_term", stages, slug_profile="clinical_term",
+                            count_rows=True)
 
 
 def symptom_term_dictionary(sa: DataFrame) -> DataFrame:
@@ -53,16 +55,23 @@ def symptom_term_dictionary(sa: DataFrame) -> DataFrame:
     return d.table.select("raw_term", "n_rows", "canonical", "slug")
 
 
-def harmonized_clinical_terms(sa: DataFrame) -> DataFrame:
+def harmonized_clinical_terms(sa: DataFrame, by_category: bool = False, null_wins: bool = True,
+                              word_boundaries: bool = False) -> DataFrame:
     """One row per subject and slugged term, a yes answer preferred.
 
     Among a subject's rows for a term the earliest yes row is kept, else
-    the earliest row; a null term is a value of its own.
+    the earliest row; a null term is a value of its own. Options: with
+    ``by_category`` the choice is made per category too, so a history row
+    cannot displace an admission symptom; ``null_wins=False`` keeps the
+    verbatim term when the coded term is null; ``word_boundaries`` anchors
+    the rule patterns at word boundaries (so ``HIV`` no longer matches
+    ``SHIVERING``).
     """
-    answers = clinical_answers(sa)
-    d = clinical_term_dictionary(answers)
+    answers = clinical_answers(sa, null_wins=null_wins)
+    d = clinical_term_dictionary(answers, word_boundaries)
     terms = harmonise(answers.drop("saterm"), d, "saterm")
-    kept = preferred_record(terms, ["usubjid", "saterm"], "saoccur", SA_FIELDS)
+    keys = ["usubjid", "saterm", "sacat"] if by_category else ["usubjid", "saterm"]
+    kept = preferred_record(terms, keys, "saoccur", SA_FIELDS)
     return kept.select("usubjid", *SA_FIELDS)
 
 

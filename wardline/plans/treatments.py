@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.rules import with_word_boundaries
 from wardline.functions.text import YES_NO, duration_number
 from wardline.operators.cleaning import decode_values, filter_records, prefer_coded_term
 from wardline.operators.dictionary import TermDictionary, build_dictionary, harmonise
@@ -48,9 +49,9 @@ def treatment_answers(interventions: DataFrame) -> DataFrame:
     return rows.withColumn("raw_term", term)
 
 
-def treatment_dictionary(answers: DataFrame) -> TermDictionary:
-    return build_dictionary(answers, "raw_term", TREATMENT_STAGES, slug_profile="treatment",
-                            count_rows=True)
+def treatment_dictionary(answers: DataFrame, word_boundaries: bool = False) -> TermDictionary:
+    stages = with_word_boundaries(TREATMENT_STAGES) if word_boundaries else TREATMENT_STAGES
+    return build_dictionary(answers, "raw_term", stages, slug_profile="treatment", count_rows=True)
 
 
 def treatment_term_dictionary(interventions: DataFrame) -> DataFrame:
@@ -59,10 +60,15 @@ def treatment_term_dictionary(interventions: DataFrame) -> DataFrame:
     return d.table.select("raw_term", "n_rows", "canonical", "slug")
 
 
-def harmonized_treatments(interventions: DataFrame) -> DataFrame:
-    """Kept treatment records with their canonical slugged treatment."""
+def harmonized_treatments(interventions: DataFrame, word_boundaries: bool = False) -> DataFrame:
+    """Kept treatment records with their canonical slugged treatment.
+
+    With ``word_boundaries`` rule patterns only match whole words, so ``ACE``
+    no longer turns renal replacement therapy or paracetamol into a
+    renin-angiotensin agent, nor ``ARV`` carvedilol into an antiviral.
+    """
     answers = treatment_answers(interventions)
-    d = treatment_dictionary(answers)
+    d = treatment_dictionary(answers, word_boundaries)
     return harmonise(answers, d, "treatment").select(*TREATMENT_COLUMNS)
 
 
@@ -151,16 +157,23 @@ def treatment_block(treat: DataFrame, minimum: int = TREATMENT_MINIMUM,
 
 def _icu_starts(icu: DataFrame) -> DataFrame:
     return icu.filter(F.col("ever_icu") & F.col("hostdy").isNotNull()).select(
-        "usubjid", F.col("hostdy").alias("_start"))
+        "usubjid", F.col("hostdy").alias("_start"), F.col("hoendy").alias("_end"))
 
 
-def _from_icu_start(daily: DataFrame, icu: DataFrame) -> DataFrame:
-    """Rows on or after the subject's ICU start day (no upper bound)."""
-    return (daily.join(_icu_starts(icu), "usubjid", "inner")
-            .filter(F.col("indy") >= F.col("_start")).drop("_start"))
+def _from_icu_start(daily: DataFrame, icu: DataFrame, bounded: bool = False) -> DataFrame:
+    """Rows on or after the subject's ICU start day.
 
+    By default there is no upper bound (treatment after ICU discharge
+    counts); with ``bounded`` rows after the ICU end day are left out (a
+    null end day leaves the stay open).
+    """
+    cond = F.col("indy") >= F.col("_start")
+    if bounded:
+        cond = cond & (F.col("_end").isNull() | (F.col("indy") <= F.col("_end")))
+    return daily.join(_icu_starts(icu), "usubjid", "inner").filter(cond).drop("_start", "_end")
 
-def icu_oxygen_flag(treat: DataFrame, icu: DataFrame) -> DataFrame:
+
+def icu_oxygen_flag(treat: DataFrame, icu: DataFrame, bounded: bool = False) -> DataFrame:
     """Oxygen or ventilatory support on or after the ICU start day.
 
     Records are first reduced to one row per subject and day (map-side), so
@@ -169,7 +182,7 @@ def icu_oxygen_flag(treat: DataFrame, icu: DataFrame) -> DataFrame:
     """
     daily = (treat.filter(_oxygen() & F.col("indy").isNotNull())
              .groupBy("usubjid", "indy").agg(F.max("inoccur").alias("inoccur")))
-    return (_from_icu_start(daily, icu).groupBy("usubjid")
+    return (_from_icu_start(daily, icu, bounded).groupBy("usubjid")
             .agg(F.max("inoccur").alias("icu_treat_oxygen_therapy")))
 
 
@@ -180,16 +193,16 @@ def common_icu_treatments(treat: DataFrame, minimum: int = TREATMENT_MINIMUM) ->
 
 
 def icu_treatment_flags(treat: DataFrame, icu: DataFrame, minimum: int = TREATMENT_MINIMUM,
-                        common: list[str] | None = None) -> DataFrame:
+                        common: list[str] | None = None, bounded: bool = False) -> DataFrame:
     """Long ICU treatment answers plus the ICU oxygen flag."""
     common = common_icu_treatments(treat, minimum) if common is None else common
     daily = (treat.filter(F.col("indy").isNotNull() & F.col("treatment").isin(common))
              .groupBy("usubjid", "treatment", "indy").agg(F.max("inoccur").alias("inoccur")))
-    flags = (_from_icu_start(daily, icu).groupBy("usubjid", "treatment")
+    flags = (_from_icu_start(daily, icu, bounded).groupBy("usubjid", "treatment")
              .agg(F.max("inoccur").alias("value"))
              .select("usubjid", F.concat(F.lit("icu_treat_"), F.col("treatment")).alias("variable"),
                      "value"))
-    oxygen = icu_oxygen_flag(treat, icu).select(
+    oxygen = icu_oxygen_flag(treat, icu, bounded).select(
         "usubjid", F.lit("icu_treat_oxygen_therapy").alias("variable"),
         F.col("icu_treat_oxygen_therapy").alias("value"))
     return flags.unionByName(oxygen)
