@@ -524,7 +524,8 @@ def _run_dir(spark: SparkSession, kind: str, root: str) -> str:
 
 
 def _stream_paths(spark: SparkSession, name: str, root: str) -> st.StreamPaths:
-    base = _run_dir(spark, f"streams/{name}", root)
+    # The layout version keeps state and sinks of differently shaped outputs apart.
+    base = _run_dir(spark, f"streams/{name}/{st.LAYOUT_VERSION}", root)
     return st.StreamPaths(checkpoint=f"{base}/checkpoint", output=f"{base}/output")
 
 

@@ -29,6 +29,8 @@ from wardline.plans.vocabulary import ICU_CODE
 from wardline.sources.schemas import DOMAIN_SCHEMAS
 
 BATCH_COLUMN = "batch_id"
+# Version of the sink layouts below; part of the job folders.
+LAYOUT_VERSION = "v1"
 
 
 @dataclass(frozen=True)
