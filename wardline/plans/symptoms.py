@@ -207,11 +207,10 @@ def symptom_block(terms_fup: DataFrame, minimum: int = SYMPTOM_MINIMUM,
         onset.alias("date_onset"),
         F.max(F.when(diag_c, _diagnosis_answer())).alias("clin_diag_covid_19"),
         F.max(F.when(sympt_c, _symptomatic_answer())).alias("symptomatic"),
-        F.max(onset_c | diag_c | sympt_c | matrix_c).alias("_present"),
     ]
     aggs += [F.max(F.when(matrix_c & (F.col("saterm") == t), F.col("saoccur"))).alias(f"symptoms_{t}")
              for t in common]
-    return rows.groupBy("usubjid").agg(*aggs).drop("_present")
+    return rows.groupBy("usubjid").agg(*aggs)
 
 
 def term_answer_counts(terms: DataFrame) -> DataFrame:
