@@ -103,6 +103,7 @@ def age_in_years(age: str | Column, unit: str | Column) -> Column:
 
 
 def normalize_age(df: DataFrame, age: str = "age", unit: str = "ageu", out: str = "age") -> DataFrame:
+    """Replace age by age in years (see ``age_in_years``)."""
     return df.withColumn(out, age_in_years(age, unit))
 
 
@@ -148,6 +149,7 @@ def implausible_resp_expr(resp: str | Column, age: str | Column) -> Column:
 
 
 def null_implausible_resp(df: DataFrame, resp: str = "vs_resp", age: str = "age") -> DataFrame:
+    """Null implausible respiratory rates (see ``implausible_resp_expr``)."""
     if resp not in df.columns:
         return df
     return df.withColumn(resp, implausible_resp_expr(resp, age))

@@ -7,8 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.dates import (admission_date, epi_week, epi_week_label, epi_year_label,
-                                      month_year_label)
+from wardline.functions.dates import epi_week, epi_week_label, epi_year_label, month_year_label
 from wardline.functions.text import as_col
 
 
@@ -54,10 +53,12 @@ def age_band_columns(age: str | Column) -> dict[str, Column]:
 
 
 def age_bands(df: DataFrame, age: str = "age") -> DataFrame:
+    """Add five- and ten-year age bands and the ten-year bounds."""
     return df.withColumns(age_band_columns(age))
 
 
 def calendar_columns(date: str | Column) -> dict[str, Column]:
+    """Calendar year, month and ``MM-yyyy`` label expressions of a date."""
     d = as_col(date)
     return {
         "calendar_year_admit": F.year(d),
@@ -67,6 +68,7 @@ def calendar_columns(date: str | Column) -> dict[str, Column]:
 
 
 def epi_week_columns(date: str | Column) -> dict[str, Column]:
+    """Epidemiological week, label year and label expressions of a date."""
     d = as_col(date)
     return {
         "year_admit": epi_year_label(d),
@@ -75,9 +77,6 @@ def epi_week_columns(date: str | Column) -> dict[str, Column]:
     }
 
 
-def with_admit_date(df: DataFrame, source: str = "date_admit", out: str = "admit_date") -> DataFrame:
-    return df.withColumn(out, admission_date(source))
-
 
 def bmi_calc(weight: str | Column, height: str | Column) -> Column:
     """weight / (height / 100)^2; null when either is null or height is 0."""
@@ -86,6 +85,7 @@ def bmi_calc(weight: str | Column, height: str | Column) -> Column:
 
 
 def body_mass_index(df: DataFrame, weight="vs_weight", height="vs_height", bmi="vs_bmi") -> DataFrame:
+    """Add calculated BMI and the combined BMI (reported first)."""
     df = df.withColumn("vs_bmi_calc", bmi_calc(weight, height))
     return df.withColumn("bmi_comb", F.coalesce(F.col(bmi), F.col("vs_bmi_calc")))
 

@@ -34,9 +34,6 @@ class TermDictionary:
     n_terms: int
     n_bytes: int
 
-    def join_side(self, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-        return F.broadcast(self.table) if self.n_bytes <= max_bytes else self.table
-
 
 def build_dictionary(records: DataFrame, raw: str, stages: list[Stage],
                      slug_profile: str | None = None, count_rows: bool = False) -> TermDictionary:

@@ -142,6 +142,7 @@ def trim_wide_expr(column: str, stratum: Column, bounds: dict) -> Column:
 
 
 def columns_with_prefix(df: DataFrame, prefixes: Iterable[str]) -> list[str]:
+    """Columns whose names start with one of the prefixes, in frame order."""
     prefixes = tuple(prefixes)
     return [c for c in df.columns if c.startswith(prefixes)]
 

@@ -14,6 +14,7 @@ def any_positive(df: DataFrame, keys: Sequence[str], value: str, out: str | None
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, the rest of the row dropped."""
     return df.select(*keys).distinct()
 
 

@@ -14,6 +14,7 @@ def _quote(text: str | None) -> str:
 
 
 def stage_case(col: str, stage: Stage) -> str:
+    """One stage as a SQL CASE chain over ``col``."""
     arms = []
     for target, kind, pattern in stage:
         cond = (f"{col} = {_quote(pattern)}" if kind == "="
@@ -34,6 +35,7 @@ def stages_ctes(source: str, col: str, stages: list[Stage]) -> tuple[str, str]:
 
 
 def slug_sql(col: str, replace_dash: bool) -> str:
+    """The slug steps as nested SQL string functions."""
     out = f"lower(strip_accents({col}))"
     out = f"regexp_replace({out}, '\\s*\\([^)]*\\)', '', 'g')"
     out = f"replace({out}, ' - ', '_')"

@@ -36,6 +36,7 @@ class Study:
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """The named table of this snapshot, read once with its declared schema."""
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
@@ -43,10 +44,12 @@ class Study:
     # ---- lookups and spine ----------------------------------------------------
     @cached_property
     def country_lookup(self) -> DataFrame:
+        """Display name, income group and region per ISO code."""
         return dm_plan.country_lookup(self.table("iso_countries"), self.table("country_income"))
 
     @cached_property
     def demographics_block(self) -> DataFrame:
+        """The demographic spine: subjects recorded once."""
         return dm_plan.demographics_block(self.table("demographics"), self.country_lookup)
 
     @cached_property
@@ -60,99 +63,121 @@ class Study:
     # ---- blocks -------------------------------------------------------------
     @cached_property
     def microbiology_block(self) -> DataFrame:
+        """Detection and identification results per subject."""
         return mb_plan.microbiology_block(self.table("microbiology"))
 
     @cached_property
     def pregnancy_flags(self) -> DataFrame:
+        """Pregnancy indicator records."""
         return ms_plan.pregnancy_flags(self.table("pregnancy"))
 
     @cached_property
     def vital_signs_latest(self) -> DataFrame:
+        """Latest valid admission vital signs (written once; several consumers)."""
         return materialise(ms_plan.vital_signs_latest(self.table("vital_signs")),
                            "vital_signs_latest")
 
     @cached_property
     def vital_variables(self) -> list[str]:
+        """The vital-sign variables that occur, for the wide block's columns."""
         rows = self.vital_signs_latest.select("variable").distinct().collect()
         return sorted(r[0] for r in rows)
 
     @cached_property
     def vital_signs_block(self) -> DataFrame:
+        """Wide vs_* block."""
         return ms_plan.vital_signs_block(self.vital_signs_latest, self.vital_variables)
 
     @cached_property
     def laboratory_block(self) -> DataFrame:
+        """Wide lab_* block."""
         return ms_plan.laboratory_block(self.table("lab_results"))
 
     @cached_property
     def outcome_block(self) -> DataFrame:
+        """Harmonised outcome per subject."""
         return ho_plan.outcome_block(self.table("dispositions"))
 
     @cached_property
     def icu_admission_block(self) -> DataFrame:
+        """Latest ICU answer per subject (written once; several consumers)."""
         return materialise(ho_plan.icu_admission_block(self.table("encounters")),
                            "icu_admission_block")
 
     @cached_property
     def followup_flags(self) -> DataFrame:
+        """Subjects hospitalised according to their follow-up record."""
         return ho_plan.followup_hospitalised_flags(self.table("encounters"))
 
     # ---- symptoms and comorbidities --------------------------------------------
     @cached_property
     def clinical_terms(self) -> DataFrame:
+        """Harmonised symptom and comorbidity answers (written once)."""
         return materialise(sa_plan.harmonized_clinical_terms(self.table("symptom_history")),
                            "clinical_terms")
 
     @cached_property
     def clinical_terms_fup(self) -> DataFrame:
+        """Harmonised answers with the follow-up flag attached."""
         return sa_plan.with_followup(self.clinical_terms, self.followup_flags)
 
     @cached_property
     def comorbidities(self) -> list[str]:
+        """Common medical-history terms."""
         return sa_plan.common_comorbidities(self.clinical_terms)
 
     @cached_property
     def symptoms(self) -> list[str]:
+        """Common admission symptom terms."""
         return sa_plan.common_symptoms(self.clinical_terms_fup)
 
     @cached_property
     def comorbidity_matrix(self) -> DataFrame:
+        """Wide comorbid_* block."""
         return sa_plan.comorbidity_matrix(self.clinical_terms, common=self.comorbidities)
 
     @cached_property
     def symptom_block(self) -> DataFrame:
+        """Onset, diagnosis, symptomatic status and symptoms_* per subject."""
         return sa_plan.symptom_block(self.clinical_terms_fup, common=self.symptoms)
 
     # ---- treatments ---------------------------------------------------------
     @cached_property
     def treatments(self) -> DataFrame:
+        """Harmonised treatment records (written once)."""
         return materialise(in_plan.harmonized_treatments(self.table("interventions")),
                            "treatments")
 
     @cached_property
     def common_treatments(self) -> list[str]:
+        """Common treatments for the treat_* matrix."""
         return in_plan.common_treatments(self.treatments)
 
     @cached_property
     def common_icu_treatments(self) -> list[str]:
+        """Common dated treatments for the icu_treat_* matrix."""
         return in_plan.common_icu_treatments(self.treatments)
 
     @cached_property
     def treatment_block(self) -> DataFrame:
+        """treat_* matrix, oxygen flags and ventilation durations per subject."""
         return in_plan.treatment_block(self.treatments, common=self.common_treatments)
 
     @cached_property
     def icu_treatment_block(self) -> DataFrame:
+        """Wide icu_treat_* block."""
         return in_plan.icu_treatment_block(self.treatments, self.icu_admission_block,
                                            common=self.common_icu_treatments)
 
     @cached_property
     def ventilation_duration(self) -> DataFrame:
+        """First readable ventilation durations per subject."""
         return in_plan.ventilation_duration(self.treatments)
 
     # ---- assembled tables -----------------------------------------------------
     @cached_property
     def patient_table(self) -> DataFrame:
+        """Spine left-joined to all blocks (written once)."""
         blocks = [self.microbiology_block, self.comorbidity_matrix, self.pregnancy_flags,
                   self.symptom_block, self.treatment_block, self.icu_admission_block,
                   self.icu_treatment_block, self.laboratory_block, self.vital_signs_block,
@@ -161,10 +186,12 @@ class Study:
 
     @cached_property
     def preprocessed(self) -> DataFrame:
+        """Patient table with derived variables and trimming (written once)."""
         return materialise(pt_plan.preprocess_patient_table(self.patient_table), "preprocessed")
 
     @cached_property
     def analysis_table(self) -> DataFrame:
+        """Preprocessed table without mostly-empty feature columns."""
         return pt_plan.analysis_table(self.preprocessed)
 
     # ---- per-subject measurement values -----------------------------------------

@@ -15,7 +15,7 @@ from wardline.operators.cleaning import (decode_values, filter_records, override
                                          prefer_coded_term)
 from wardline.functions.rules import with_word_boundaries
 from wardline.operators.dictionary import TermDictionary, build_dictionary, harmonise
-from wardline.operators.ranking import common_terms, first_record, preferred_record, term_counts
+from wardline.operators.ranking import common_terms, first_record, preferred_record
 from wardline.operators.reshape import pivot_columns
 from wardline.plans.vocabulary import (CLINICAL_TERM_STAGES, COMORBIDITY_MINIMUM, FOLLOWUP_STUDY,
                                        SA_ACUTE_ILLNESS, SA_ADMISSION, SA_CATEGORIES,
@@ -44,6 +44,7 @@ def clinical_answers(sa: DataFrame, null_wins: bool = True) -> DataFrame:
 
 
 def clinical_term_dictionary(answers: DataFrame, word_boundaries: bool = False) -> TermDictionary:
+    """Distinct raw terms recoded by the ten stages and slugged, written out."""
     stages = with_word_boundaries(CLINICAL_TERM_STAGES) if word_boundaries else CLINICAL_TERM_STAGES
     return build_dictionary(answers, "raw_term", stages, slug_profile="clinical_term",
                             count_rows=True)
@@ -90,6 +91,7 @@ def _history_rows(terms: DataFrame) -> DataFrame:
 
 
 def common_comorbidities(terms: DataFrame, minimum: int = COMORBIDITY_MINIMUM) -> list[str]:
+    """Sorted medical-history terms with at least ``minimum`` answers."""
     return common_terms(_history_rows(terms), "saterm", minimum)
 
 
@@ -140,6 +142,7 @@ def common_symptom_terms(terms_fup: DataFrame, minimum: int = SYMPTOM_MINIMUM) -
 
 
 def common_symptoms(terms_fup: DataFrame, minimum: int = SYMPTOM_MINIMUM) -> list[str]:
+    """Sorted admission symptom terms with at least ``minimum`` answers."""
     return common_terms(terms_fup.filter(symptom_row_condition()), "saterm", minimum)
 
 
@@ -213,9 +216,6 @@ def symptom_block(terms_fup: DataFrame, minimum: int = SYMPTOM_MINIMUM,
     return rows.groupBy("usubjid").agg(*aggs)
 
 
-def term_answer_counts(terms: DataFrame) -> DataFrame:
-    return term_counts(terms, "saterm")
-
 
 def _symptom_term_dictionary_sql() -> str:
     from wardline.plans.rules_sql import slug_sql, stages_ctes

@@ -50,6 +50,7 @@ def treatment_answers(interventions: DataFrame) -> DataFrame:
 
 
 def treatment_dictionary(answers: DataFrame, word_boundaries: bool = False) -> TermDictionary:
+    """Distinct raw treatment terms recoded by the eleven stages and slugged, written out."""
     stages = with_word_boundaries(TREATMENT_STAGES) if word_boundaries else TREATMENT_STAGES
     return build_dictionary(answers, "raw_term", stages, slug_profile="treatment", count_rows=True)
 

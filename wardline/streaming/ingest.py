@@ -41,6 +41,7 @@ class StreamPaths:
     output: str
 
     def sink(self, name: str) -> str:
+        """Folder of the named output."""
         return f"{self.output.rstrip('/')}/{name}"
 
 
@@ -131,10 +132,12 @@ def stage_symptom_records(stream: DataFrame, paths: StreamPaths) -> None:
 
 
 def staged_symptom_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """All decodable symptom records written so far."""
     return read_sink(spark, paths.sink("records"), RECORD_SCHEMA).drop(BATCH_COLUMN)
 
 
 def quarantined_symptom_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """All undecodable symptom records written so far."""
     return read_sink(spark, paths.sink("quarantine"), QUARANTINE_SCHEMA).drop(BATCH_COLUMN)
 
 
@@ -168,6 +171,7 @@ def maintain_icu_status(stream: DataFrame, paths: StreamPaths) -> None:
 
 
 def icu_status(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Current ICU status per subject: the latest upsert per subject."""
     updates = read_sink(spark, paths.sink("updates"), ICU_SCHEMA)
     return current_state(updates, ["usubjid"]).select(*ICU_SCHEMA.fieldNames())
 
@@ -195,5 +199,6 @@ def count_weekly_admissions(stream: DataFrame, paths: StreamPaths) -> None:
 
 
 def weekly_admissions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Current distinct-subject count per week: the latest upsert per week."""
     updates = read_sink(spark, paths.sink("updates"), WEEKLY_SCHEMA)
     return current_state(updates, ["year_epiweek"]).select(*WEEKLY_SCHEMA.fieldNames())
