@@ -59,13 +59,16 @@ def build_dictionary(records: DataFrame, raw: str, stages: list[Stage],
 
 
 def harmonise(records: DataFrame, dictionary: TermDictionary, out: str,
-              use: str = "slug") -> DataFrame:
+              use: str = "slug", max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Attach the dictionary's ``use`` column to ``records`` as ``out``.
 
-    Null and unknown raw terms get null.
+    Null and unknown raw terms get null. The dictionary is broadcast when its
+    measured term text is at most ``max_broadcast_bytes``; otherwise the
+    planner shuffles both sides (a left sort-merge join whose skewed
+    partitions adaptive execution splits).
     """
     side = dictionary.table.select(F.col(dictionary.raw).alias("_raw"), F.col(use).alias(out))
-    side = F.broadcast(side) if dictionary.n_bytes <= BROADCAST_MAX_BYTES else side
+    side = F.broadcast(side) if dictionary.n_bytes <= max_broadcast_bytes else side
     return records.join(side, F.col(dictionary.raw) == F.col("_raw"), "left").drop("_raw")
 
 
