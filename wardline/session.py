@@ -42,25 +42,26 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, registering it with the context.
+    """Return the shared folder for stages and state, registering it with the context.
 
-    The folder comes from ``spark.checkpoint.dir``. Only a local session may
-    fall back to a new temporary folder, which is then written back into the
-    session conf so later calls reuse it.
+    The folder is ``spark.checkpoint.dir`` when set, else a checkpoint folder
+    the application set on the context. Only a local session may fall back
+    to a new temporary folder, registered as the context's checkpoint folder
+    so later calls reuse it.
     """
     sc = spark.sparkContext
     conf_dir = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not conf_dir:
+    if conf_dir:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(conf_dir)
+        return conf_dir.rstrip("/")
+    if sc.getCheckpointDir() is None:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder (for example on HDFS or an "
                 "object store) when running on a cluster")
-        conf_dir = tempfile.mkdtemp(prefix="wardline-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, conf_dir)
-    conf_dir = conf_dir.rstrip("/")
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(conf_dir)
-    return conf_dir
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
