@@ -85,3 +85,15 @@ def test_record_choices(spark):
     assert latest == {"A": 1, "B": 4}
     preferred = {r.k: r.recno for r in preferred_record(df, ["k"], "flag", ["recno"]).collect()}
     assert preferred == {"A": 1, "B": 5}
+
+
+def test_one_pass_trimming_equals_separate_passes(spark):
+    from wardline.operators.ranking import trim_outliers, trim_outliers_and_tail, trim_upper_tail
+    rows = [(i % 3 if i % 7 else None, float(i), float(100 - i) if i % 5 else None, float(i % 11))
+            for i in range(60)]
+    df = spark.createDataFrame(rows, "s int, vs_a double, lab_b double, dur_c double")
+    one = trim_outliers_and_tail(df, ["vs_", "lab_"], "s", ["dur_"])
+    two = trim_upper_tail(trim_outliers(df, ["vs_", "lab_"], "s"), ["dur_"])
+    assert one.columns == two.columns
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+    assert one.filter("vs_a is null").count() > 0 and one.filter("dur_c is null").count() > 0

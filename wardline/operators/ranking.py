@@ -187,3 +187,38 @@ def trim_upper_tail(df: DataFrame, prefixes: Sequence[str], hi: float = 0.975,
         out[c] = v if bound is None else F.when(v > bound, F.lit(None).cast(
             df.schema[c].dataType)).otherwise(v)
     return df.withColumns(out)
+
+
+def trim_outliers_and_tail(df: DataFrame, prefixes: Sequence[str], stratum: str,
+                           tail_prefixes: Sequence[str], lo: float = 0.025, hi: float = 0.975,
+                           approx_accuracy: int | None = None) -> DataFrame:
+    """``trim_outliers`` and ``trim_upper_tail`` with one pass over ``df``.
+
+    All numeric columns of both families are unpivoted together; tail columns
+    group without a stratum. One aggregate yields every bound, and the
+    bounded result is inlined as literals.
+    """
+    numeric = ("double", "float", "integer", "long")
+    tail = [c for c in columns_with_prefix(df, tail_prefixes)
+            if df.schema[c].dataType.typeName() in numeric]
+    strat = [c for c in columns_with_prefix(df, prefixes)
+             if df.schema[c].dataType.typeName() in numeric and c not in tail]
+    cols = strat + tail
+    if not cols:
+        return df
+    long = (df.select(F.col(stratum).alias("_s"), *[F.col(c).cast("double").alias(c) for c in cols])
+            .unpivot(["_s"], cols, "variable", "value"))
+    group = F.when(F.col("variable").isin(*tail), F.lit(None)).otherwise(F.col("_s"))
+    rows = quantile_bounds(long.withColumn("_g", group), ["_g", "variable"], "value", (lo, hi),
+                           ["lo", "hi"], approx_accuracy).collect()
+    bounds: dict = {c: {} for c in cols}
+    for r in rows:
+        bounds[r["variable"]][r["_g"]] = (r["lo"], r["hi"])
+    s = F.col(stratum)
+    out = {c: trim_wide_expr(c, s, bounds[c]) for c in strat}
+    for c in tail:
+        upper = bounds[c].get(None, (None, None))[1]
+        v = F.col(c)
+        out[c] = v if upper is None else F.when(v > upper, F.lit(None).cast(
+            df.schema[c].dataType)).otherwise(v)
+    return df.withColumns(out)

@@ -11,7 +11,7 @@ from wardline.operators.cleaning import (cap_age, ensure_columns, null_implausib
 from wardline.operators.derive import (age_bands, body_mass_index, calendar_fields, composite_flag,
                                        embargo_flag, epi_week_fields, nutrition_status)
 from wardline.operators.joins import assemble_wide
-from wardline.operators.ranking import columns_with_prefix, trim_outliers, trim_upper_tail
+from wardline.operators.ranking import columns_with_prefix, trim_outliers_and_tail
 from wardline.operators.reshape import null_counts, sparse_flag
 from wardline.plans.vocabulary import DATA_PULL_DATE, EMBARGO_DAYS
 
@@ -50,8 +50,8 @@ def preprocess_patient_table(patient: DataFrame, pull_date: str = DATA_PULL_DATE
     and implausible respiratory rates nulled, outliers trimmed per age
     stratum (vs_*, lab_*) and above the overall 97.5% quantile (t_*, dur_*),
     then BMI and nutrition from the trimmed values, and the embargo flag.
-    The two quantile steps are each one aggregate whose small result is
-    inlined as literals.
+    Both quantile steps come from one aggregate over the table, whose small
+    result is inlined as literals.
     """
     df = ensure_columns(patient, {c: "boolean" for c in UPPER_RESPIRATORY_INPUTS})
     df = ensure_columns(df, {"vs_resp": "double", "vs_weight": "double", "vs_height": "double",
@@ -65,8 +65,8 @@ def preprocess_patient_table(patient: DataFrame, pull_date: str = DATA_PULL_DATE
     df = project(df, rename=SLIDER_RENAMES)
     df = null_implausible_resp(null_negative(df, TAIL_PREFIXES), "vs_resp", "age")
     df = df.withColumn("age_outlier", outlier_stratum("age"))
-    df = trim_outliers(df, TRIM_PREFIXES, "age_outlier", approx_accuracy=approx_accuracy)
-    df = trim_upper_tail(df, TAIL_PREFIXES, approx_accuracy=approx_accuracy)
+    df = trim_outliers_and_tail(df, TRIM_PREFIXES, "age_outlier", TAIL_PREFIXES,
+                                approx_accuracy=approx_accuracy)
     df = body_mass_index(df)
     df = nutrition_status(df, "bmi_comb", "age")
     return embargo_flag(df, pull_date, embargo_days, "admit_date")
