@@ -89,7 +89,7 @@ def test_record_choices(spark):
 
 def test_one_pass_trimming_equals_separate_passes(spark):
     from wardline.operators.ranking import trim_outliers, trim_outliers_and_tail, trim_upper_tail
-    rows = [(i % 3 if i % 7 else None, float(i), float(100 - i) if i % 5 else None, float(i % 11))
+    rows = [(i % 3 if i % 7 else None, float(i), float(100 - i) if i % 5 else None, float(i))
             for i in range(60)]
     df = spark.createDataFrame(rows, "s int, vs_a double, lab_b double, dur_c double")
     one = trim_outliers_and_tail(df, ["vs_", "lab_"], "s", ["dur_"])
