@@ -25,8 +25,8 @@ from wardline.session import materialise, work_path
 # The token that closes every text and stands before its first word.
 END_HASH = 1
 # Tokens counted in a task before the counts go to the shuffle; rows of a stored array.
-COUNTED_AT_ONCE = 1 << 22
-SHARD_ROWS = 1 << 21
+COUNTED_AT_ONCE = 1 << 21
+SHARD_ROWS = 1 << 20
 
 
 class Discounts(NamedTuple):
