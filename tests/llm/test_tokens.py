@@ -22,7 +22,7 @@ def odd_texts():
     # Made up to mix kinds of white space, contractions, marks and control strings.
     fixed = ["", " ", "  a  b ", "a \n b", "\n\n  x\t y  ", "don't  'll <|endoftext|> x <|endoftext|>",
              "é  ñ 　 z", "x ́y", "a\x1c b \x85 c", "日本 語  テスト", "ΑΣ ΣΑΣ", "word " * 3000]
-    return fixed + ["".join(rng.choice(" \n\tab.'1é ") for _ in range(30)) for _ in range(1000)]
+    return fixed + ["".join(rng.choice(" \n\tabA.'1é!_²") for _ in range(30)) for _ in range(4000)]
 
 
 @pytest.mark.parametrize("name", FILES)

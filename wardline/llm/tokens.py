@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -12,12 +13,21 @@ from tokenizers import Tokenizer
 # Closes every document.
 END_ID = 1
 
-# Distinct words whose ids a worker remembers, and words encoded in one call.
-REMEMBERED_WORDS = 1_000_000
-_WORDS_AT_ONCE = 64
+# Distinct words and pieces whose ids a worker remembers.
+REMEMBERED_WORDS = 2_000_000
+
+# Byte-level vocabularies write printable bytes as themselves and all others, in order, from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE_SYMBOL = chr(_BYTE_SYMBOLS[32])
 
 _MIXED_SPACE = re.compile(r"\s ")
 
+# Words of letters, digits, common punctuation and single line breaks, and the pieces that the
+# vocabularies never join.
+_PIECES = re.compile(r" ?[^\W_]+| ?[.,;:!?%*#]+|\n")
+_PLAIN = re.compile(r" ?(?:[^\W_]|[.,;:!?%*#])+(?:\n(?:[^\W_]|[.,;:!?%*#])+)*")
+
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
@@ -29,12 +39,16 @@ class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
 
     The vocabularies split a text before they merge bytes, and never join what
-    lies on both sides of a space that follows other text. So a text cut before
-    such spaces has the same ids as the whole text.
+    lies on both sides of a space that follows other text, nor a word with
+    punctuation or a line break. So a text cut there has the same ids as the
+    whole text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        self.keeps_space = self.tokenizer.encode(" a").ids != self.tokenizer.encode("a").ids
+        self.lowers = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -56,27 +70,44 @@ class WordEncoder:
             return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: Iterable[str]) -> None:
-        """Encode new words, many in one call where spaces keep them apart."""
-        apart = []
+        """Encode new words. Plain ones are put together from pieces, of which far fewer differ."""
+        known, merged = self.known, self._merged
         for word in words:
-            if word[0] == " " and len(word) > 1 and not word[1:2].isspace() and not word[-1].isspace():
-                apart.append(word)
+            if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+                known[word] = merged(word)
+            elif _PLAIN.fullmatch(word):
+                ids = []
+                for piece in _PIECES.findall(word):
+                    if piece not in known:
+                        known[piece] = merged(piece) if piece.strip(" ").isalpha() else self._encoded(piece)
+                    ids.append(known[piece])
+                known[word] = b"".join(ids)
             else:
-                self.known[word] = self._ids(self.tokenizer.encode(word, add_special_tokens=False)).tobytes()
-        for i in range(0, len(apart), _WORDS_AT_ONCE):
-            some = apart[i:i + _WORDS_AT_ONCE]
-            encoding = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            ids = self._ids(encoding).tobytes()
-            begins = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding.offsets))
-            ends = np.cumsum([len(word) for word in some])
-            start = 0
-            for word, end in zip(some, (4 * np.searchsorted(begins, ends)).tolist()):
-                self.known[word] = ids[start:end]
-                start = end
+                known[word] = self._encoded(word)
+
+    def _encoded(self, text: str) -> bytes:
+        return self._ids_of(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _merged(self, letters: str) -> bytes:
+        """Ids of one word of letters by the vocabulary's merges alone.
+
+        The library's full encoding also aligns every id with the text, which takes most of its time.
+        """
+        if self.normalizer and not letters.isascii():
+            letters = self.normalizer.normalize_str(letters)
+        elif self.lowers:
+            letters = letters.lower()
+        space = letters[0] == " "
+        if space:
+            letters = letters[1:]
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return self._ids_of([token.id for token in self.model.tokenize(
+            _SPACE_SYMBOL + letters if space and self.keeps_space else letters)])
 
     @staticmethod
-    def _ids(encoding) -> np.ndarray:
-        return np.array(encoding.ids, "<u4")
+    def _ids_of(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def document_ids(path: str, texts: Iterable[str | None]) -> Iterable[np.ndarray]:
