@@ -26,7 +26,7 @@ ROUNDS = 6
 RULES_PER_ROUND = 4096
 # A rule takes 12 bytes and saves four per use.
 LEAST_USES = 8
-_BUCKETS = 1 << 20
+_BUCKET_BITS = 17
 
 # Starts of so many blocks, some 30 bytes each, are sent to every executor; more are shuffled.
 BROADCAST_BLOCKS = 500_000
@@ -41,45 +41,58 @@ class Block(NamedTuple):
     symbols: np.ndarray
 
 
-def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
-    """The most frequent pairs, sorted by value.
+def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent pairs, sorted by value, where they occur and which one is there.
 
     Pairs are first counted in hashed buckets; only those in the fullest buckets are counted exactly.
     """
-    buckets = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-    full = np.bincount(buckets, minlength=_BUCKETS)
+    hashes = symbols[:-1] * np.uint32(0x9E3779B1)
+    hashes ^= symbols[1:]
+    hashes *= np.uint32(0x85EBCA6B)
+    hashes >>= np.uint32(32 - _BUCKET_BITS)
+    full = np.bincount(hashes, minlength=1 << _BUCKET_BITS)
     least = max(LEAST_USES, int(np.partition(full, -RULES_PER_ROUND)[-RULES_PER_ROUND]))
-    found, uses = np.unique(pairs[(full >= least)[buckets]], return_counts=True)
+    at = np.flatnonzero((full >= least)[hashes])
+    pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+    in_order = np.sort(pairs)
+    starts = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1])) if len(pairs) else at
+    found, uses = in_order[starts], np.diff(np.append(starts, len(pairs)))
     found, uses = found[uses >= LEAST_USES], uses[uses >= LEAST_USES]
-    return np.sort(found[np.argsort(-uses, kind="stable")[:RULES_PER_ROUND]])
+    chosen = np.sort(found[np.argsort(-uses, kind="stable")[:RULES_PER_ROUND]])
+    if not len(chosen):
+        return chosen, at, at
+    rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+    there = chosen[rule] == pairs
+    return chosen, at[there], rule[there]
 
 
 def compress(ids: np.ndarray) -> Block:
     """Replace frequent pairs by new symbols, round by round, until few repeat."""
-    symbols = ids.astype(np.uint64)
+    symbols = ids.astype(np.uint32)
     top = int(symbols.max(initial=0)) + 1
     rules, lengths, rounds = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.int64), []
     base = top
     for _ in range(ROUNDS):
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        chosen = _frequent_pairs(pairs) if len(pairs) else pairs
+        if len(symbols) < LEAST_USES:
+            break
+        chosen, at, rule = _frequent_pairs(symbols)
         if not len(chosen):
             break
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        at = np.flatnonzero(chosen[rule] == pairs)
         # Of pairs that overlap, every second one of the run is replaced.
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         order = np.arange(len(at)) - np.repeat(starts, np.diff(np.append(starts, len(at))))
-        at = at[order % 2 == 0]
-        symbols[at] = top + rule[at]
-        symbols = np.delete(symbols, at + 1)
+        at, rule = at[order % 2 == 0], rule[order % 2 == 0]
+        symbols[at] = top + rule
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols = symbols[kept]
         sides = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1)
         lengths = np.append(lengths, _expansion(sides.astype(np.int64), lengths, base).sum(axis=1))
         rules.append(sides.astype(np.uint32))
         rounds.append(top)
         top += len(chosen)
     return Block(np.concatenate(rules), lengths.astype(np.uint32),
-                 np.array(rounds or [base], np.uint32), symbols.astype(np.uint32))
+                 np.array(rounds or [base], np.uint32), symbols)
 
 
 def _expansion(symbols: np.ndarray, lengths: np.ndarray, base: int) -> np.ndarray:
