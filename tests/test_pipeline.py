@@ -65,7 +65,6 @@ def test_every_query_runs_on_odd_rows(spark, data_dir):
 
 def test_dictionary_and_lookup_joins_agree_without_broadcast(spark, small):
     from wardline.operators.dictionary import build_dictionary, harmonise
-    from wardline.operators.joins import broadcast_if_small
     from wardline.plans import symptoms as sa_plan
     from wardline.plans.vocabulary import CLINICAL_TERM_STAGES
     s = Study(spark, small)
@@ -73,13 +72,12 @@ def test_dictionary_and_lookup_joins_agree_without_broadcast(spark, small):
     d = build_dictionary(answers, "raw_term", CLINICAL_TERM_STAGES, slug_profile="clinical_term")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = harmonise(answers, d, "term", max_broadcast_bytes=0)
+        shuffled = harmonise(answers, d, "term")
         plan = shuffled._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" not in plan
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         broadcast = harmonise(answers, d, "term")
         assert shuffled.exceptAll(broadcast).count() == 0
         assert broadcast.exceptAll(shuffled).count() == 0
-        lookup = s.country_lookup
-        assert broadcast_if_small(lookup, max_rows=0) is lookup
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

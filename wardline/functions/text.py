@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,11 @@ PLAIN_NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
 # must read as a decimal number.
 DECIMAL_DIGITS = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
-# Fixed Latin transliteration table: accented letter and its ASCII letter.
-ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖØòóôõöøÙÚÛÜùúûüÝýÿ"
-UNACCENTED = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOOooooooUUUUuuuuYyy"
+# Latin letters that Unicode writes as an ASCII letter with accents, and those with a stroke or
+# without a dot, which it keeps whole.
+_DECOMPOSED = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])}
+_PLAIN_LETTERS = {c: d for c, d in _DECOMPOSED.items() if d.isascii()} | dict(zip("ØøŁłĐđĦħŦŧı", "OoLlDdHhTti"))
+ACCENTED, UNACCENTED = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
 # Letters that transliterate to two ASCII letters.
 LIGATURES = {"ß": "ss", "Æ": "AE", "æ": "ae", "Œ": "OE", "œ": "oe"}
 
@@ -48,8 +52,8 @@ def duration_number(c: str | Column) -> Column:
 
 
 def transliterate(c: str | Column) -> Column:
-    """Replace accented Latin letters by their ASCII letters."""
-    out = F.translate(as_col(c), ACCENTED, UNACCENTED)
+    """Replace accented Latin letters by their ASCII letters, also where accents are encoded separately."""
+    out = F.regexp_replace(F.translate(as_col(c), ACCENTED, UNACCENTED), r"\p{M}", "")
     for src, dst in LIGATURES.items():
         out = F.regexp_replace(out, src, dst)
     return out

@@ -3,7 +3,7 @@
 The folder holds one ``<table>.parquet`` per domain table and lookup. Jobs
 that publish a table write it below the shared checkpoint folder
 (``spark.checkpoint.dir``) under ``wardline/tables/<source digest>/<name>``
-with overwrite semantics, and return the re-read table; the digest keeps
+as a new version each time, and return that version; the digest keeps
 outputs of different source folders apart.
 """
 
@@ -37,7 +37,7 @@ from wardline.streaming import ingest as st
 
 
 def publish(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the published table ``name`` of source ``root`` (overwrite), re-read it."""
+    """Write ``df`` as a new version of the published table ``name`` of source ``root`` and return it."""
     return write_stage(df, f"{_run_dir(spark, 'tables', root)}/{name}")
 
 
@@ -78,6 +78,21 @@ def pregnancy_flags(spark, root):
     return Study(spark, root).pregnancy_flags
 
 
+def pregnancy_collapsed_flags(spark, root):
+    """One pregnancy flag per subject, any yes answer winning."""
+    return ms_plan.pregnancy_flags(Study(spark, root).table("pregnancy"), collapse=True)
+
+
+def icu_admission_any_yes(spark, root):
+    """ICU block in which any yes answer marks an ICU subject, with the days of the latest such answer."""
+    return ho_plan.icu_admission_block(Study(spark, root).table("encounters"), any_yes=True)
+
+
+def symptom_terms_by_category(spark, root):
+    """Harmonised answers per subject, term and category, so that history cannot displace an admission symptom."""
+    return sa_plan.harmonized_clinical_terms(Study(spark, root).table("symptom_history"), by_category=True)
+
+
 def vital_signs_latest(spark, root):
     """Long latest admission vital signs; the wide vs_* block is published."""
     s = Study(spark, root)

@@ -120,13 +120,13 @@ def clean_durations(df: DataFrame, column: str, out: str) -> DataFrame:
 
 def qualify_test_code(code: str | Column, qualifier: str | Column, qualified_code: str,
                       blank_as: str = "unknown", null_as: str = "na") -> Column:
-    """Append the slugged qualifier to one test code's slug (oxygen source for OXYSAT)."""
+    """Lower-cased test code; one code gets the slugged qualifier appended (oxygen source for OXYSAT)."""
     code, qualifier = as_col(code), as_col(qualifier)
     q = (F.when(qualifier.isNull(), F.lit(null_as))
          .when(qualifier == "", F.lit(blank_as))
          .otherwise(code_slug(qualifier)))
-    return F.when(code == qualified_code, F.concat(code_slug(code), F.lit("_"), q)).otherwise(
-        code_slug(code))
+    return F.when(code == qualified_code, F.concat(F.lower(code), F.lit("_"), q)).otherwise(
+        F.lower(code))
 
 
 def first_available(df: DataFrame, columns: Iterable[str], out: str) -> DataFrame:

@@ -5,9 +5,8 @@ records would put every stage's regular expressions into each record's plan,
 and a later filter on the recoded column would be pushed down by inlining all
 stages into it. Instead the distinct raw terms are recoded once, the small
 dictionary is written out (cutting its lineage), and the records are joined
-to it. The dictionary is broadcast only when its measured size allows;
-otherwise a shuffled join is used, where adaptive skew handling splits a
-term that holds many records.
+to it. The written dictionary's size is known to Spark, which broadcasts it when
+small; otherwise adaptive skew handling splits a term that holds many records.
 """
 
 from __future__ import annotations
@@ -21,9 +20,6 @@ from wardline.functions.rules import Stage, apply_stages
 from wardline.functions.text import slugify
 from wardline.session import materialise
 
-# Broadcast the dictionary only up to this many bytes of term text.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
 
 @dataclass
 class TermDictionary:
@@ -31,8 +27,6 @@ class TermDictionary:
 
     table: DataFrame
     raw: str
-    n_terms: int
-    n_bytes: int
 
 
 def build_dictionary(records: DataFrame, raw: str, stages: list[Stage],
@@ -50,25 +44,17 @@ def build_dictionary(records: DataFrame, raw: str, stages: list[Stage],
     terms = apply_stages(terms, raw, stages, "canonical")
     if slug_profile is not None:
         terms = terms.withColumn("slug", slugify("canonical", slug_profile))
-    table = materialise(terms, "term_dictionary")
-    text = F.length(F.col(raw)) + F.coalesce(F.length("canonical"), F.lit(0))
-    if slug_profile is not None:
-        text = text + F.coalesce(F.length("slug"), F.lit(0))
-    stats = table.agg(F.count(F.lit(1)).alias("n"), F.sum(text).alias("b")).first()
-    return TermDictionary(table, raw, int(stats["n"]), int(stats["b"] or 0))
+    return TermDictionary(materialise(terms, "term_dictionary"), raw)
 
 
 def harmonise(records: DataFrame, dictionary: TermDictionary, out: str,
-              use: str = "slug", max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+              use: str = "slug") -> DataFrame:
     """Attach the dictionary's ``use`` column to ``records`` as ``out``.
 
-    Null and unknown raw terms get null. The dictionary is broadcast when its
-    measured term text is at most ``max_broadcast_bytes``; otherwise the
-    planner shuffles both sides (a left sort-merge join whose skewed
-    partitions adaptive execution splits).
+    Null and unknown raw terms get null. Spark chooses the join from
+    the size of the written dictionary.
     """
     side = dictionary.table.select(F.col(dictionary.raw).alias("_raw"), F.col(use).alias(out))
-    side = F.broadcast(side) if dictionary.n_bytes <= max_broadcast_bytes else side
     return records.join(side, F.col(dictionary.raw) == F.col("_raw"), "left").drop("_raw")
 
 

@@ -8,20 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when its measured row count is at most this.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side's row count.
-
-    Beyond the bound the plain frame is returned and the planner chooses a
-    shuffled join (adaptive execution may still broadcast at run time when
-    the measured size is small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def enrich_country(df: DataFrame, lookup: DataFrame, code: str = "country") -> DataFrame:
     """Replace an alpha-3 code by country name, income group and region.
@@ -31,7 +17,7 @@ def enrich_country(df: DataFrame, lookup: DataFrame, code: str = "country") -> D
     """
     lk = lookup.select(F.col("alpha_3").alias("_code"), F.col("country").alias("_country"),
                        "income", "region")
-    joined = df.join(broadcast_if_small(lk), F.col(code) == F.col("_code"), "left")
+    joined = df.join(lk, F.col(code) == F.col("_code"), "left")
     cols = [F.col("_country").alias(c) if c == code else F.col(c) for c in df.columns]
     return joined.select(*cols, "income", "region")
 

@@ -129,7 +129,7 @@ def trim_long(long: DataFrame, bounds: DataFrame, groups: Sequence[str], value:
 
 def trim_wide_expr(column: str, stratum: Column, bounds: dict) -> Column:
     """Wide-table form: ``bounds`` maps stratum value (None allowed) to (lo, hi)."""
-    v = F.col(column)
+    v = F.col(quoted(column))
     out = None
     for s, (lo, hi) in bounds.items():
         cond = stratum.isNull() if s is None else (stratum == s)
@@ -141,6 +141,11 @@ def trim_wide_expr(column: str, stratum: Column, bounds: dict) -> Column:
     return v if out is None else out.otherwise(v)
 
 
+def quoted(column: str) -> str:
+    """A column name as Spark reads it back, also with dots or backticks in it."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def columns_with_prefix(df: DataFrame, prefixes: Iterable[str]) -> list[str]:
     """Columns whose names start with one of the prefixes, in frame order."""
     prefixes = tuple(prefixes)
@@ -159,7 +164,7 @@ def trim_outliers(df: DataFrame, prefixes: Sequence[str], stratum: str, lo: floa
             if df.schema[c].dataType.typeName() in ("double", "float", "integer", "long")]
     if not cols:
         return df
-    long = df.select(stratum, *cols).unpivot([stratum], cols, "variable", "value")
+    long = df.select(stratum, *map(quoted, cols)).unpivot([stratum], [*map(quoted, cols)], "variable", "value")
     rows = quantile_bounds(long, [stratum, "variable"], "value", (lo, hi), ["lo", "hi"],
                            approx_accuracy).collect()
     bounds: dict = {c: {} for c in cols}
@@ -176,14 +181,14 @@ def trim_upper_tail(df: DataFrame, prefixes: Sequence[str], hi: float = 0.975,
     if not cols:
         return df
     if approx_accuracy is None:
-        aggs = [F.percentile(F.col(c), hi).alias(c) for c in cols]
+        aggs = [F.percentile(F.col(quoted(c)), hi).alias(c) for c in cols]
     else:
-        aggs = [F.percentile_approx(F.col(c), hi, approx_accuracy).cast("double").alias(c)
+        aggs = [F.percentile_approx(F.col(quoted(c)), hi, approx_accuracy).cast("double").alias(c)
                 for c in cols]
     row = df.agg(*aggs).first()
     out = {}
     for c in cols:
-        v, bound = F.col(c), row[c]
+        v, bound = F.col(quoted(c)), row[c]
         out[c] = v if bound is None else F.when(v > bound, F.lit(None).cast(
             df.schema[c].dataType)).otherwise(v)
     return df.withColumns(out)
@@ -206,8 +211,8 @@ def trim_outliers_and_tail(df: DataFrame, prefixes: Sequence[str], stratum: str,
     cols = strat + tail
     if not cols:
         return df
-    long = (df.select(F.col(stratum).alias("_s"), *[F.col(c).cast("double").alias(c) for c in cols])
-            .unpivot(["_s"], cols, "variable", "value"))
+    long = (df.select(F.col(stratum).alias("_s"), *[F.col(quoted(c)).cast("double").alias(c) for c in cols])
+            .unpivot(["_s"], [*map(quoted, cols)], "variable", "value"))
     group = F.when(F.col("variable").isin(*tail), F.lit(None)).otherwise(F.col("_s"))
     rows = quantile_bounds(long.withColumn("_g", group), ["_g", "variable"], "value", (lo, hi),
                            ["lo", "hi"], approx_accuracy).collect()
@@ -218,7 +223,7 @@ def trim_outliers_and_tail(df: DataFrame, prefixes: Sequence[str], stratum: str,
     out = {c: trim_wide_expr(c, s, bounds[c]) for c in strat}
     for c in tail:
         upper = bounds[c].get(None, (None, None))[1]
-        v = F.col(c)
+        v = F.col(quoted(c))
         out[c] = v if upper is None else F.when(v > upper, F.lit(None).cast(
             df.schema[c].dataType)).otherwise(v)
     return df.withColumns(out)

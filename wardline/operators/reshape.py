@@ -54,10 +54,10 @@ def null_counts(df: DataFrame, columns: Sequence[str], where: Column | None = No
             [], "variable string, n_rows bigint, n_null bigint, null_share double")
     counted = df if where is None else df.filter(where)
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(columns)]
+    aggs += [F.count_if(F.col("`" + c.replace("`", "``") + "`").isNull()).alias(f"_n{i}") for i, c in enumerate(columns)]
     one = counted.agg(*aggs)
-    stack = ", ".join(f"'{c.replace(chr(39), chr(92) + chr(39))}', _n{i}" for i, c in enumerate(columns))
-    long = one.selectExpr("_rows", f"stack({len(columns)}, {stack}) as (variable, n_null)")
+    pairs = [F.struct(F.lit(c).alias("variable"), F.col(f"_n{i}").alias("n_null")) for i, c in enumerate(columns)]
+    long = one.select("_rows", F.inline(F.array(*pairs)))
     return long.select(
         "variable", F.col("_rows").alias("n_rows"), "n_null",
         F.when(F.col("_rows") > 0, F.col("n_null") / F.col("_rows")).alias("null_share"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.text import slug_ethnicity
 from wardline.operators.cleaning import age_in_years
-from wardline.operators.joins import broadcast_if_small, enrich_country
+from wardline.operators.joins import enrich_country
 from wardline.operators.ranking import drop_repeated_subjects
 
 LAOS_ISO_NAME = "Lao People's Democratic Republic"
@@ -26,7 +26,7 @@ def country_lookup(iso: DataFrame, income: DataFrame) -> DataFrame:
     name = (F.when(F.col("common_name").isNotNull(), F.col("common_name"))
             .when(F.col("name") == LAOS_ISO_NAME, F.lit(LAOS_SHORT_NAME))
             .otherwise(F.col("name")))
-    joined = iso.join(broadcast_if_small(inc), F.col("alpha_3") == F.col("_code"), "left")
+    joined = iso.join(inc, F.col("alpha_3") == F.col("_code"), "left")
     return joined.select("alpha_3", name.alias("country"), "income", "region")
 
 

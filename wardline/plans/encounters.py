@@ -45,17 +45,15 @@ def icu_admission_block(ho: DataFrame, any_yes: bool = False) -> DataFrame:
 
     By default the latest answer wins, so a later ``N`` overrides an earlier
     ``Y``. With ``any_yes`` a subject is an ICU subject when any answer is
-    ``Y``; the stay days still come from the latest record.
+    ``Y``, and the stay days come from the latest record with that answer.
     """
     rows = (ho.filter(F.col("hodecod") == ICU_CODE)
             .withColumn("ever_icu", yes_no("hooccur"))
             .filter(F.col("ever_icu").isNotNull()))
-    latest = latest_record(rows, ["usubjid"], "hody", ["ever_icu", *ICU_FIELDS])
-    if not any_yes:
-        return latest
-    anyone = rows.groupBy("usubjid").agg(F.max("ever_icu").alias("_any"))
-    return (latest.join(anyone, "usubjid").withColumn("ever_icu", F.col("_any"))
-            .select("usubjid", "ever_icu", *ICU_FIELDS))
+    if any_yes:
+        anyone = rows.groupBy("usubjid").agg(F.max("ever_icu").alias("_any"))
+        rows = rows.join(anyone, "usubjid").where(F.col("ever_icu") == F.col("_any")).drop("_any")
+    return latest_record(rows, ["usubjid"], "hody", ["ever_icu", *ICU_FIELDS])
 
 
 def followup_hospitalised_flags(ho: DataFrame) -> DataFrame:

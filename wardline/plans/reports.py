@@ -128,15 +128,15 @@ def approx_lab_quantiles_by_study(lab_long: DataFrame, accuracy: int = 10_000) -
         F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["p05", "p50", "p95"])])
 
 
-def approx_distinct_subjects_per_term(treat: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_subjects_per_term(treat: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Exact rows and approximate distinct subjects per harmonised treatment.
 
-    HyperLogLog++ sketches are merged map-side, so a subject holding many
-    rows costs no more than any other.
+    HyperLogLog sketches of 2 ** ``sketch_bits`` cells are merged map-side, so a subject
+    holding many rows costs no more than any other. Small groups are counted exactly.
     """
     return treat.groupBy("treatment").agg(
         F.count(_one()).alias("n_rows"),
-        F.approx_count_distinct("usubjid", rsd).alias("n_subjects_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("usubjid", F.lit(sketch_bits))).alias("n_subjects_approx"))
 
 
 def _reference_sql() -> dict[str, str]:

@@ -9,6 +9,9 @@ two.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,9 +89,23 @@ def stage_domain_tables(spark: SparkSession, root: str, out_root: str,
 
 
 def write_stage(df: DataFrame, path: str) -> DataFrame:
-    """Persist a stage as Parquet (overwriting) and return the re-read table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Publish a table as a new version below ``path`` and return that version.
+
+    Earlier versions stay, so results that still read them keep working. A
+    version becomes current only once it is completely written.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{path}/{version}")
+    spark = df.sparkSession
+    spark.range(1, numPartitions=1).select(F.lit(version).alias("version")).write.mode("append").parquet(
+        f"{path}/written")
+    return spark.read.parquet(f"{path}/{version}")
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The latest completely written version of a published table."""
+    version = spark.read.parquet(f"{path}/written").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path}/{version}")
 
 
 def read_domain(spark: SparkSession, path: str, domain: str) -> DataFrame:
