@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from wardline.llm import decontamination, jobs, language, near_duplicates, packing
 from wardline.session import materialise
 
-# Below this cosine a text resembles no known language: three standard deviations of the
-# cosine between unrelated profiles.
-LEAST_LIKENESS = 0.1
+# Below this cosine a text resembles no known language. Texts in unknown letters vary around zero by
+# 0.03; texts of a few words have few letter triples and may score below 0.1 in their own language.
+LEAST_LIKENESS = 0.05
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
