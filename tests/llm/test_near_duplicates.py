@@ -99,3 +99,15 @@ def test_empty_table_and_null_keys(spark):
     assert near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
     rows = near_duplicate_groups(spark.createDataFrame([(None, "a b"), (1, None), (1, None)], schema)).collect()
     assert len(rows) == 3
+
+
+def test_one_row_of_a_group_stays_whatever_its_key(spark):
+    rows = [(1, "a b c d e", "x"), (1, "a b c d e", "x"), (2, "A b c d e", None), (None, "a b c d e", "y"),
+            (1, "something else entirely here", "z"), (None, "only without a key", "k"),
+            (None, "only without a key", "k"), (3, None, "n"), (4, "", "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, simhash string")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "", r["simhash"]) for r in kept.collect()) == [
+        (0, "only without a key", "k"), (1, "a b c d e", "x"), (1, "something else entirely here", "z"), (3, "", "n")]
+    assert drop_near_duplicates(docs.limit(0)).count() == 0

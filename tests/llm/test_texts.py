@@ -144,3 +144,15 @@ def test_contained_items_match_a_search_over_all_pairs(spark, monkeypatch):
     clean = decontamination.drop_contaminated(table, benchmark)
     assert {r["doc_id"] for r in clean.collect()} == {d for d, *_ in docs} - {d for d, _ in expected}
     assert decontamination.find_contained_items(table, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_are_judged_row_by_row(spark):
+    item = "which of these rivers flows into the northern sea"
+    rows = [(None, f"Question: {item}?"), (1, f"so {item} then"), (1, "a clean text of the same key"), (None, "clean"),
+            (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, None)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [
+        (0, "clean"), (1, "a clean text of the same key"), (2, "")]
+    assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)

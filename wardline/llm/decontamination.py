@@ -10,13 +10,15 @@ containment in the whole document is then computed exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.hashing import WORDS_BY_PUNCTUATION, blocks, shingle_hashes, word_hashes
@@ -30,6 +32,8 @@ ITEMS_PER_PASS = 50_000
 _SEEDS = np.random.default_rng(20).integers(1 << 63, size=(2, HASH_FUNCTIONS), dtype=np.uint64)
 _XOR, _ODD = _SEEDS[0], _SEEDS[1] | np.uint64(1)
 
+Finder = Callable[[list[str | None]], Iterator[tuple[int, int, float]]]
+
 
 class Partition(NamedTuple):
     """Items of similar size, with each hash function's minima in ascending order."""
@@ -78,6 +82,32 @@ def _candidates(shingles: np.ndarray, first: np.ndarray, partition: Partition) -
     return np.unique(np.concatenate(found), axis=0)
 
 
+def _wanted(items: DataFrame, item_key: str, item_text: str) -> Iterator[pa.Table]:
+    """Keys and texts of the items, in parts of about :data:`ITEMS_PER_PASS`."""
+    passes = max(1, ceil(items.count() / ITEMS_PER_PASS))
+    wanted = items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text"))
+    for number in range(passes):
+        yield wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).toArrow()
+
+
+def _finder(items: pa.Table, shingle_words: int, least_containment: float) -> Finder:
+    """A function that finds (text, item, containment) in a list of texts, by their positions."""
+    hashes, first = shingle_hashes(*word_hashes(items.column("text").to_pylist(), WORDS_BY_PUNCTUATION),
+                                   shingle_words)
+    shingles = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+    partitions = index_items(shingles)
+
+    def find(texts: list[str | None]) -> Iterator[tuple[int, int, float]]:
+        for some in blocks(texts):
+            own, first = shingle_hashes(*word_hashes(texts[some], WORDS_BY_PUNCTUATION), shingle_words)
+            for doc, item in (pair for p in partitions if len(own) for pair in _candidates(own, first, p).tolist()):
+                shared = np.isin(shingles[item], own[first[doc]:first[doc + 1]]).mean()
+                if shared >= least_containment:
+                    yield some.start + doc, item, float(shared)
+
+    return find
+
+
 def find_contained_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                          item_key: str = "item_id", item_text: str = "text", shingle_words: int = 5,
                          least_containment: float = 0.8) -> DataFrame:
@@ -90,50 +120,48 @@ def find_contained_items(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     ``key``, ``item_key`` and ``containment``, one row per pair; repeated rows
     of either table repeat their pairs. Other columns are ignored.
     """
-    passes = max(1, ceil(items.count() / ITEMS_PER_PASS))
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    wanted = items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text"))
-    found = None
-    for number in range(passes):
-        some = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).toArrow()
-        pairs = _search(source, some, shingle_words, least_containment)
-        found = pairs if found is None else found.union(pairs)
-    return found.toDF(key, item_key, "containment")
+    found = [_pairs(source, some, _finder(some, shingle_words, least_containment))
+             for some in _wanted(items, item_key, item_text)]
+    return reduce(DataFrame.union, found).toDF(key, item_key, "containment")
 
 
-def _search(source: DataFrame, items: pa.Table, shingle_words: int, least_containment: float) -> DataFrame:
+def _pairs(source: DataFrame, items: pa.Table, find: Finder) -> DataFrame:
     key_type = source.schema["key"].dataType.simpleString()
     item_keys = items.column("item").combine_chunks()
-    hashes, first = shingle_hashes(*word_hashes(items.column("text").to_pylist(), WORDS_BY_PUNCTUATION),
-                                   shingle_words)
-    shingles = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
-    partitions = index_items(shingles)
+    item_type = "long" if pa.types.is_integer(item_keys.type) else "string"
+    if item_type == "long":
+        item_keys = item_keys.cast(pa.int64())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for some in blocks(texts):
-                words, first_word = word_hashes(texts[some], WORDS_BY_PUNCTUATION)
-                own, first = shingle_hashes(words, first_word, shingle_words)
-                rows = []
-                for doc, item in (pair for p in partitions if len(own)
-                                  for pair in _candidates(own, first, p).tolist()):
-                    shared = np.isin(shingles[item], own[first[doc]:first[doc + 1]]).mean()
-                    if shared >= least_containment:
-                        rows.append((some.start + doc, item, float(shared)))
-                if rows:
-                    doc, item, shared = zip(*rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(doc)), item_keys.take(pa.array(item)), pa.array(shared)],
-                        ["key", "item", "containment"])
+            rows = list(find(batch.column(1).to_pylist()))
+            if rows:
+                doc, item, shared = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(doc)), item_keys.take(pa.array(item)), pa.array(shared)],
+                    ["key", "item", "containment"])
 
-    item_type = "long" if pa.types.is_integer(item_keys.type) else "string"
-    if item_type == "long":
-        item_keys = item_keys.cast(pa.int64())
     return source.mapInArrow(search, f"key {key_type}, item {item_type}, containment double")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """Keep the documents that contain no item; the options are those of the search."""
-    found = find_contained_items(docs, items, key, **options)
-    return docs.join(found.select(key).distinct(), key, "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text",
+                      shingle_words: int = 5, least_containment: float = 0.8) -> DataFrame:
+    """Keep the documents that contain no item, by the rule of :func:`find_contained_items`.
+
+    Every row is judged by its own text, so null and repeated keys do no harm,
+    and no row is shuffled. Documents with a null or short text stay.
+    """
+    for some in _wanted(items, item_text, item_text):
+        docs = docs.where(~_contains_any(_finder(some, shingle_words, least_containment))(F.col(text)))
+    return docs
+
+
+def _contains_any(find: Finder) -> Callable[[Column], Column]:
+    @F.pandas_udf("boolean")
+    def contains(texts: pd.Series) -> pd.Series:
+        hit = np.zeros(len(texts), bool)
+        hit[[doc for doc, _, _ in find(texts.tolist())]] = True
+        return pd.Series(hit)
+
+    return contains

@@ -130,17 +130,31 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     marked = materialise(with_simhash(docs.select(F.col(key).alias("key"), F.col(text).alias("text")),
                                       shingle_words=shingle_words).drop("text"), "simhash")
+    return _with_component(marked, max_distance).select(F.col("key").alias(key), "simhash", "component")
+
+
+def _with_component(marked: DataFrame, max_distance: int) -> DataFrame:
+    """Add the smallest ``key`` among the rows whose ``simhash`` is linked to a row's own."""
     first = materialise(marked.groupBy("simhash").agg(F.min("key").alias("first")), "fingerprints")
     pairs = similar_fingerprints(first, "simhash", max_distance)
     linked = connected_components(pairs.select("left_first", "right_first"))
     named = (first.join(linked, F.col("first") == F.col("node"), "left")
              .select("simhash", F.coalesce("component", "first").alias("component")))
-    return marked.join(named, "simhash").select(F.col("key").alias(key), "simhash", "component")
+    return marked.join(named, "simhash")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest key of every near-duplicate group."""
-    groups = near_duplicate_groups(docs, key, text, shingle_words, max_distance)
-    kept = groups.where(F.col(key) == F.col("component")).select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    """Keep one row of every near-duplicate group: that with the smallest key.
+
+    Rows are told apart by their place in a written copy of ``docs``, so repeated
+    rows and different texts of one key count as rows of their own. A row without
+    a key stays only if no other row of its group has one.
+    """
+    rows = materialise(with_simhash(docs.select(F.struct("*").alias("document"), F.col(text).alias("text")),
+                                    shingle_words=shingle_words)
+                       .select("document", "simhash", F.monotonically_increasing_id().alias("row")), "documents")
+    marked = rows.select("simhash", F.col("row").alias("key"), F.col("document")[key].alias("name"))
+    order = F.struct(F.col("name").isNull().alias("unnamed"), "name", "key")
+    kept = _with_component(marked, max_distance).groupBy("component").agg(F.min_by("key", order).alias("row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
