@@ -224,3 +224,16 @@ def test_icu_window_bounded_by_end_day(spark):
     closed = {(r[0], r[1]): r[2] for r in in_plan.icu_treatment_flags(treat, icu, bounded=True).collect()}
     assert open_ == {("A", "icu_treat_corticosteroids"): True}
     assert closed == {("A", "icu_treat_corticosteroids"): False}
+    both = in_plan.icu_treatment_window(treat, icu, ["corticosteroids"])
+    assert [tuple(r) for r in both.collect()] == [("A", "icu_treat_corticosteroids", False, True)]
+    endless = in_plan.icu_treatment_window(treat, icu.withColumn("hoendy", F.lit(None).cast("int")), ["corticosteroids"])
+    assert [tuple(r) for r in endless.collect()] == [("A", "icu_treat_corticosteroids", None, True)]
+
+
+def test_short_patterns_match_whole_words(spark):
+    expected = {"DIALYSIS": "renal_replacement_therapies", "PARACETAMOL": "paracetamol", "CARVEDILOL": "carvedilol",
+                "ACE-INHIBITOR": "agents_acting_on_the_renin_angiotensin_system", "ARV THERAPY": "antiviral_agents",
+                "AMOXICILLIN": "antibiotic_agents"}
+    rows = frame(spark, "interventions", in_rows([{"usubjid": "A", "intrt": t, "indy": 1} for t in expected]))
+    found = in_plan.harmonized_treatments(rows, word_boundaries=("ACE", "ARV"))
+    assert {r["intrt_original"]: r["treatment"] for r in found.collect()} == expected

@@ -9,6 +9,8 @@ each stage's result feeds the next.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,11 +56,14 @@ def apply_stages(df, column: str, stages: list[Stage], out: str):
     return df
 
 
-def with_word_boundaries(stages: list[Stage]) -> list[Stage]:
-    """The same stages with every pattern rule anchored at word boundaries.
+def with_word_boundaries(stages: list[Stage], only: Collection[str] | None = None) -> list[Stage]:
+    """The same stages with pattern rules, or ``only`` the given ones, matching whole words.
 
     Unanchored patterns also match inside longer words (``ACE`` inside
     ``REPLACEMENT``, ``HIV`` inside ``SHIVERING``); this variant requires the
-    match to start and end at a word boundary. Exact rules are unchanged.
+    match to have no letter or digit directly before or after it. Exact rules are
+    unchanged.
     """
-    return [[(t, k, rf"\b(?:{p})\b" if k == "~" else p) for t, k, p in stage] for stage in stages]
+    edge = r"[\p{L}\p{N}]"
+    return [[(t, k, f"(?<!{edge})(?:{p})(?!{edge})" if k == "~" and (only is None or p in only) else p)
+             for t, k, p in stage] for stage in stages]

@@ -177,6 +177,11 @@ def harmonized_treatments(spark, root):
     return Study(spark, root).treatments
 
 
+def harmonized_treatments_whole_words(spark, root):
+    """Harmonised treatments in which the short patterns ACE and ARV only match whole words."""
+    return in_plan.harmonized_treatments(Study(spark, root).table("interventions"), word_boundaries=("ACE", "ARV"))
+
+
 def day1_oxygen_flag(spark, root):
     """Whether oxygen or ventilatory support was given at admission or on day 1, per subject."""
     return in_plan.day1_oxygen_flag(Study(spark, root).treatments)
@@ -225,6 +230,12 @@ def icu_treatment_flags(spark, root):
                                        common=s.common_icu_treatments)
 
 
+def icu_treatment_window(spark, root):
+    """ICU treatment answers within the ICU stay, beside those from its start on without an end."""
+    s = Study(spark, root)
+    return in_plan.icu_treatment_window(s.treatments, s.icu_admission_block, s.common_icu_treatments)
+
+
 def icu_treatment_block(spark, root):
     """Wide icu_treat_* block per ICU subject, including ICU oxygen therapy."""
     return Study(spark, root).icu_treatment_block

@@ -6,6 +6,8 @@ record); callers build it once and materialise it.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +51,11 @@ def treatment_answers(interventions: DataFrame) -> DataFrame:
     return rows.withColumn("raw_term", term)
 
 
-def treatment_dictionary(answers: DataFrame, word_boundaries: bool = False) -> TermDictionary:
+def treatment_dictionary(answers: DataFrame, word_boundaries: bool | Collection[str] = False) -> TermDictionary:
     """Distinct raw treatment terms recoded by the eleven stages and slugged, written out."""
-    stages = with_word_boundaries(TREATMENT_STAGES) if word_boundaries else TREATMENT_STAGES
+    stages = TREATMENT_STAGES
+    if word_boundaries:
+        stages = with_word_boundaries(stages, None if word_boundaries is True else word_boundaries)
     return build_dictionary(answers, "raw_term", stages, slug_profile="treatment", count_rows=True)
 
 
@@ -61,12 +65,15 @@ def treatment_term_dictionary(interventions: DataFrame) -> DataFrame:
     return d.table.select("raw_term", "n_rows", "canonical", "slug")
 
 
-def harmonized_treatments(interventions: DataFrame, word_boundaries: bool = False) -> DataFrame:
+def harmonized_treatments(interventions: DataFrame,
+                          word_boundaries: bool | Collection[str] = False) -> DataFrame:
     """Kept treatment records with their canonical slugged treatment.
 
     With ``word_boundaries`` rule patterns only match whole words, so ``ACE``
     no longer turns renal replacement therapy or paracetamol into a
-    renin-angiotensin agent, nor ``ARV`` carvedilol into an antiviral.
+    renin-angiotensin agent, nor ``ARV`` carvedilol into an antiviral. Given
+    some patterns instead, only these match whole words, and word stems still
+    match anywhere.
     """
     answers = treatment_answers(interventions)
     d = treatment_dictionary(answers, word_boundaries)
@@ -209,6 +216,19 @@ def icu_treatment_flags(treat: DataFrame, icu: DataFrame, minimum: int = TREATME
     return flags.unionByName(oxygen)
 
 
+def icu_treatment_window(treat: DataFrame, icu: DataFrame, common: list[str]) -> DataFrame:
+    """ICU treatment answers within the stay (``value_window``) beside those from its start on (``value_open``).
+
+    The window runs from the start day to the end day, both included. Without an
+    end day, or with one before the start, it holds no record and its value is null.
+    """
+    ended = icu.filter(F.col("hoendy").isNotNull())
+    window = icu_treatment_flags(treat, ended, common=common, bounded=True)
+    return (icu_treatment_flags(treat, icu, common=common).withColumnRenamed("value", "value_open")
+            .join(window.withColumnRenamed("value", "value_window"), ["usubjid", "variable"], "left")
+            .select("usubjid", "variable", "value_window", "value_open"))
+
+
 def icu_treatment_block(treat: DataFrame, icu: DataFrame, minimum: int = TREATMENT_MINIMUM,
                         common: list[str] | None = None) -> DataFrame:
     """Wide icu_treat_* block: one row per ICU subject with any such record."""
