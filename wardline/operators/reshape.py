@@ -18,18 +18,18 @@ def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys).distinct()
 
 
-def pivot_columns(name: str, value: str, names: Iterable[str], prefix: str = "") -> list[Column]:
-    """One ``max(when(name == n, value))`` per name: a single-shuffle pivot."""
-    return [F.max(F.when(F.col(name) == n, F.col(value))).alias(f"{prefix}{n}") for n in names]
-
-
 def pivot_features(df: DataFrame, key: str, name: str, value: str, names: Iterable[str],
                    prefix: str = "") -> DataFrame:
-    """Long to wide: one row per key, one column per listed name; absent cells null."""
+    """Long to wide: one row per key, one column per listed name with its greatest value; absent cells null.
+
+    Rows are reduced to one per key and name before they are spread over the
+    columns, so the work does not grow with rows times columns.
+    """
     names = list(names)
     if not names:
         return df.select(key).distinct()
-    return df.groupBy(key).agg(*pivot_columns(name, value, names, prefix))
+    wide = df.groupBy(key).pivot(name, names).agg(F.max(value))
+    return wide.toDF(key, *[f"{prefix}{n}" for n in names])
 
 
 def unpivot_features(df: DataFrame, ids: Sequence[str], columns: Sequence[str],

@@ -7,7 +7,9 @@ map-side partial aggregation leaves little to shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.text import study_of
@@ -67,6 +69,56 @@ def icu_rate_by_income_group(spine: DataFrame, icu: DataFrame) -> DataFrame:
     return out.withColumn("icu_share", F.col("n_icu") / F.col("n_subjects"))
 
 
+def standardised_mortality_by_country(spine: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Deaths per country against those expected from the age bands and sexes of its patients.
+
+    The expected risk is the share of deaths among all closed cases of the same
+    band and sex. Subjects are first counted per country, band and sex.
+    """
+    closed = outcomes.where(F.col("outcome").isin("death", "discharge"))
+    cells = (spine.where(F.col("sex").isNotNull() & F.col("slider_agegp10").isNotNull())
+             .join(closed.select("usubjid", "outcome"), "usubjid").groupBy("country", "slider_agegp10", "sex")
+             .agg(F.count(_one()).alias("n_subjects"), F.count_if(F.col("outcome") == "death").alias("n_deaths")))
+    everywhere = Window.partitionBy("slider_agegp10", "sex")
+    risk = F.sum("n_deaths").over(everywhere) / F.sum("n_subjects").over(everywhere)
+    out = cells.withColumn("expected", F.col("n_subjects") * risk).groupBy("country").agg(
+        F.sum("n_subjects").alias("n_subjects"), F.sum("n_deaths").alias("n_deaths"),
+        F.sum("expected").alias("expected_deaths"))
+    return out.withColumn("smr", F.when(F.col("expected_deaths") > 0, F.col("n_deaths") / F.col("expected_deaths")))
+
+
+def symptom_cooccurrence(matrix: DataFrame) -> DataFrame:
+    """Joint answers and phi coefficient of each pair of symptom columns answered by the same subjects.
+
+    Each task multiplies the answers of its subjects into one table of counts
+    per pair, so no row per subject and pair is ever made.
+    """
+    names = sorted(c for c in matrix.columns if c != "usubjid")
+    counts = ["n_both", "n_only_a", "n_only_b", "n_neither"]
+    first, second = np.triu_indices(len(names), k=1)
+
+    def count_pairs(batches):
+        total = np.zeros((4, len(first)), dtype="int64")
+        for batch in batches:
+            answers = batch.to_numpy()
+            yes, no = (answers == 1).astype("float64"), (answers == 0).astype("float64")
+            for i, (a, b) in enumerate([(yes, yes), (yes, no), (no, yes), (no, no)]):
+                total[i] += (a.T @ b)[first, second].astype("int64")
+        met = total.sum(axis=0) > 0
+        labels = np.array(names, dtype=object)
+        yield pd.DataFrame({"symptom_a": labels[first[met]], "symptom_b": labels[second[met]],
+                            **dict(zip(counts, total[:, met]))})
+
+    schema = "symptom_a string, symptom_b string, " + ", ".join(f"{c} bigint" for c in counts)
+    answers = matrix.select(*[F.coalesce(F.col(f"`{c}`").cast("tinyint"), F.lit(-1).cast("tinyint")).alias(f"c{i}")
+                              for i, c in enumerate(names)])
+    pairs = answers.mapInPandas(count_pairs, schema) if names else matrix.sparkSession.createDataFrame([], schema)
+    pairs = pairs.groupBy("symptom_a", "symptom_b").agg(*[F.sum(c).alias(c) for c in counts])
+    both, only_a, only_b, neither = (F.col(c).cast("double") for c in counts)
+    margins = (both + only_a) * (only_b + neither) * (both + only_b) * (only_a + neither)
+    return pairs.withColumn("phi", F.when(margins > 0, (both * neither - only_a * only_b) / F.sqrt(margins)))
+
+
 def symptom_prevalence_by_age_band(flags: DataFrame, spine: DataFrame) -> DataFrame:
     """Prevalence of each common admission symptom per ten-year age band."""
     rows = flags.join(spine.select("usubjid", "slider_agegp10"), "usubjid", "inner")

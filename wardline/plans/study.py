@@ -8,12 +8,13 @@ that every consumer reads the same written data.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.derive import age_band_columns, epi_week_columns
+from wardline.operators.derive import age_band_columns, embargo_expr, epi_week_columns
 from wardline.operators.cleaning import cap_age
 from wardline.functions.dates import admission_date
 from wardline.plans import demographics as dm_plan
@@ -23,24 +24,61 @@ from wardline.plans import microbiology as mb_plan
 from wardline.plans import patient as pt_plan
 from wardline.plans import symptoms as sa_plan
 from wardline.plans import treatments as in_plan
+from wardline.plans.vocabulary import (COMORBIDITY_MINIMUM, DATA_PULL_DATE, EMBARGO_DAYS, SYMPTOM_MINIMUM,
+                                       TREATMENT_MINIMUM)
 from wardline.session import materialise
-from wardline.sources.tables import read_table
+from wardline.sources.schemas import DOMAIN_SCHEMAS
+from wardline.sources.tables import read_csv_table, read_table
+
+
+@dataclass(frozen=True)
+class RunParameters:
+    """What changes from one run to the next, given once for the whole run.
+
+    With ``exported_before`` (a date) only records exported before midnight UTC
+    of that day are read. With ``exports`` the domain tables come from headed
+    CSV exports ``<exports>/<table>.csv`` instead of the snapshot folder.
+    """
+
+    pull_date: str = DATA_PULL_DATE
+    embargo_days: int = EMBARGO_DAYS
+    comorbidity_minimum: int = COMORBIDITY_MINIMUM
+    symptom_minimum: int = SYMPTOM_MINIMUM
+    treatment_minimum: int = TREATMENT_MINIMUM
+    exported_before: str | None = None
+    exports: str | None = None
+
+
+DEFAULT_RUN = RunParameters()
 
 
 class Study:
     """Tables of one snapshot folder and the stages derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run: RunParameters = DEFAULT_RUN):
         self.spark = spark
         self.root = root
+        self.run = run
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """The named table of this snapshot, read once with its declared schema."""
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.root, name)
+            self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def _read(self, name: str) -> DataFrame:
+        if name not in DOMAIN_SCHEMAS:
+            return read_table(self.spark, self.root, name)
+        if self.run.exports:
+            rows = read_csv_table(self.spark, f"{self.run.exports}/{name}.csv", name, multi_line=True)
+        else:
+            rows = read_table(self.spark, self.root, name)
+        if self.run.exported_before is None:
+            return rows
+        midnight = F.lit(f"{self.run.exported_before}T00:00:00Z").cast("timestamp")
+        return rows.where(F.col("extracted_at") < midnight)
+
     # ---- lookups and spine ----------------------------------------------------
     @cached_property
     def country_lookup(self) -> DataFrame:
@@ -104,6 +142,12 @@ class Study:
         return materialise(ho_plan.icu_admission_block(self.table("encounters")),
                            "icu_admission_block")
 
+    @cached_property
+    def embargo_flags(self) -> DataFrame:
+        """Whether admission falls within the embargo period before the pull date."""
+        embargo = embargo_expr("admit_date", self.run.pull_date, self.run.embargo_days)
+        return self.spine.select("usubjid", "admit_date", embargo.alias("embargo_length"))
+
     @cached_property
     def followup_flags(self) -> DataFrame:
         """Subjects hospitalised according to their follow-up record."""
@@ -124,12 +168,22 @@ class Study:
     @cached_property
     def comorbidities(self) -> list[str]:
         """Common medical-history terms."""
-        return sa_plan.common_comorbidities(self.clinical_terms)
+        return sa_plan.common_comorbidities(self.clinical_terms, self.run.comorbidity_minimum)
 
     @cached_property
     def symptoms(self) -> list[str]:
         """Common admission symptom terms."""
-        return sa_plan.common_symptoms(self.clinical_terms_fup)
+        return sa_plan.common_symptoms(self.clinical_terms_fup, self.run.symptom_minimum)
+
+    @cached_property
+    def comorbidity_flags(self) -> DataFrame:
+        """Long comorbidity answers of common terms."""
+        return sa_plan.comorbidity_flags(self.clinical_terms, common=self.comorbidities)
+
+    @cached_property
+    def symptom_flags(self) -> DataFrame:
+        """Long admission-symptom answers of common terms."""
+        return sa_plan.symptom_flags(self.clinical_terms_fup, common=self.symptoms)
 
     @cached_property
     def comorbidity_matrix(self) -> DataFrame:
@@ -141,6 +195,11 @@ class Study:
         """Onset, diagnosis, symptomatic status and symptoms_* per subject."""
         return sa_plan.symptom_block(self.clinical_terms_fup, common=self.symptoms)
 
+    @cached_property
+    def symptomatic_status(self) -> DataFrame:
+        """Whether any admission symptom was present."""
+        return sa_plan.symptomatic_status(self.clinical_terms)
+
     # ---- treatments ---------------------------------------------------------
     @cached_property
     def treatments(self) -> DataFrame:
@@ -151,12 +210,17 @@ class Study:
     @cached_property
     def common_treatments(self) -> list[str]:
         """Common treatments for the treat_* matrix."""
-        return in_plan.common_treatments(self.treatments)
+        return in_plan.common_treatments(self.treatments, self.run.treatment_minimum)
 
     @cached_property
     def common_icu_treatments(self) -> list[str]:
         """Common dated treatments for the icu_treat_* matrix."""
-        return in_plan.common_icu_treatments(self.treatments)
+        return in_plan.common_icu_treatments(self.treatments, self.run.treatment_minimum)
+
+    @cached_property
+    def treatment_flags(self) -> DataFrame:
+        """Long answers of common treatments."""
+        return in_plan.treatment_flags(self.treatments, common=self.common_treatments)
 
     @cached_property
     def treatment_block(self) -> DataFrame:
@@ -169,6 +233,11 @@ class Study:
         return in_plan.icu_treatment_block(self.treatments, self.icu_admission_block,
                                            common=self.common_icu_treatments)
 
+    @cached_property
+    def any_oxygen_flag(self) -> DataFrame:
+        """Whether oxygen or ventilatory support was given during the stay."""
+        return in_plan.any_oxygen_flag(self.treatments)
+
     @cached_property
     def ventilation_duration(self) -> DataFrame:
         """First readable ventilation durations per subject."""
@@ -187,7 +256,8 @@ class Study:
     @cached_property
     def preprocessed(self) -> DataFrame:
         """Patient table with derived variables and trimming (written once)."""
-        return materialise(pt_plan.preprocess_patient_table(self.patient_table), "preprocessed")
+        return materialise(pt_plan.preprocess_patient_table(self.patient_table, self.run.pull_date,
+                                                            self.run.embargo_days), "preprocessed")
 
     @cached_property
     def analysis_table(self) -> DataFrame:

@@ -16,7 +16,7 @@ from wardline.operators.cleaning import (decode_values, filter_records, override
 from wardline.functions.rules import with_word_boundaries
 from wardline.operators.dictionary import TermDictionary, build_dictionary, harmonise
 from wardline.operators.ranking import common_terms, first_record, preferred_record
-from wardline.operators.reshape import pivot_columns
+from wardline.operators.reshape import pivot_features
 from wardline.plans.vocabulary import (CLINICAL_TERM_STAGES, COMORBIDITY_MINIMUM, FOLLOWUP_STUDY,
                                        SA_ACUTE_ILLNESS, SA_ADMISSION, SA_CATEGORIES,
                                        SA_CLINICAL_DIAGNOSIS, SA_MEDICAL_HISTORY, SYMPTOM_MINIMUM)
@@ -86,20 +86,21 @@ def followup_cohort_counts(terms: DataFrame) -> DataFrame:
 
 # ---- comorbidities -----------------------------------------------------------------
 
-def _history_rows(terms: DataFrame) -> DataFrame:
+def history_rows(terms: DataFrame) -> DataFrame:
+    """Medical-history answers, before the minimum count."""
     return terms.filter((F.col("sacat") == SA_MEDICAL_HISTORY) & F.col("saterm").isNotNull())
 
 
 def common_comorbidities(terms: DataFrame, minimum: int = COMORBIDITY_MINIMUM) -> list[str]:
     """Sorted medical-history terms with at least ``minimum`` answers."""
-    return common_terms(_history_rows(terms), "saterm", minimum)
+    return common_terms(history_rows(terms), "saterm", minimum)
 
 
 def comorbidity_flags(terms: DataFrame, minimum: int = COMORBIDITY_MINIMUM,
                       common: list[str] | None = None) -> DataFrame:
     """Long comorbidity answers of common medical-history terms."""
     common = common_comorbidities(terms, minimum) if common is None else common
-    return (_history_rows(terms).filter(F.col("saterm").isin(common))
+    return (history_rows(terms).filter(F.col("saterm").isin(common))
             .select("usubjid", F.concat(F.lit("comorbid_"), F.col("saterm")).alias("variable"),
                     F.col("saoccur").alias("value")))
 
@@ -108,10 +109,8 @@ def comorbidity_matrix(terms: DataFrame, minimum: int = COMORBIDITY_MINIMUM,
                        common: list[str] | None = None) -> DataFrame:
     """Wide comorbid_* block, one boolean column per common term."""
     common = common_comorbidities(terms, minimum) if common is None else common
-    rows = _history_rows(terms).filter(F.col("saterm").isin(common))
-    if not common:
-        return rows.select("usubjid").distinct()
-    return rows.groupBy("usubjid").agg(*pivot_columns("saterm", "saoccur", common, "comorbid_"))
+    rows = history_rows(terms).filter(F.col("saterm").isin(common))
+    return pivot_features(rows, "usubjid", "saterm", "saoccur", common, "comorbid_")
 
 
 # ---- admission symptoms ------------------------------------------------------------
@@ -194,26 +193,21 @@ def symptom_block(terms_fup: DataFrame, minimum: int = SYMPTOM_MINIMUM,
                   common: list[str] | None = None) -> DataFrame:
     """Onset day, clinical diagnosis, symptomatic status and symptoms_* per subject.
 
-    The full outer merge of the four parts is one aggregate over the
-    harmonised rows: each part is a conditional aggregate, and a subject is
-    kept when it has rows for at least one part.
+    The first three are one aggregate over the harmonised rows; the pivoted
+    answers join it on the subject, by which both are already partitioned.
     """
     common = common_symptoms(terms_fup, minimum) if common is None else common
     onset_c = _onset_rows()
     diag_c = F.col("sacat") == SA_CLINICAL_DIAGNOSIS
     sympt_c = _symptomatic_rows()
-    matrix_c = symptom_row_condition() & F.col("saterm").isin(common)
-    rows = terms_fup.filter(onset_c | diag_c | sympt_c | matrix_c)
     # The first positive admission record by record number (unique per record).
     onset = F.min_by(F.when(onset_c, F.col("sastdy")), F.when(onset_c, F.col("recno")))
-    aggs = [
+    status = terms_fup.filter(onset_c | diag_c | sympt_c).groupBy("usubjid").agg(
         onset.alias("date_onset"),
         F.max(F.when(diag_c, _diagnosis_answer())).alias("clin_diag_covid_19"),
-        F.max(F.when(sympt_c, _symptomatic_answer())).alias("symptomatic"),
-    ]
-    aggs += [F.max(F.when(matrix_c & (F.col("saterm") == t), F.col("saoccur"))).alias(f"symptoms_{t}")
-             for t in common]
-    return rows.groupBy("usubjid").agg(*aggs)
+        F.max(F.when(sympt_c, _symptomatic_answer())).alias("symptomatic"))
+    answers = terms_fup.filter(symptom_row_condition() & F.col("saterm").isin(common))
+    return status.join(pivot_features(answers, "usubjid", "saterm", "saoccur", common, "symptoms_"), "usubjid", "full")
 
 
 

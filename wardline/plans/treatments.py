@@ -16,7 +16,7 @@ from wardline.functions.text import YES_NO, duration_number
 from wardline.operators.cleaning import decode_values, filter_records, prefer_coded_term
 from wardline.operators.dictionary import TermDictionary, build_dictionary, harmonise
 from wardline.operators.ranking import common_terms, first_record
-from wardline.operators.reshape import pivot_columns
+from wardline.operators.reshape import pivot_features
 from wardline.session import materialise
 from wardline.plans.vocabulary import (OXYGEN_GROUP, TREATMENT_CATEGORY_RULES, TREATMENT_EXCLUDED,
                                        TREATMENT_MINIMUM, TREATMENT_STAGES)
@@ -120,9 +120,7 @@ def treatment_matrix(treat: DataFrame, minimum: int = TREATMENT_MINIMUM,
     """Wide treat_* block, one boolean column per common treatment."""
     common = common_treatments(treat, minimum) if common is None else common
     rows = treat.filter(F.col("treatment").isin(common))
-    if not common:
-        return rows.select("usubjid").distinct()
-    return rows.groupBy("usubjid").agg(*pivot_columns("treatment", "inoccur", common, "treat_"))
+    return pivot_features(rows, "usubjid", "treatment", "inoccur", common, "treat_")
 
 
 VENTILATION_KINDS = {"invasive_ventilation": "dur_imv", "non_invasive_ventilation": "dur_niv"}
@@ -146,19 +144,14 @@ def treatment_block(treat: DataFrame, minimum: int = TREATMENT_MINIMUM,
                     common: list[str] | None = None) -> DataFrame:
     """treat_* matrix, any oxygen, day-1 oxygen and ventilation durations per subject.
 
-    The matrix and both oxygen flags are one aggregate over the records; the
-    durations (a first-record choice) are merged with a full outer join on
-    the subject, where both sides are already partitioned by subject.
+    The parts are merged with full outer joins on the subject, by which all
+    of them are already partitioned.
     """
-    common = common_treatments(treat, minimum) if common is None else common
-    matrix_c = F.col("treatment").isin(common)
-    rows = treat.filter(matrix_c | _oxygen())
-    aggs = [F.max(F.when(matrix_c & (F.col("treatment") == t), F.col("inoccur"))).alias(f"treat_{t}")
-            for t in common]
-    aggs += [F.max(F.when(_oxygen(), F.col("inoccur"))).alias("treat_oxygen_therapy"),
-             F.max(F.when(_oxygen() & _day1(), F.col("inoccur"))).alias("d1_oxygen_therapy")]
-    flags = rows.groupBy("usubjid").agg(*aggs)
-    return flags.join(ventilation_duration(treat), "usubjid", "full")
+    matrix = treatment_matrix(treat, minimum, common)
+    oxygen = treat.filter(_oxygen()).groupBy("usubjid").agg(
+        F.max("inoccur").alias("treat_oxygen_therapy"),
+        F.max(F.when(_day1(), F.col("inoccur"))).alias("d1_oxygen_therapy"))
+    return matrix.join(oxygen, "usubjid", "full").join(ventilation_duration(treat), "usubjid", "full")
 
 
 # ---- treatments in intensive care ----------------------------------------------
@@ -237,9 +230,7 @@ def icu_treatment_block(treat: DataFrame, icu: DataFrame, minimum: int = TREATME
     # rows are pivoted (at most one column per common treatment).
     long = materialise(icu_treatment_flags(treat, icu, minimum, common), "icu_treatment_flags")
     names = sorted(r[0] for r in long.select("variable").distinct().collect())
-    if not names:
-        return long.select("usubjid")
-    return long.groupBy("usubjid").agg(*pivot_columns("variable", "value", names))
+    return pivot_features(long, "usubjid", "variable", "value", names)
 
 
 def _treatment_term_dictionary_sql() -> str:

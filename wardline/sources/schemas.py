@@ -64,4 +64,5 @@ CLINICAL_DOMAINS = ("microbiology", "pregnancy", "vital_signs", "lab_results",
                     "dispositions", "encounters", "symptom_history", "interventions")
 
 # Columns a source may lack; they are added as typed nulls.
-OPTIONAL_COLUMNS = {"symptom_history": {"satpt"}}
+OPTIONAL_COLUMNS = {name: {"extracted_at"} for name in DOMAINS}
+OPTIONAL_COLUMNS["symptom_history"].add("satpt")

@@ -12,10 +12,11 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.session import materialise
 from wardline.sources.schemas import DOMAIN_SCHEMAS, LOOKUP_SCHEMAS, OPTIONAL_COLUMNS
 
 ALL_SCHEMAS = {**DOMAIN_SCHEMAS, **LOOKUP_SCHEMAS}
@@ -39,7 +40,7 @@ def _conform(df: DataFrame, name: str, from_text: bool) -> DataFrame:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         col = F.col(f"`{src}`")
-        if from_text:
+        if from_text and isinstance(df.schema[src].dataType, T.StringType):
             if isinstance(field.dataType, T.StringType):
                 col = F.when(col.isNull(), F.lit("")).when(col == "NA", F.lit(None)).otherwise(col)
             else:
@@ -56,17 +57,41 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return _conform(spark.read.parquet(table_path(root, name)), name, from_text=False)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headed CSV export of table ``name`` with its declared schema.
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+    """Read headed CSV exports of table ``name`` (a file, or a folder of files) with its declared schema.
 
-    The file must carry ``recno`` (the source record number) so that file
-    order stays reproducible across splits and re-reads.
+    Exports without record numbers get them from file order, see
+    ``number_rows``. Set ``multi_line`` for exports with line breaks inside
+    cells; each file is then read by one task.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, nullValue=None,
-                         emptyValue="", escape='"', multiLine=True)
+    raw = spark.read.csv(path, header=True, inferSchema=False, emptyValue="", escape='"', multiLine=multi_line)
+    if "recno" not in (c.lower() for c in raw.columns):
+        raw = number_rows(raw, name)
     return _conform(raw, name, from_text=True)
 
 
+def number_rows(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan as ``recno``, increasing in order of file path and of rows within a file.
+
+    The rows are written with the file split they came from, so their numbers
+    stay the same however often they are read. A number is the byte position
+    of the split over all files plus the row's position in the split. No row
+    is shorter than one byte, hence numbers of different splits never meet.
+    """
+    placed = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"),
+                         F.col("_metadata.file_block_start").alias("_start"),
+                         F.monotonically_increasing_id().alias("_row"))
+    rows = materialise(placed, f"{name}_export")
+    splits = rows.groupBy("_file", "_size", "_start").agg(F.min("_row").alias("_first_row"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = splits.select("_file", "_size").distinct().select(
+        "_file", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    offsets = splits.join(files, "_file").select("_file", "_start",
+                                                 (F.col("_before") + F.col("_start") - F.col("_first_row")).alias("_shift"))
+    return (rows.join(offsets, ["_file", "_start"]).withColumn("recno", F.col("_row") + F.col("_shift"))
+            .drop("_file", "_size", "_start", "_row", "_shift"))
+
+
 def stage_domain_tables(spark: SparkSession, root: str, out_root: str,
                         names: tuple[str, ...] = tuple(DOMAIN_SCHEMAS)) -> DataFrame:
     """Stage each domain table unchanged as Parquet below ``out_root``.

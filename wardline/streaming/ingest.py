@@ -30,7 +30,7 @@ from wardline.sources.schemas import DOMAIN_SCHEMAS
 
 BATCH_COLUMN = "batch_id"
 # Version of the sink layouts below; part of the job folders.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 @dataclass(frozen=True)
@@ -66,8 +66,8 @@ def source_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+def _write_batch(df: DataFrame, path: str, batch_id: int, *folders: str) -> None:
+    df.write.mode("overwrite").partitionBy(*folders).parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
 def _run(query_writer, paths: StreamPaths, handler, output_mode: str) -> None:
@@ -96,15 +96,13 @@ def current_state(updates: DataFrame, keys: list[str]) -> DataFrame:
 
 # ---- symptom records -----------------------------------------------------------------
 
-RECORD_SCHEMA = T.StructType([
-    T.StructField("recno", T.LongType()), T.StructField("usubjid", T.StringType()),
-    T.StructField("sacat", T.StringType()), T.StructField("saterm", T.StringType()),
-    T.StructField("occurred", T.BooleanType()), T.StructField("extracted_at", T.TimestampType()),
-])
-QUARANTINE_SCHEMA = T.StructType([
+RECORD_COLUMNS = ["recno", "usubjid", "sacat", "saterm", "occurred", "extracted_at"]
+QUARANTINE_COLUMNS = ["recno", "usubjid", "sacat", "saterm", "saoccur", "extracted_at"]
+ANSWER_SCHEMA = T.StructType([
     T.StructField("recno", T.LongType()), T.StructField("usubjid", T.StringType()),
     T.StructField("sacat", T.StringType()), T.StructField("saterm", T.StringType()),
     T.StructField("saoccur", T.StringType()), T.StructField("extracted_at", T.TimestampType()),
+    T.StructField("occurred", T.BooleanType()), T.StructField("readable", T.BooleanType()),
 ])
 
 
@@ -112,33 +110,24 @@ def stage_symptom_records(stream: DataFrame, paths: StreamPaths) -> None:
     """Decode answers, quarantine undecodable ones, write each record once.
 
     Records are deduplicated on ``recno`` across batches (state keeps only
-    the seen record numbers); decodable answers go to ``records`` and the
-    rest to ``quarantine``.
+    the seen record numbers). One write puts decodable answers and the rest in
+    folders of their own (``readable=true`` and ``readable=false``).
     """
     rows = (stream.dropDuplicates(["recno"])
-            .select("recno", "usubjid", "sacat", "saterm", "saoccur", "extracted_at",
-                    yes_no("saoccur").alias("occurred")))
-    records_path, quarantine_path = paths.sink("records"), paths.sink("quarantine")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch(batch.filter(F.col("occurred").isNotNull())
-                     .select(*RECORD_SCHEMA.fieldNames()), records_path, batch_id)
-        _write_batch(batch.filter(F.col("occurred").isNull())
-                     .select(*QUARANTINE_SCHEMA.fieldNames()), quarantine_path, batch_id)
-        batch.unpersist()
-
-    _run(rows, paths, handle, "append")
+            .select(*QUARANTINE_COLUMNS, yes_no("saoccur").alias("occurred"))
+            .withColumn("readable", F.col("occurred").isNotNull()))
+    sink = paths.sink("answers")
+    _run(rows, paths, lambda batch, bid: _write_batch(batch, sink, bid, "readable"), "append")
 
 
 def staged_symptom_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """All decodable symptom records written so far."""
-    return read_sink(spark, paths.sink("records"), RECORD_SCHEMA).drop(BATCH_COLUMN)
+    return read_sink(spark, paths.sink("answers"), ANSWER_SCHEMA).where("readable").select(*RECORD_COLUMNS)
 
 
 def quarantined_symptom_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """All undecodable symptom records written so far."""
-    return read_sink(spark, paths.sink("quarantine"), QUARANTINE_SCHEMA).drop(BATCH_COLUMN)
+    return read_sink(spark, paths.sink("answers"), ANSWER_SCHEMA).where("not readable").select(*QUARANTINE_COLUMNS)
 
 
 # ---- ICU status ----------------------------------------------------------------------
