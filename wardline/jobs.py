@@ -250,7 +250,7 @@ def icu_treatment_block(spark, root, run=DEFAULT_RUN):
 
 def patient_table(spark, root, run=DEFAULT_RUN):
     """Demographics left-joined to all feature blocks; published as a table."""
-    return publish(spark, root, "patient_table", Study(spark, root, run).patient_table)
+    return publish(spark, root, "patient_table", Study(spark, root, run).patient_rows)
 
 
 def preprocess_patient_table(spark, root, run=DEFAULT_RUN):

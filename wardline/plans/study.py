@@ -8,12 +8,15 @@ that every consumer reads the same written data.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline import __version__
 from wardline.operators.derive import age_band_columns, embargo_expr, epi_week_columns
 from wardline.operators.cleaning import cap_age
 from wardline.functions.dates import admission_date
@@ -24,11 +27,13 @@ from wardline.plans import microbiology as mb_plan
 from wardline.plans import patient as pt_plan
 from wardline.plans import symptoms as sa_plan
 from wardline.plans import treatments as in_plan
-from wardline.plans.vocabulary import (COMORBIDITY_MINIMUM, DATA_PULL_DATE, EMBARGO_DAYS, SYMPTOM_MINIMUM,
-                                       TREATMENT_MINIMUM)
-from wardline.session import materialise
+from wardline.plans.vocabulary import (CLINICAL_TERM_STAGES, COMORBIDITY_MINIMUM, DATA_PULL_DATE, EMBARGO_DAYS,
+                                       SYMPTOM_MINIMUM, TREATMENT_CATEGORY_RULES, TREATMENT_MINIMUM,
+                                       TREATMENT_STAGES)
+from wardline.session import materialise, path_exists, work_path
 from wardline.sources.schemas import DOMAIN_SCHEMAS
-from wardline.sources.tables import read_csv_table, read_table
+from wardline.sources.tables import (read_csv_table, read_current, read_table, source_state, table_path,
+                                     write_stage)
 
 
 @dataclass(frozen=True)
@@ -79,6 +84,17 @@ class Study:
         midnight = F.lit(f"{self.run.exported_before}T00:00:00Z").cast("timestamp")
         return rows.where(F.col("extracted_at") < midnight)
 
+    def _shared(self, name: str, table: str, rules: list, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A stage built from one domain table, reused by later runs while its source files and rules are the same."""
+        if self.run.exports:
+            return materialise(build(self.table(table)), name)
+        state = source_state(self.spark, [table_path(self.root, table)])
+        key = repr((__version__, table_path(self.root, table), state, self.run.exported_before, rules))
+        path = work_path(self.spark, "shared", f"{name}-{hashlib.sha256(key.encode()).hexdigest()[:24]}")
+        if path_exists(self.spark, f"{path}/written/_SUCCESS"):
+            return read_current(self.spark, path)
+        return write_stage(build(self.table(table)), path)
+
     # ---- lookups and spine ----------------------------------------------------
     @cached_property
     def country_lookup(self) -> DataFrame:
@@ -157,8 +173,8 @@ class Study:
     @cached_property
     def clinical_terms(self) -> DataFrame:
         """Harmonised symptom and comorbidity answers (written once)."""
-        return materialise(sa_plan.harmonized_clinical_terms(self.table("symptom_history")),
-                           "clinical_terms")
+        return self._shared("clinical_terms", "symptom_history", CLINICAL_TERM_STAGES,
+                            sa_plan.harmonized_clinical_terms)
 
     @cached_property
     def clinical_terms_fup(self) -> DataFrame:
@@ -204,8 +220,8 @@ class Study:
     @cached_property
     def treatments(self) -> DataFrame:
         """Harmonised treatment records (written once)."""
-        return materialise(in_plan.harmonized_treatments(self.table("interventions")),
-                           "treatments")
+        return self._shared("treatments", "interventions", [TREATMENT_CATEGORY_RULES, TREATMENT_STAGES],
+                            in_plan.harmonized_treatments)
 
     @cached_property
     def common_treatments(self) -> list[str]:
@@ -245,19 +261,23 @@ class Study:
 
     # ---- assembled tables -----------------------------------------------------
     @cached_property
-    def patient_table(self) -> DataFrame:
-        """Spine left-joined to all blocks (written once)."""
+    def patient_rows(self) -> DataFrame:
+        """Spine left-joined to all blocks."""
         blocks = [self.microbiology_block, self.comorbidity_matrix, self.pregnancy_flags,
                   self.symptom_block, self.treatment_block, self.icu_admission_block,
                   self.icu_treatment_block, self.laboratory_block, self.vital_signs_block,
                   self.outcome_block]
-        return materialise(pt_plan.patient_table(self.demographics_block, blocks), "patient_table")
+        return pt_plan.patient_table(self.demographics_block, blocks)
+
+    @cached_property
+    def patient_table(self) -> DataFrame:
+        """The patient rows, written once for several consumers."""
+        return materialise(self.patient_rows, "patient_table")
 
     @cached_property
     def preprocessed(self) -> DataFrame:
-        """Patient table with derived variables and trimming (written once)."""
-        return materialise(pt_plan.preprocess_patient_table(self.patient_table, self.run.pull_date,
-                                                            self.run.embargo_days), "preprocessed")
+        """Patient table with derived variables and trimming."""
+        return pt_plan.preprocess_patient_table(self.patient_table, self.run.pull_date, self.run.embargo_days)
 
     @cached_property
     def analysis_table(self) -> DataFrame:

@@ -69,6 +69,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "wardline", *parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on its file system."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut the lineage of ``df`` by writing it as Parquet in the shared folder.
 

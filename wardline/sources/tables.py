@@ -138,3 +138,11 @@ def read_domain(spark: SparkSession, path: str, domain: str) -> DataFrame:
     if path.lower().endswith(".csv"):
         return read_csv_table(spark, path, domain)
     return _conform(spark.read.parquet(path), domain, from_text=False)
+
+
+def source_state(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the paths, sizes and modification times of all files below ``paths``; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    total, count = files.agg(F.sum(marks), F.count(F.lit(1))).first()
+    return f"{count}-{total}"
