@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 from wardline.llm import decontamination, jobs, language, near_duplicates, packing
 from wardline.session import materialise
 
-# Below this cosine a text resembles no known language. Texts in unknown letters vary around zero by
-# 0.03; texts of a few words have few letter triples and may score below 0.1 in their own language.
+# Below this cosine a text resembles no known language. The cosine of any text is off by 0.03 or so.
 LEAST_LIKENESS = 0.05
+# A text with fewer different letter triples may score that low in its own language, and is kept. With
+# this many, texts in a known language score above 0.4.
+LEAST_VARIETY = 80
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those that resemble none of the labelled languages."""
-    found = language.predict_language(docs, language.learn_profiles(docs))
+    """Drop documents without letters, and longer ones that resemble none of the labelled languages."""
+    found = language.predict_language(docs, language.learn_profiles(docs), with_variety=True)
     return found.where((F.col("lang_pred") != language.UNDETERMINED)
-                       & (F.col("score") >= LEAST_LIKENESS)).select(docs.columns)
+                       & ((F.col("score") >= LEAST_LIKENESS) | (F.col("variety") < LEAST_VARIETY))
+                       ).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

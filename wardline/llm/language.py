@@ -99,29 +99,35 @@ def learn_profiles(docs: DataFrame, label: str = "lang", text: str = "text") ->
     return {r["language"]: np.array([x["col"] for x in r["vector"]]) for r in rows}
 
 
-def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text") -> DataFrame:
+def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text",
+                     with_variety: bool = False) -> DataFrame:
     """Add ``lang_pred``, the closest language, and ``score``, its cosine, to every row.
 
     The whole text is compared. A text that is null or has no letter is
-    ``und`` with score 0, as is every text if no language was learned. Existing
-    columns of these two names are replaced.
+    ``und`` with score 0, as is every text if no language was learned. With
+    ``with_variety`` also adds ``variety``, the number of different letter
+    triples, where rare ones beside often repeated ones hardly count. Existing
+    columns of the added names are replaced.
     """
+    added = ["lang_pred", "score", *(["variety"] if with_variety else [])]
     names = sorted(profiles)
     units = np.array([profiles[n] / (np.linalg.norm(profiles[n]) or 1) for n in names]).reshape(-1, DIMENSIONS)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, variety double")
     def closest(column: pd.Series) -> pd.DataFrame:
         texts, found = column.tolist(), []
         for some in blocks(texts, each=_PER_TEXT):
             counts, vectors, has_letter = triples(texts[some])
             sums = (counts @ vectors).astype(np.float64)
             cosines = sums @ units.T / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
-            for own, letters in zip(cosines, has_letter):
+            varieties = counts.sum(axis=1) ** 2 / np.maximum(np.square(counts).sum(axis=1), 1)
+            for own, letters, variety in zip(cosines, has_letter, varieties.tolist()):
                 if names and letters:
-                    found.append((names[own.argmax()], float(min(max(own.max(), 0.0), 1.0))))
+                    found.append((names[own.argmax()], float(min(max(own.max(), 0.0), 1.0)), variety))
                 else:
-                    found.append((UNDETERMINED, 0.0))
-        return pd.DataFrame(found, columns=["lang_pred", "score"])
+                    found.append((UNDETERMINED, 0.0, variety))
+        return pd.DataFrame(found, columns=["lang_pred", "score", "variety"])
 
-    columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.withColumn("closest_language", closest(F.col(text))).select(*columns, "closest_language.*")
+    columns = [c for c in docs.columns if c not in added]
+    return docs.withColumn("closest_language", closest(F.col(text))).select(
+        *columns, *[f"closest_language.{c}" for c in added])
