@@ -39,8 +39,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the token ids of all remaining documents into training sequences."""
-    return packing.pack_documents(docs, jobs.vocabulary("byte_bpe_50k.json"), jobs.SEQUENCE_TOKENS)
+    """Pack the token ids of all remaining documents into training sequences.
+
+    Each row holds the ``ids`` of one piece and its place in its sequence.
+    """
+    return packing.pack_documents(docs, jobs.vocabulary("byte_bpe_50k.json"), jobs.SEQUENCE_TOKENS, keep_ids=True)
 
 
 STAGES = [

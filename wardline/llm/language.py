@@ -120,7 +120,7 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str
             counts, vectors, has_letter = triples(texts[some])
             sums = (counts @ vectors).astype(np.float64)
             cosines = sums @ units.T / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
-            varieties = counts.sum(axis=1) ** 2 / np.maximum(np.square(counts).sum(axis=1), 1)
+            varieties = counts.sum(axis=1) ** 2 / np.maximum(np.einsum("ij,ij->i", counts, counts), 1)
             for own, letters, variety in zip(cosines, has_letter, varieties.tolist()):
                 if names and letters:
                     found.append((names[own.argmax()], float(min(max(own.max(), 0.0), 1.0)), variety))

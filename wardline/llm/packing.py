@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline.llm.hashing import blocks
 from wardline.llm.ranges import shuffle_parts
 from wardline.llm.tokens import document_ids
 from wardline.session import materialise
@@ -28,19 +29,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, key: str = "do
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, pieces = [], []
-            for row, ids in enumerate(document_ids(vocabulary, batch.column(1).to_pylist())):
-                for start in range(0, len(ids), capacity):
-                    piece = ids[start:start + capacity].tobytes()
-                    rows.append(row)
-                    pieces.append((start, len(piece) // 4, zlib.crc32(piece), len(ids),
-                                   *([piece] if keep_ids else [])))
-            columns = list(zip(*pieces)) or [()] * (5 if keep_ids else 4)
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-            arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-            names = ["start", "length", "ids_crc32", "doc_tokens", "ids"][:len(arrays)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *arrays], ["key", *names])
+            texts = batch.column(1).to_pylist()
+            for some in blocks(texts):
+                rows, pieces = [], []
+                for row, ids in enumerate(document_ids(vocabulary, texts[some]), some.start):
+                    for start in range(0, len(ids), capacity):
+                        piece = ids[start:start + capacity].tobytes()
+                        rows.append(row)
+                        pieces.append((start, len(piece) // 4, zlib.crc32(piece), len(ids),
+                                       *([piece] if keep_ids else [])))
+                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                arrays = [pa.array(c, t) for c, t in zip(zip(*pieces), types)]
+                names = ["start", "length", "ids_crc32", "doc_tokens", "ids"][:len(arrays)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows, pa.int64())), *arrays], ["key", *names])
 
     schema = f"key {key_type}, start long, length int, ids_crc32 long, doc_tokens long"
     return source.mapInArrow(cut, schema + (", ids binary" if keep_ids else ""))
