@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from wardline import jobs
-from wardline.plans.study import DEFAULT_RUN
+from wardline.plans.study import DEFAULT_RUN, Study
 from wardline.sources.tables import read_csv_table
 
 
@@ -34,6 +34,20 @@ def test_cells_survive(spark, scratch):
     assert (row["dscdstdy"], row["dsdy"], row["dsstdy"]) == (None, 3, None)
 
 
+def test_large_exports_are_split_unless_cells_hold_line_breaks(spark, scratch):
+    with open(f"{scratch}/microbiology.csv", "w") as out:
+        out.write("RECNO,USUBJID,MBTESTCD,MBTSTDTL,MBSTRESC,MBDY\n")
+        out.writelines(f"{i},S_{i:05d},RSV,DETECTION,NEGATIVE,{i}\n" for i in range(3000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        parts = [Study(spark, scratch, replace(DEFAULT_RUN, exports=scratch, **more)).table("microbiology")
+                 .rdd.getNumPartitions() for more in ({}, {"multi_line": True})]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts[0] > 5 and parts[1] == 1
+
+
 def test_first_records_equal_those_of_the_numbered_table(spark, small, scratch):
     labs = spark.read.parquet(f"{small}/lab_results.parquet").orderBy("recno").drop("recno", "extracted_at")
     labs.na.fill("NA").write.csv(f"{scratch}/lab_results.csv", header=True, emptyValue="", nullValue="NA", escape='"',

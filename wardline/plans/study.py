@@ -42,7 +42,9 @@ class RunParameters:
 
     With ``exported_before`` (a date) only records exported before midnight UTC
     of that day are read. With ``exports`` the domain tables come from headed
-    CSV exports ``<exports>/<table>.csv`` instead of the snapshot folder.
+    CSV exports ``<exports>/<table>.csv`` instead of the snapshot folder. Set
+    ``multi_line`` if their cells hold line breaks; each file is then read by a
+    single task.
     """
 
     pull_date: str = DATA_PULL_DATE
@@ -52,6 +54,7 @@ class RunParameters:
     treatment_minimum: int = TREATMENT_MINIMUM
     exported_before: str | None = None
     exports: str | None = None
+    multi_line: bool = False
 
 
 DEFAULT_RUN = RunParameters()
@@ -76,7 +79,8 @@ class Study:
         if name not in DOMAIN_SCHEMAS:
             return read_table(self.spark, self.root, name)
         if self.run.exports:
-            rows = read_csv_table(self.spark, f"{self.run.exports}/{name}.csv", name, multi_line=True)
+            rows = read_csv_table(self.spark, f"{self.run.exports}/{name}.csv", name,
+                                  multi_line=self.run.multi_line)
         else:
             rows = read_table(self.spark, self.root, name)
         if self.run.exported_before is None:
