@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import (decontamination, extraction, language, near_duplicates, ngram_model, packing,
-                          sharding, token_files)
+from wardline.llm import (decontamination, exact_duplicates, extraction, fill_in_middle, importance_sampling,
+                          language, near_duplicates, ngram_model, packing, sharding, token_files)
 from wardline.session import work_path
 
 SHARDS = 24
@@ -97,3 +97,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for filling in its middle; return digests of the result and of the text rebuilt from it."""
+    shaped = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return shaped.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                         digest(F.col("output")).alias("output_sha256"),
+                         digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, those that resemble the benchmark's texts with better chances."""
+    return importance_sampling.draw_by_likeness(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which one of those with the same text stays."""
+    return exact_duplicates.exact_duplicates(_table(spark, folder, "documents"))
