@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from wardline import jobs
 from wardline.plans.study import DEFAULT_RUN, Study
-from wardline.sources.tables import read_csv_table
+from wardline.sources.tables import read_csv_table, read_domain
 
 
 def test_rows_are_numbered_in_file_order_over_splits(spark, scratch):
@@ -29,7 +29,7 @@ def test_cells_survive(spark, scratch):
     with open(f"{scratch}/x.csv", "w", newline="") as out:
         out.write('USUBJID,DSTERM,DSDECOD,DSMODIFY,DSCDSTDY,DSDY,DSSTDY\n'
                   'S_1,"died, at ""home""\nlater",, padded ,NA,3,\n')
-    row = read_csv_table(spark, f"{scratch}/x.csv", "dispositions", multi_line=True).first()
+    row = read_domain(spark, f"{scratch}/x.csv", "dispositions").first()
     assert (row["dsterm"], row["dsdecod"], row["dsmodify"]) == ('died, at "home"\nlater', "", " padded ")
     assert (row["dscdstdy"], row["dsdy"], row["dsstdy"]) == (None, 3, None)
 

@@ -2,6 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
+import wardline
+from wardline.operators import dictionary
+from wardline.plans import study
 from wardline.plans.study import Study
 
 
@@ -14,3 +22,19 @@ def test_stage_is_reused_until_its_source_changes(spark, small, scratch):
     third = Study(spark, scratch).treatments
     assert set(third.inputFiles()).isdisjoint(first.inputFiles())
     assert third.count() > first.count()
+
+
+def test_a_change_of_the_harmonising_code_gives_a_new_stage(spark, small, scratch, monkeypatch):
+    shutil.copytree(Path(wardline.__file__).parent, f"{scratch}/code")
+    spark.read.parquet(f"{small}/interventions.parquet").write.parquet(f"{scratch}/interventions.parquet")
+    monkeypatch.setattr(study, "files", lambda package: Path(scratch, "code"))
+    changed = F.col("treatment").startswith("changed_")
+    study.code_state.cache_clear()
+    assert Study(spark, scratch).treatments.where(changed).isEmpty()
+    # The same change in the file and in the running code.
+    module = Path(scratch, "code/functions/text.py")
+    module.write_text(module.read_text().replace("F.lower(transliterate(c))", 'F.concat(F.lit("changed_"), F.lower(c))'))
+    monkeypatch.setattr(dictionary, "slugify", lambda c, profile: F.concat(F.lit("changed_"), F.lower(c)))
+    study.code_state.cache_clear()
+    assert not Study(spark, scratch).treatments.where(changed).isEmpty()
+    study.code_state.cache_clear()

@@ -11,12 +11,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline import __version__
 from wardline.operators.derive import age_band_columns, embargo_expr, epi_week_columns
 from wardline.operators.cleaning import cap_age
 from wardline.functions.dates import admission_date
@@ -27,9 +27,8 @@ from wardline.plans import microbiology as mb_plan
 from wardline.plans import patient as pt_plan
 from wardline.plans import symptoms as sa_plan
 from wardline.plans import treatments as in_plan
-from wardline.plans.vocabulary import (CLINICAL_TERM_STAGES, COMORBIDITY_MINIMUM, DATA_PULL_DATE, EMBARGO_DAYS,
-                                       SYMPTOM_MINIMUM, TREATMENT_CATEGORY_RULES, TREATMENT_MINIMUM,
-                                       TREATMENT_STAGES)
+from wardline.plans.vocabulary import (COMORBIDITY_MINIMUM, DATA_PULL_DATE, EMBARGO_DAYS, SYMPTOM_MINIMUM,
+                                       TREATMENT_MINIMUM)
 from wardline.session import materialise, path_exists, work_path
 from wardline.sources.schemas import DOMAIN_SCHEMAS
 from wardline.sources.tables import (read_csv_table, read_current, read_table, source_state, table_path,
@@ -42,9 +41,9 @@ class RunParameters:
 
     With ``exported_before`` (a date) only records exported before midnight UTC
     of that day are read. With ``exports`` the domain tables come from headed
-    CSV exports ``<exports>/<table>.csv`` instead of the snapshot folder. Set
-    ``multi_line`` if their cells hold line breaks; each file is then read by a
-    single task.
+    CSV exports ``<exports>/<table>.csv`` instead of the snapshot folder.
+    ``multi_line`` tells whether their cells hold line breaks; left out, each
+    export is searched for them.
     """
 
     pull_date: str = DATA_PULL_DATE
@@ -54,12 +53,23 @@ class RunParameters:
     treatment_minimum: int = TREATMENT_MINIMUM
     exported_before: str | None = None
     exports: str | None = None
-    multi_line: bool = False
+    multi_line: bool | None = None
 
 
 DEFAULT_RUN = RunParameters()
 
 
+@cache
+def code_state() -> str:
+    """Digest of the modules that turn domain tables into stages."""
+    digest = hashlib.sha256()
+    for folder in ("functions", "operators", "plans", "sources"):
+        for file in sorted(files("wardline").joinpath(folder).iterdir(), key=lambda f: f.name):
+            if file.name.endswith(".py"):
+                digest.update(file.name.encode() + file.read_bytes())
+    return digest.hexdigest()
+
+
 class Study:
     """Tables of one snapshot folder and the stages derived from them."""
 
@@ -88,12 +98,12 @@ class Study:
         midnight = F.lit(f"{self.run.exported_before}T00:00:00Z").cast("timestamp")
         return rows.where(F.col("extracted_at") < midnight)
 
-    def _shared(self, name: str, table: str, rules: list, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """A stage built from one domain table, reused by later runs while its source files and rules are the same."""
+    def _shared(self, name: str, table: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A stage built from one domain table, reused by later runs while its source files and the code are the same."""
         if self.run.exports:
             return materialise(build(self.table(table)), name)
         state = source_state(self.spark, [table_path(self.root, table)])
-        key = repr((__version__, table_path(self.root, table), state, self.run.exported_before, rules))
+        key = repr((code_state(), table_path(self.root, table), state, self.run.exported_before))
         path = work_path(self.spark, "shared", f"{name}-{hashlib.sha256(key.encode()).hexdigest()[:24]}")
         if path_exists(self.spark, f"{path}/written/_SUCCESS"):
             return read_current(self.spark, path)
@@ -177,8 +187,7 @@ class Study:
     @cached_property
     def clinical_terms(self) -> DataFrame:
         """Harmonised symptom and comorbidity answers (written once)."""
-        return self._shared("clinical_terms", "symptom_history", CLINICAL_TERM_STAGES,
-                            sa_plan.harmonized_clinical_terms)
+        return self._shared("clinical_terms", "symptom_history", sa_plan.harmonized_clinical_terms)
 
     @cached_property
     def clinical_terms_fup(self) -> DataFrame:
@@ -224,8 +233,7 @@ class Study:
     @cached_property
     def treatments(self) -> DataFrame:
         """Harmonised treatment records (written once)."""
-        return self._shared("treatments", "interventions", [TREATMENT_CATEGORY_RULES, TREATMENT_STAGES],
-                            in_plan.harmonized_treatments)
+        return self._shared("treatments", "interventions", in_plan.harmonized_treatments)
 
     @cached_property
     def common_treatments(self) -> list[str]:

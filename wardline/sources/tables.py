@@ -57,13 +57,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return _conform(spark.read.parquet(table_path(root, name)), name, from_text=False)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+def has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a line of text files holds an odd number of quotes, as where a quoted cell breaks over lines."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool | None = None) -> DataFrame:
     """Read headed CSV exports of table ``name`` (a file, or a folder of files) with its declared schema.
 
     Exports without record numbers get them from file order, see
-    ``number_rows``. Set ``multi_line`` for exports with line breaks inside
-    cells; each file is then read by one task.
+    ``number_rows``. If cells hold line breaks, each file must be read by one task;
+    otherwise large files are split over many. ``multi_line`` tells which it is.
+    Left out, the lines are searched for quotes that stay open.
     """
+    if multi_line is None:
+        multi_line = has_open_quotes(spark, path)
     raw = spark.read.csv(path, header=True, inferSchema=False, emptyValue="", escape='"', multiLine=multi_line)
     if "recno" not in (c.lower() for c in raw.columns):
         raw = number_rows(raw, name)
@@ -133,10 +142,13 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{version}")
 
 
-def read_domain(spark: SparkSession, path: str, domain: str) -> DataFrame:
-    """Read one domain table from a Parquet file or folder, or a headed ``.csv`` export."""
+def read_domain(spark: SparkSession, path: str, domain: str, multi_line: bool | None = None) -> DataFrame:
+    """Read one domain table from a Parquet file or folder, or a headed ``.csv`` export.
+
+    ``multi_line`` is that of :func:`read_csv_table`.
+    """
     if path.lower().endswith(".csv"):
-        return read_csv_table(spark, path, domain)
+        return read_csv_table(spark, path, domain, multi_line)
     return _conform(spark.read.parquet(path), domain, from_text=False)
 
 
