@@ -2,6 +2,7 @@
 
 import os
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -33,6 +34,28 @@ def test_ids_equal_those_of_the_whole_text(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, text
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_letters_beyond_ascii_have_the_ids_of_the_library(name):
+    library, encoder = Tokenizer.from_file(path_of(name)), tokens.WordEncoder(path_of(name))
+    changed = [chr(c) for c in range(128, 0x30000) if chr(c).isalpha()
+               and (len(unicodedata.normalize("NFC", chr(c))) > 1 or len(chr(c).lower()) > 1 or c % 97 == 0)]
+    assert len(changed) > 500
+    for letter in changed:
+        word = f"a{letter}b {letter}"
+        expected = library.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(word), "<u4").tolist() == expected, hex(ord(letter))
+
+
+def test_few_remembered_words_give_the_same_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 1000)
+    for name in FILES:
+        library, encoder = Tokenizer.from_file(path_of(name)), tokens.WordEncoder(path_of(name))
+        for text in ["one two, three.\nFour", "two one" * 90, "one two, three.\nFour"]:
+            expected = library.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+            assert encoder.held <= 1000
+
+
 def documents(spark):
     rng = random.Random(2)
     rows = [(i * 3 % 211, "lorem ipsum dolor " * rng.choice([0, 1, 5, 60, 900]), i) for i in range(211)]

@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 # Closes every document.
 END_ID = 1
 
-# Distinct words and pieces whose ids a worker remembers.
-REMEMBERED_WORDS = 2_000_000
+# Memory for the words and pieces whose ids a worker remembers, and what each takes beside its letters.
+REMEMBERED_BYTES = 160 << 20
+_ENTRY_BYTES = 200
 
 # Byte-level vocabularies write printable bytes as themselves and all others, in order, from U+0100 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -22,11 +23,14 @@ _BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not
 _SPACE_SYMBOL = chr(_BYTE_SYMBOLS[32])
 
 _MIXED_SPACE = re.compile(r"\s ")
+# Control characters at which Python splits a text, though the vocabularies don't count them as white space.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 
-# Words of letters, digits, common punctuation and single line breaks, and the pieces that the
-# vocabularies never join.
-_PIECES = re.compile(r" ?[^\W_]+| ?[.,;:!?%*#]+|\n")
-_PLAIN = re.compile(r" ?(?:[^\W_]|[.,;:!?%*#])+(?:\n(?:[^\W_]|[.,;:!?%*#])+)*")
+# Words of letters, digits, punctuation and single line breaks, and the pieces that the vocabularies never
+# join. Signs that may open a contraction or a control token are left out.
+_SIGNS = r"!\"#$%&()*+,\-./:;=?@\[\\\]^`{}~"
+_PIECES = re.compile(rf" ?[^\W_]+| ?[{_SIGNS}]+|\n")
+_PLAIN = re.compile(rf" ?(?:[^\W_]|[{_SIGNS}])+(?:\n(?:[^\W_]|[{_SIGNS}])+)*")
 
 
 @lru_cache(maxsize=2)
@@ -50,12 +54,15 @@ class WordEncoder:
         self.keeps_space = self.tokenizer.encode(" a").ids != self.tokenizer.encode("a").ids
         self.lowers = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers, without an end id."""
         if not text:
             return b""
-        if text[0] == " " or _MIXED_SPACE.search(text):
+        if not self.keeps_space and not _SEPARATORS.search(text):
+            words = text.split()
+        elif text[0] == " " or _MIXED_SPACE.search(text):
             # Rare: spaces beside other white space, where a cut could part a run.
             words = re.split(r"(?<=\S)(?= )", text)
         else:
@@ -64,26 +71,31 @@ class WordEncoder:
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            if len(self.known) > REMEMBERED_WORDS:
+            new = set(words).difference(self.known)
+            for word in new:
+                self._learn(word)
+            ids = b"".join(map(self.known.__getitem__, words))
+            # Two words with a line break between them seldom come again.
+            for word in new:
+                if "\n" in word:
+                    del self.known[word]
+                    self.held -= _ENTRY_BYTES + 4 * len(word)
+            if self.held > REMEMBERED_BYTES:
                 self.known.clear()
-            self._learn({word for word in words if word not in self.known})
-            return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: Iterable[str]) -> None:
-        """Encode new words. Plain ones are put together from pieces, of which far fewer differ."""
-        known, merged = self.known, self._merged
-        for word in words:
-            if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
-                known[word] = merged(word)
-            elif _PLAIN.fullmatch(word):
-                ids = []
-                for piece in _PIECES.findall(word):
-                    if piece not in known:
-                        known[piece] = merged(piece) if piece.strip(" ").isalpha() else self._encoded(piece)
-                    ids.append(known[piece])
-                known[word] = b"".join(ids)
-            else:
-                known[word] = self._encoded(word)
+                self.held = 0
+            return ids
+
+    def _learn(self, word: str) -> bytes:
+        """Encode a new word. Plain ones are put together from pieces, of which far fewer differ."""
+        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+            ids = self._merged(word)
+        elif _PLAIN.fullmatch(word) and len(pieces := _PIECES.findall(word)) > 1:
+            ids = b"".join([self.known.get(piece) or self._learn(piece) for piece in pieces])
+        else:
+            ids = self._encoded(word)
+        self.known[word] = ids
+        self.held += _ENTRY_BYTES + 4 * len(word)
+        return ids
 
     def _encoded(self, text: str) -> bytes:
         return self._ids_of(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -94,7 +106,11 @@ class WordEncoder:
         The library's full encoding also aligns every id with the text, which takes most of its time.
         """
         if self.normalizer and not letters.isascii():
-            letters = self.normalizer.normalize_str(letters)
+            normal = self.normalizer.normalize_str(letters)
+            if not normal.strip(" ").isalpha():
+                # Marks that part from their letter split the word.
+                return self._encoded(letters)
+            letters = normal
         elif self.lowers:
             letters = letters.lower()
         space = letters[0] == " "
