@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -40,10 +41,39 @@ def test_texts_without_letters_are_undetermined(spark):
     assert language.learn_profiles(spark.createDataFrame([("x", None)], "text string, lang string")) == {}
 
 
-def test_triples_are_counted_within_texts():
-    counts, vectors, letters = language.triples(["ab", "", "a--b", None])
-    assert counts.sum(axis=1).tolist() == [2, 0, 3, 0] and letters.tolist() == [True, False, True, False]
-    assert set(np.unique(vectors)) == {-1, 1}
+def plain_vector(text):
+    """Sum of the bound vectors of a text's triples, and their variety, triple by triple."""
+    letters = " ".join("".join(c if c.isalpha() else " " for c in (text or "").lower()).split())
+    codes = [0, *[ord(c) if c != " " else 0 for c in letters], 0] if letters else [0]
+    counts = Counter(zip(codes, codes[1:], codes[2:]))
+    total = np.zeros(language.DIMENSIONS)
+    for (a, b, c), n in counts.items():
+        total += n * (np.roll(language.letter_vector(a), 2).astype(int) * np.roll(language.letter_vector(b), 1)
+                      * language.letter_vector(c))
+    return total, sum(counts.values()) ** 2 / max(sum(n * n for n in counts.values()), 1)
+
+
+def test_vectors_of_texts_equal_sums_over_their_triples():
+    rng = random.Random(8)
+    texts = ["ab", "", "a--b", None, "12", "Straße, STRASSE", "ab ab ab"]
+    texts += ["".join(rng.choices(letters, k=rng.randint(1, 300))) for letters in
+              ["abc ", "abcdefghijklmnopqrstuvwxyz .", [chr(c) for c in range(0x4E00, 0x5600)]] for _ in range(20)]
+    sums, variety, has_letter = language.text_vectors(texts)
+    for i, text in enumerate(texts):
+        total, expected = plain_vector(text)
+        assert np.array_equal(sums[i], total) and math.isclose(variety[i], expected), text
+        assert has_letter[i] == any(c.isalpha() for c in text or "")
+
+
+def test_large_alphabets_take_little_memory():
+    rng = np.random.default_rng(1)
+    # Made up: a thousand texts of random letters, in which hardly a triple repeats.
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9FA5, 1000))) for _ in range(1000)]
+    tracemalloc.start()
+    language.text_vectors(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 << 20
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
 """Chat formatting, page extraction, sketches, shards and benchmark search on small made-up rows."""
 
 import random
+import re
 import zlib
 
 import pytest
@@ -129,12 +130,14 @@ def test_contained_items_match_a_search_over_all_pairs(spark, monkeypatch):
         docs.append((i, " ".join(words).upper() + ".", "x"))
     docs += [(100, None, "x"), (101, "", None)]
 
-    def shingles(text):
+    def shingles(text, length=5):
         words = (text or "").lower().replace(".", " ").split()
-        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+        return {tuple(words[i:i + length]) for i in range(len(words) - length + 1)}
 
-    expected = {(d, i) for d, text, _ in docs for i, item in enumerate(items) if shingles(item)
-                and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))}
+    leaks = {(d, i) for d, text, _ in docs for i, item in enumerate(items) if shingles(item)
+             and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))}
+    expected = leaks | {(d, i) for d, text, _ in docs for i, item in enumerate(items)
+                        if len(item.split()) == 3 and shingles(item, 3) <= shingles(text, 3)}
     table = spark.createDataFrame(docs, "doc_id long, text string, item string")
     benchmark = spark.createDataFrame([*enumerate(items), (99, None)], "item_id long, text string")
     for at_once in (50_000, 15):
@@ -142,10 +145,24 @@ def test_contained_items_match_a_search_over_all_pairs(spark, monkeypatch):
         found = [(r["doc_id"], r["item_id"]) for r in decontamination.find_contained_items(table, benchmark).collect()]
         assert len(found) == len(set(found)) and set(found) == expected
     clean = decontamination.drop_contaminated(table, benchmark)
-    assert {r["doc_id"] for r in clean.collect()} == {d for d, *_ in docs} - {d for d, _ in expected}
+    assert {r["doc_id"] for r in clean.collect()} == {d for d, *_ in docs} - {d for d, _ in leaks}
     assert decontamination.find_contained_items(table, benchmark.limit(0)).count() == 0
 
 
+def test_items_shorter_than_a_shingle_are_found_as_whole_runs(spark):
+    items = ["Blue", "blue whale", "the blue whale", "blue whale", "a b c d", "?!", "whale swims far away now"]
+    texts = ["The blue, whale", "blue the whale", "BLUE WHALE swims far away now", "bluewhale", "a b c", "x a b c d", None]
+    words = lambda t: re.findall("[a-z]+", (t or "").lower())
+    inside = lambda a, b: any(b[i:i + len(a)] == a for i in range(len(b) - len(a) + 1))
+    expected = sorted((d, i) for d, t in enumerate(texts) for i, x in enumerate(items)
+                      if words(x) and inside(words(x), words(t)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_contained_items(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == expected
+    assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts) - 1
+
+
 def test_leaks_are_judged_row_by_row(spark):
     item = "which of these rivers flows into the northern sea"
     rows = [(None, f"Question: {item}?"), (1, f"so {item} then"), (1, "a clean text of the same key"), (None, "clean"),

@@ -90,16 +90,34 @@ def _wanted(items: DataFrame, item_key: str, item_text: str) -> Iterator[pa.Tabl
         yield wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).toArrow()
 
 
-def _finder(items: pa.Table, shingle_words: int, least_containment: float) -> Finder:
+def _short_items(words: np.ndarray, first: np.ndarray, shingle_words: int) -> dict[int, dict[int, list[int]]]:
+    """Items with fewer words than a shingle, by their number of words and the hash of them all."""
+    found: dict[int, dict[int, list[int]]] = {}
+    for length in range(1, shingle_words):
+        hashes, starts = shingle_hashes(words, first, length)
+        for item in np.flatnonzero(np.diff(first) == length).tolist():
+            found.setdefault(length, {}).setdefault(int(hashes[starts[item]]), []).append(item)
+    return found
+
+
+def _finder(items: pa.Table, shingle_words: int, least_containment: float, with_short: bool) -> Finder:
     """A function that finds (text, item, containment) in a list of texts, by their positions."""
-    hashes, first = shingle_hashes(*word_hashes(items.column("text").to_pylist(), WORDS_BY_PUNCTUATION),
-                                   shingle_words)
+    item_words = word_hashes(items.column("text").to_pylist(), WORDS_BY_PUNCTUATION)
+    short = _short_items(*item_words, shingle_words) if with_short else {}
+    hashes, first = shingle_hashes(*item_words, shingle_words)
     shingles = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
     partitions = index_items(shingles)
 
     def find(texts: list[str | None]) -> Iterator[tuple[int, int, float]]:
         for some in blocks(texts):
-            own, first = shingle_hashes(*word_hashes(texts[some], WORDS_BY_PUNCTUATION), shingle_words)
+            words = word_hashes(texts[some], WORDS_BY_PUNCTUATION)
+            for length, wanted in short.items():
+                runs, first = shingle_hashes(*words, length)
+                at = np.flatnonzero(np.isin(runs, np.fromiter(wanted, np.uint64, len(wanted))))
+                docs = np.searchsorted(first, at, "right") - 1
+                for doc, run in sorted(set(zip(docs.tolist(), runs[at].tolist()))):
+                    yield from ((some.start + doc, item, 1.0) for item in wanted[run])
+            own, first = shingle_hashes(*words, shingle_words)
             for doc, item in (pair for p in partitions if len(own) for pair in _candidates(own, first, p).tolist()):
                 shared = np.isin(shingles[item], own[first[doc]:first[doc + 1]]).mean()
                 if shared >= least_containment:
@@ -116,12 +134,13 @@ def find_contained_items(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     An item is contained if at least ``least_containment`` of its distinct
     shingles of ``shingle_words`` words occur in the document. Words are
     lower-cased in A-Z and separated by white space and ASCII punctuation.
-    Items and documents with fewer words, or null, match nothing. Returns
+    An item with fewer words is contained if they occur in the document one after
+    the other. Items and documents without words, or null, match nothing. Returns
     ``key``, ``item_key`` and ``containment``, one row per pair; repeated rows
     of either table repeat their pairs. Other columns are ignored.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = [_pairs(source, some, _finder(some, shingle_words, least_containment))
+    found = [_pairs(source, some, _finder(some, shingle_words, least_containment, with_short=True))
              for some in _wanted(items, item_key, item_text)]
     return reduce(DataFrame.union, found).toDF(key, item_key, "containment")
 
@@ -149,11 +168,12 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", ite
                       shingle_words: int = 5, least_containment: float = 0.8) -> DataFrame:
     """Keep the documents that contain no item, by the rule of :func:`find_contained_items`.
 
-    Every row is judged by its own text, so null and repeated keys do no harm,
+    Items with fewer words than a shingle drop nothing, since such phrases occur
+    anywhere. Every row is judged by its own text, so null and repeated keys do no harm,
     and no row is shuffled. Documents with a null or short text stay.
     """
     for some in _wanted(items, item_text, item_text):
-        docs = docs.where(~_contains_any(_finder(some, shingle_words, least_containment))(F.col(text)))
+        docs = docs.where(~_contains_any(_finder(some, shingle_words, least_containment, with_short=False))(F.col(text)))
     return docs
 
 

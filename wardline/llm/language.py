@@ -23,10 +23,12 @@ from wardline.llm.hashing import blocks
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 
-# Counted with every text, to bound the texts handled together.
-_PER_TEXT = 1000
+# Characters of texts handled together, with so many counted for each text beside its own.
+_AT_ONCE, _PER_TEXT = 1 << 19, 1000
 # Alphabets with at most so many possible triples are counted without sorting.
 _COUNTED_DIRECTLY = 1 << 22
+# Vectors of triples made at once.
+_RUN = 2048
 
 
 @lru_cache(maxsize=20_000)
@@ -36,12 +38,14 @@ def letter_vector(code: int) -> np.ndarray:
     return bits.astype(np.int8) * 2 - 1
 
 
-def triples(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count the letter triples of each text.
+def text_vectors(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum the vectors of each text's letter triples.
 
     Letters are lower-cased; whatever lies between two words is one separator.
-    Returns the counts [text, triple], the triples' vectors [triple, dimension]
-    and whether each text has a letter.
+    Returns the sums [text, dimension], the variety of each text's triples (their
+    number, where rare ones beside often repeated ones hardly count) and
+    whether each text has a letter. Vectors are made and added up in runs of
+    :data:`_RUN` triples, so memory doesn't grow with the alphabet.
     """
     lowered = [(t or "").lower() for t in texts]
     sizes = np.fromiter(map(len, lowered), np.int64, len(lowered)) + 2
@@ -59,16 +63,40 @@ def triples(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     n = len(letters)
     inside = owner[:-2] == owner[2:]
     grams = ((ids[:-2] * n + ids[1:-1]) * n + ids[2:])[inside]
+    owner = owner[:-2][inside]
     if n ** 3 <= _COUNTED_DIRECTLY:
-        seen = np.bincount(grams, minlength=n ** 3) > 0
-        distinct, which = np.flatnonzero(seen), (np.cumsum(seen) - 1)[grams]
+        uses = np.bincount(grams, minlength=n ** 3)
+        distinct, which = np.flatnonzero(uses), (np.cumsum(uses > 0) - 1)[grams]
+        uses = uses[distinct]
     else:
-        distinct, which = np.unique(grams, return_inverse=True)
-    counts = np.bincount(owner[:-2][inside] * len(distinct) + which, minlength=len(texts) * len(distinct))
+        distinct, which, uses = np.unique(grams, return_inverse=True, return_counts=True)
     vectors = np.stack([letter_vector(c) for c in letters.tolist()])
-    bound = (np.roll(vectors, 2, axis=1)[distinct // (n * n)] * np.roll(vectors, 1, axis=1)[distinct // n % n]
-             * vectors[distinct % n])
-    return counts.reshape(len(texts), len(distinct)).astype(np.float32), bound.astype(np.float32), has_letter
+    first, second = np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1)
+
+    def bound(triples: np.ndarray) -> np.ndarray:
+        return (first[triples // (n * n)] * second[triples // n % n] * vectors[triples % n]).astype(np.float32)
+
+    sums, squares = np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros(len(texts))
+    # Triples that many texts share are counted in a table per run; the others are added text by text.
+    shared = uses * 64 >= len(texts)
+    place = np.where(shared, np.cumsum(shared) - 1, -1)[which]
+    common = distinct[shared]
+    for start in range(0, len(common), _RUN):
+        own = (place >= start) & (place < start + _RUN)
+        width = min(_RUN, len(common) - start)
+        counts = np.bincount(owner[own] * width + place[own] - start, minlength=len(texts) * width).reshape(-1, width)
+        squares += np.einsum("ij,ij->i", counts, counts)
+        sums += counts.astype(np.float32) @ bound(common[start:start + width])
+    rest = place < 0
+    pairs, counts = np.unique(owner[rest] * len(distinct) + which[rest], return_counts=True)
+    squares += np.bincount(pairs // max(len(distinct), 1), counts.astype(np.float64) ** 2, minlength=len(texts))
+    for start in range(0, len(pairs), _RUN):
+        text, triple = np.divmod(pairs[start:start + _RUN], len(distinct))
+        edges = np.flatnonzero(np.diff(text, prepend=-1))
+        sums[text[edges]] += np.add.reduceat(
+            bound(distinct[triple]) * counts[start:start + _RUN, None].astype(np.float32), edges, axis=0)
+    variety = np.bincount(owner, minlength=len(texts)) ** 2 / np.maximum(squares, 1)
+    return sums.astype(np.float64), variety, has_letter
 
 
 def learn_profiles(docs: DataFrame, label: str = "lang", text: str = "text") -> dict[str, np.ndarray]:
@@ -81,12 +109,10 @@ def learn_profiles(docs: DataFrame, label: str = "lang", text: str = "text") ->
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             labels, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for some in blocks(texts, each=_PER_TEXT):
-                counts, vectors, _ = triples(texts[some])
-                own = np.array(labels[some])
+            for some in blocks(texts, _AT_ONCE, each=_PER_TEXT):
+                vectors, own = text_vectors(texts[some])[0], np.array(labels[some])
                 for name in set(labels[some]):
-                    total = counts[own == name].sum(axis=0, dtype=np.float64) @ vectors
-                    sums[name] = sums.get(name, 0) + total
+                    sums[name] = sums.get(name, 0) + vectors[own == name].sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()),
                                           pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
                                          ["language", "vector"])
@@ -116,11 +142,9 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str
     @F.pandas_udf("lang_pred string, score double, variety double")
     def closest(column: pd.Series) -> pd.DataFrame:
         texts, found = column.tolist(), []
-        for some in blocks(texts, each=_PER_TEXT):
-            counts, vectors, has_letter = triples(texts[some])
-            sums = (counts @ vectors).astype(np.float64)
+        for some in blocks(texts, _AT_ONCE, each=_PER_TEXT):
+            sums, varieties, has_letter = text_vectors(texts[some])
             cosines = sums @ units.T / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
-            varieties = counts.sum(axis=1) ** 2 / np.maximum(np.einsum("ij,ij->i", counts, counts), 1)
             for own, letters, variety in zip(cosines, has_letter, varieties.tolist()):
                 if names and letters:
                     found.append((names[own.argmax()], float(min(max(own.max(), 0.0), 1.0)), variety))
@@ -129,5 +153,5 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str
         return pd.DataFrame(found, columns=["lang_pred", "score", "variety"])
 
     columns = [c for c in docs.columns if c not in added]
-    return docs.withColumn("closest_language", closest(F.col(text))).select(
-        *columns, *[f"closest_language.{c}" for c in added])
+    found = docs.select(F.struct(*columns).alias("row"), closest(F.col(text)).alias("closest"))
+    return found.select("row.*", *[f"closest.{c}" for c in added])

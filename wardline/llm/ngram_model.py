@@ -263,5 +263,6 @@ def score_documents(docs: DataFrame, model: BigramModel, text: str = "text") ->
         parts = [pd.DataFrame(score_texts(model, texts[some])) for some in blocks(texts)]
         return pd.concat(parts) if parts else pd.DataFrame({c: [] for c in added})
 
-    return docs.withColumn("scored_text", scored(F.col(text))).select(
-        *[c for c in docs.columns if c not in added], "scored_text.*")
+    found = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("row"),
+                        scored(F.col(text)).alias("scored"))
+    return found.select("row.*", "scored.*")

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 END_ID = 1
 
 # Memory for the words and pieces whose ids a worker remembers, and what each takes beside its letters.
-REMEMBERED_BYTES = 160 << 20
+REMEMBERED_BYTES = 100 << 20
 _ENTRY_BYTES = 200
 
 # Byte-level vocabularies write printable bytes as themselves and all others, in order, from U+0100 on.
