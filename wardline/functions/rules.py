@@ -41,6 +41,13 @@ def stage_expr(c: Column, stage: Stage) -> Column:
     return c if out is None else out.otherwise(c)
 
 
+def matches_any(c: Column, stages: list[Stage]) -> Column:
+    """Whether any rule of any stage matches the value as it stands."""
+    exact = sorted({pattern for stage in stages for _, kind, pattern in stage if kind == "="})
+    patterns = sorted({pattern for stage in stages for _, kind, pattern in stage if kind == "~"})
+    return c.isin(exact) | F.exists(F.array(*map(F.lit, patterns)), lambda pattern: F.regexp(c, pattern))
+
+
 def apply_stages(df, column: str, stages: list[Stage], out: str):
     """Add ``out``: ``column`` passed through all stages, one projection each.
 

@@ -26,17 +26,21 @@ from wardline.operators.reshape import null_counts, pivot_features
 from wardline.plans import changes as ch_plan
 from wardline.plans import courses as cs_plan
 from wardline.plans import encounters as ho_plan
+from wardline.plans import hazard as hz_plan
+from wardline.plans import matching as mt_plan
 from wardline.plans import measurements as ms_plan
 from wardline.plans import microbiology as mb_plan
 from wardline.plans import patient as pt_plan
 from wardline.plans import quality as q_plan
 from wardline.plans import reports as rp_plan
+from wardline.plans import responses as rs_plan
+from wardline.plans import sharing as sh_plan
 from wardline.plans import symptoms as sa_plan
 from wardline.plans import treatments as in_plan
 from wardline.plans.features import patient_features as all_features
 from wardline.plans.odds import comorbidity_death_odds as comorbidity_odds
 from wardline.plans.study import DEFAULT_RUN, RunParameters, Study
-from wardline.session import work_path
+from wardline.session import materialise, work_path
 from wardline.sources.schemas import CLINICAL_DOMAINS, DOMAINS
 from wardline.sources.merge import merge_latest
 from wardline.sources.tables import stage_domain_tables as _stage, table_path, write_stage
@@ -532,6 +536,44 @@ def comorbidity_death_odds(spark, root, run=DEFAULT_RUN):
     return comorbidity_odds(s.comorbidity_flags, [f"comorbid_{t}" for t in s.comorbidities], s.spine, s.outcome_block)
 
 
+def labs_around_treatment_start(spark, root, run=DEFAULT_RUN):
+    """Last laboratory value up to, and first value after, the start of each treatment episode."""
+    s = Study(spark, root, run)
+    episodes = materialise(cs_plan.treatment_episodes(s.treatments), "treatment_episodes")
+    return rs_plan.labs_around_treatment_start(episodes, s.table("lab_results"))
+
+
+def respiratory_support_pathways(spark, root, run=DEFAULT_RUN):
+    """Order in which patients move between kinds of respiratory support, with their outcomes."""
+    s = Study(spark, root, run)
+    return cs_plan.respiratory_support_pathways(cs_plan.treatment_episodes(s.treatments), s.outcome_block)
+
+
+def matched_icu_controls(spark, root, run=DEFAULT_RUN):
+    """One comparable patient without intensive care for each intensive-care patient."""
+    s = Study(spark, root, run)
+    return mt_plan.matched_icu_controls(s.spine, s.icu_admission_block)
+
+
+def death_hazard_model(spark, root, run=DEFAULT_RUN):
+    """Hazard ratios of death in hospital for age, male sex and the number of comorbidities."""
+    s = Study(spark, root, run)
+    history = sa_plan.history_rows(s.clinical_terms).where(F.col("saterm").isNotNull() & F.col("saoccur"))
+    return hz_plan.death_hazard_model(s.spine, s.outcome_block, history)
+
+
+def dashboard_filter_counts(spark, root, run=DEFAULT_RUN):
+    """Patients, deaths and discharges for every setting of the six dashboard filters."""
+    s = Study(spark, root, run)
+    return sh_plan.dashboard_filter_counts(s.spine, s.icu_admission_block, s.symptomatic_status, s.outcome_block)
+
+
+def shareable_patient_extract(spark, root, run=DEFAULT_RUN):
+    """Patients without identifiers, each described like at least four others."""
+    s = Study(spark, root, run)
+    return sh_plan.shareable_patient_extract(s.spine, s.embargo_flags, s.icu_admission_block, s.outcome_block)
+
+
 def patient_features(spark, root, run=DEFAULT_RUN):
     """Every non-null feature of every patient in long form."""
     return all_features(Study(spark, root, run))

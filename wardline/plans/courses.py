@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.plans.vocabulary import OXYGEN_GROUP
+
 
 def treatment_episodes(treat: DataFrame) -> DataFrame:
     """Continuous episodes per subject and treatment, from records that may overlap or adjoin.
@@ -33,6 +35,22 @@ def treatment_episodes(treat: DataFrame) -> DataFrame:
                     "n_records"))
 
 
+def respiratory_support_pathways(episodes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """In which order patients move between kinds of oxygen and ventilatory support, and how it ends.
+
+    Supports that start on one day form one step. A pathway has at most one step per day of the stay.
+    """
+    steps = (episodes.where(F.col("treatment").isin(*OXYGEN_GROUP)).groupBy("usubjid", "start_day")
+             .agg(F.array_join(F.sort_array(F.collect_set("treatment")), "+").alias("step")))
+    changed = ~F.col("step").eqNullSafe(F.lag("step").over(Window.partitionBy("usubjid").orderBy("start_day")))
+    pathways = (steps.withColumn("changed", changed).where("changed").groupBy("usubjid")
+                .agg(F.sort_array(F.collect_list(F.struct("start_day", "step"))).alias("steps"))
+                .select("usubjid", F.array_join("steps.step", " > ").alias("pathway")))
+    return pathways.join(outcomes.select("usubjid", "outcome"), "usubjid", "left").groupBy("pathway").agg(
+        F.count(F.lit(1)).alias("n_subjects"), F.count_if(F.col("outcome") == "death").alias("n_deaths"),
+        F.count_if(F.col("outcome") == "discharge").alias("n_discharged"))
+
+
 def daily_icu_census(spine: DataFrame, icu: DataFrame, pull_date: str) -> DataFrame:
     """Patients in intensive care per country and calendar day, and how many of them started that day.
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wardline.functions.text import YES_NO, study_of
 from wardline.operators.cleaning import (decode_values, filter_records, override_by_condition,
                                          prefer_coded_term)
-from wardline.functions.rules import with_word_boundaries
+from wardline.functions.rules import matches_any, with_word_boundaries
+from wardline.operators.closest import closest_terms
 from wardline.operators.dictionary import TermDictionary, build_dictionary, harmonise
 from wardline.operators.ranking import common_terms, first_record, preferred_record
 from wardline.operators.reshape import pivot_features
@@ -56,6 +57,18 @@ def symptom_term_dictionary(sa: DataFrame) -> DataFrame:
     return d.table.select("raw_term", "n_rows", "canonical", "slug")
 
 
+def closest_known_terms(dictionary: DataFrame, terms: DataFrame, term: str) -> DataFrame:
+    """Suggest the closest known term for each of ``terms`` that is neither known nor matched by any rule.
+
+    ``dictionary`` is a written :func:`symptom_term_dictionary`. Terms that differ
+    from all known ones in more than two characters get no suggestion.
+    """
+    unmatched = terms.where(~matches_any(F.col(term), CLINICAL_TERM_STAGES)).join(
+        dictionary, F.col(term) == F.col("raw_term"), "left_anti")
+    return closest_terms(unmatched, dictionary.select("raw_term", "n_rows", "canonical"), term, "raw_term", "n_rows"
+                         ).select(term, F.col("raw_term").alias("closest_term"), "distance", "canonical")
+
+
 def harmonized_clinical_terms(sa: DataFrame, by_category: bool = False, null_wins: bool = True,
                               word_boundaries: bool = False) -> DataFrame:
     """One row per subject and slugged term, a yes answer preferred.
