@@ -16,6 +16,8 @@ END_ID = 1
 # Memory for the words and pieces whose ids a worker remembers, and what each takes beside its letters.
 REMEMBERED_BYTES = 100 << 20
 _ENTRY_BYTES = 200
+# One byte each, to tell which words have appeared.
+_MARKS = 1 << 23
 
 # Byte-level vocabularies write printable bytes as themselves and all others, in order, from U+0100 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -55,6 +57,7 @@ class WordEncoder:
         self.lowers = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.known: dict[str, bytes] = {}
         self.held = 0
+        self.seen = bytearray(_MARKS)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers, without an end id."""
@@ -75,9 +78,11 @@ class WordEncoder:
             for word in new:
                 self._learn(word)
             ids = b"".join(map(self.known.__getitem__, words))
-            # Two words with a line break between them seldom come again.
+            # Most words never come again, so a word is remembered from its second appearance on.
             for word in new:
-                if "\n" in word:
+                mark = hash(word) % _MARKS
+                if not self.seen[mark]:
+                    self.seen[mark] = 1
                     del self.known[word]
                     self.held -= _ENTRY_BYTES + 4 * len(word)
             if self.held > REMEMBERED_BYTES:
