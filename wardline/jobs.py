@@ -13,6 +13,7 @@ minimum counts and the records to read.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,7 @@ from wardline.plans import sharing as sh_plan
 from wardline.plans import symptoms as sa_plan
 from wardline.plans import treatments as in_plan
 from wardline.plans.features import patient_features as all_features
+from wardline.plans.kept_features import refresh_features
 from wardline.plans.odds import comorbidity_death_odds as comorbidity_odds
 from wardline.plans.study import DEFAULT_RUN, RunParameters, Study
 from wardline.session import materialise, work_path
@@ -598,6 +600,18 @@ def snapshot_changes(spark, root, run=DEFAULT_RUN, earlier=EARLIER_PULL):
     return ch_plan.snapshot_changes(*_pulls(spark, root, run, earlier))
 
 
+PULL_DATES = ("2021-01-10", "2022-01-10", "2023-01-10")
+
+
+def refresh_patient_features(spark, root, run=DEFAULT_RUN, pulls=PULL_DATES):
+    """Keep one feature table over successive data pulls, writing only patients whose features differ."""
+    target = work_path(spark, "tables", f"patient_features-{uuid.uuid4().hex}")
+    for date in pulls:
+        study = Study(spark, root, replace(run, pull_date=date, exported_before=date))
+        table = refresh_features(all_features(study), target, date)
+    return table
+
+
 # ---- data quality ---------------------------------------------------------------------
 
 def _clinical_tables(s: Study, names=CLINICAL_DOMAINS) -> dict[str, DataFrame]:
@@ -692,6 +706,13 @@ def stream_weekly_admissions(spark, root):
     return st.weekly_admissions(spark, paths)
 
 
+def overdue_outcome_alerts(spark, root, run=DEFAULT_RUN):
+    """Stream admissions and outcomes into alerts for patients without an outcome 30 days after admission."""
+    paths = _stream_paths(spark, "overdue_outcomes", root)
+    st.follow_outcomes(_table_stream(spark, root, "demographics"), _table_stream(spark, root, "dispositions"), paths)
+    return st.overdue_outcomes(spark, paths, run.pull_date)
+
+
 DISPOSITION_COLUMNS = ["usubjid", "recno", "dsterm", "dsdecod", "dsmodify", "dscdstdy", "dsdy",
                        "dsstdy", "extracted_at"]
 

@@ -191,3 +191,46 @@ def weekly_admissions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current distinct-subject count per week: the latest upsert per week."""
     updates = read_sink(spark, paths.sink("updates"), WEEKLY_SCHEMA)
     return current_state(updates, ["year_epiweek"]).select(*WEEKLY_SCHEMA.fieldNames())
+
+
+# ---- overdue outcomes ----------------------------------------------------------------------
+
+OUTCOME_DAYS = 30
+OUTCOME_STATE_SCHEMA = T.StructType([
+    T.StructField("usubjid", T.StringType()), T.StructField("admit_date", T.DateType()),
+    T.StructField("outcome_at", T.TimestampType()),
+])
+
+
+def follow_outcomes(demographics: DataFrame, dispositions: DataFrame, paths: StreamPaths) -> None:
+    """Per subject, the earliest admission date and the export time of its earliest outcome.
+
+    Both streams feed one aggregate, whose state is two values per subject. Minima
+    do not depend on the order in which records arrive, so an admission may
+    follow its outcome by any time; a join of the streams would have to drop late records.
+    """
+    admitted = demographics.select("usubjid", admission_date("rfstdtc").alias("admit_date"),
+                                   F.lit(None).cast("timestamp").alias("outcome_at"))
+    ended = dispositions.where(F.col("dsterm") != "").select(
+        "usubjid", F.lit(None).cast("date").alias("admit_date"), F.col("extracted_at").alias("outcome_at"))
+    state = admitted.unionByName(ended).groupBy("usubjid").agg(
+        F.min("admit_date").alias("admit_date"), F.min("outcome_at").alias("outcome_at"))
+    sink = paths.sink("updates")
+    _run(state, paths, lambda batch, bid: _write_batch(batch, sink, bid), "update")
+
+
+def overdue_outcomes(spark: SparkSession, paths: StreamPaths, as_of: str, days: int = OUTCOME_DAYS) -> DataFrame:
+    """Subjects without an outcome ``days`` days after admission, as known from the records read so far.
+
+    An outcome exported before midnight UTC of the due date withdraws the alert,
+    however late it is read; a later one resolves it (``resolved_at``). Subjects due after
+    ``as_of`` are not listed yet.
+    """
+    updates = read_sink(spark, paths.sink("updates"), OUTCOME_STATE_SCHEMA)
+    # Later minima are never greater, so the smallest value written is the current one.
+    state = updates.groupBy("usubjid").agg(F.min("admit_date").alias("admit_date"),
+                                           F.min("outcome_at").alias("resolved_at"))
+    due = state.withColumn("due_date", F.date_add("admit_date", days)).where(F.col("due_date") <= F.lit(as_of).cast("date"))
+    midnight = F.to_timestamp(F.concat(F.col("due_date").cast("string"), F.lit("T00:00:00Z")))
+    in_time = F.coalesce(F.col("resolved_at") < midnight, F.lit(False))
+    return due.where(~in_time).select("usubjid", "admit_date", "due_date", "resolved_at")
