@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 
 import pytest
@@ -173,3 +174,42 @@ def test_leaks_are_judged_row_by_row(spark):
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [
         (0, "clean"), (1, "a clean text of the same key"), (2, "")]
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_function_words_decide_without_markup(monkeypatch):
+    menu = "<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>"
+    page = f"<body>{menu}<div>{STORY}</div>{menu}</body>"
+    assert extraction.main_text(page) == STORY
+    monkeypatch.setattr(extraction, "_STOP_WORDS", [])
+    assert extraction.main_text(page) == ""
+
+
+@pytest.mark.parametrize("sentence", ["Wczoraj wieczorem zobaczyliśmy stary dom nad rzeką. ", "Вчера вечером мы увидели старый дом. ",
+                                      "昨日の夜、川のそばに古い家が見えました。"])
+def test_text_in_any_language_stays_without_article_tags(sentence):
+    text = (sentence * 12).strip()
+    page = f"<nav><a href=a>A</a></nav><div><h1>{sentence}</h1><p>{text}</p><p>{sentence}</p></div><footer>x</footer>"
+    assert extraction.main_text(page) == "\n".join([sentence.strip(), text, sentence.strip()])
+
+
+def test_pages_keep_their_text_when_articles_become_plain_blocks(spark, medium):
+    pages = [r[0] for r in spark.read.parquet(f"{medium}/pages.parquet").select("html").collect()]
+    marked = [extraction.main_text(p) for p in pages]
+    plain = [extraction.main_text(re.sub(r"<(/?)(article|main)\b", r"<\1div", p or "")) for p in pages]
+    assert sum(map(len, plain)) >= 0.95 * sum(map(len, marked))
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<article><p>a<svg/>b</p><p>c<svg><p>x</p></svg>d</p></article>", "ab\ncd"),
+    ("<article><p title='x>y'>a</p><p title=\"x>b</p><p>c</p></article>", "a\nb\nc"),
+    ("<article><p>1 < 2 <!-- never closed <p>x</p>", "1 < 2"), ("<article>a <b", "a <b"),
+])
+def test_odd_markup(html, text):
+    assert extraction.main_text(html) == text
+
+
+@pytest.mark.parametrize("piece", ['<p class="x>', '<p "', "<p>ab</p>", "<!", "<a", "<div></x>"])
+def test_time_grows_with_the_page_only(piece):
+    started = time.process_time()
+    extraction.main_text(piece * 50_001)
+    assert time.process_time() - started < 10

@@ -3,14 +3,17 @@
 A page is cut into blocks of text, which are classified in two passes. The first
 decides what length, link density and the density of common function words make
 clear. Blocks that stay open, mostly short ones, then take the label of the
-nearest decided neighbours. Landmarks of the markup count as decided: the bounds of
-an article as text, those of the page and of navigation, footers and the like as
-not.
+nearest decided neighbours. Function words are those of some known languages and
+the words that many blocks of the page share. Markup adds hints where there is any: the
+bounds of an article count as text, those of the page and all of navigation,
+footers, comments and the like as not.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -46,13 +49,15 @@ SIDE_WORDS = set(
 LONG, VERY_LONG = 70, 200
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.20, 0.30
 MOST_LINKED = 0.5
+# Share of a page's blocks in which a word must occur to count as one of its function words.
+SHARED_BY = 0.3
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
+_OPENING = re.compile(r"<!--|<[!?]|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)", re.IGNORECASE)
+_ATTRIBUTES = re.compile(r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+_HIDDEN_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in HIDDEN}
 _NAMING = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"\w+")
 
 
 class Block(NamedTuple):
@@ -73,11 +78,49 @@ def _is_side(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(words & SIDE_WORDS) and not words & {"with", "has", "no"}
 
 
+class Markup(NamedTuple):
+    start: int
+    end: int
+    name: str = ""          # empty for comments, declarations and elements without text of the page
+    close: bool = False
+    attributes: str = ""
+
+
+def page_markup(html: str) -> Iterator[Markup]:
+    """All markup of a page in order; no part of the page is searched again and again.
+
+    A quote that is never closed would make every later tag search the whole rest. After
+    the first one, tags therefore end at the next ``>``.
+    """
+    position, last_end, quotes_close = 0, html.rfind(">"), True
+    while opening := _OPENING.search(html, position):
+        start, inside = opening.span()
+        name = (opening["tag"] or "").lower()
+        if opening[0] == "<!--":
+            found = html.find("-->", inside)
+            position = len(html) if found < 0 else found + 3
+            yield Markup(start, position)
+            continue
+        if inside > last_end:
+            return
+        tag = _ATTRIBUTES.match(html, inside) if name and quotes_close else None
+        quotes_close = quotes_close and (tag is not None or not name)
+        position = tag.end() if tag else html.index(">", inside) + 1
+        attributes = html[inside:position - 1]
+        if name in _HIDDEN_END and not opening["close"]:
+            if not attributes.endswith("/"):
+                end = _HIDDEN_END[name].search(html, position)
+                position = end.end() if end else len(html)
+            name = attributes = ""
+        yield Markup(start, position, name, bool(opening["close"]), attributes)
+
+
 def page_blocks(html: str) -> list[Block]:
     """Cut a page into blocks of text, decoded and with single spaces."""
     blocks: list[Block] = []
     pieces: list[str] = []
     open_tags: list[tuple[str, bool, int]] = []
+    opened: Counter[str] = Counter()
     linked = links = articles = position = 0
     tag, side, article = "", False, 0
 
@@ -89,54 +132,84 @@ def page_blocks(html: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    for match in _MARKUP.finditer(html):
-        if match.start() > position:
-            text = html[position:match.start()]
+    for start, end, name, closes, attributes in page_markup(html):
+        if start > position:
+            text = html[position:start]
             pieces.append(text)
             linked += len(text) if links else 0
-        position = match.end()
-        name = (match["tag"] or "").lower()
+        position = end
         if name == "a":
-            links = 0 if match["close"] else 1
+            links = 0 if closes else 1
         elif name == "br":
             pieces.append(" ")
-        if name not in BLOCKS and not match["attributes"] and not (match["close"] and open_tags):
+        if name not in BLOCKS and not attributes and not (closes and open_tags):
             continue
         if name in BLOCKS:
             close()
             links = 0
-        if match["close"]:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if depth is not None:
+        if closes:
+            if opened[name]:
                 close()
-                del open_tags[depth:]
+                while True:
+                    inner_name = open_tags.pop()[0]
+                    opened[inner_name] -= 1
+                    if inner_name == name:
+                        break
         elif name and name not in VOID:
-            beside = side or _is_side(name, match["attributes"], article > 0)
+            beside = side or _is_side(name, attributes, article > 0)
             if name in ARTICLE and not article:
                 articles += 1
             inner = articles if name in ARTICLE or article else 0
             if name in BLOCKS or beside != side:
                 close()
                 open_tags.append((name, beside, inner))
+                opened[name] += 1
         tag, side, article = open_tags[-1] if open_tags else ("", False, 0)
     pieces.append(html[position:])
     close()
     return blocks
 
 
-def first_label(block: Block) -> bool | None:
-    """Whether a block is text of the article; None if its own features leave it open."""
+def _words(block: Block) -> list[str]:
+    return _WORDS.findall(block.text.lower())
+
+
+def page_function_words(blocks: list[Block]) -> set[str]:
+    """Words that many blocks of a page share: its function words, whatever its language."""
+    texts = [set(_words(b)) for b in blocks if not b.side and b.linked <= MOST_LINKED * len(b.text)]
+    shared = Counter(word for words in texts for word in words)
+    return {word for word, n in shared.items() if n >= max(3, SHARED_BY * len(texts))}
+
+
+def first_label(block: Block, own_words: set[str], has_article: bool) -> bool | None:
+    """Whether a block is text of the article; None if its own features leave it open.
+
+    ``own_words`` are function words of the page beside those of the known languages.
+    """
     if block.side:
         return False
     if block.linked > MOST_LINKED * len(block.text):
         return None if block.article and block.tag != "li" else False
-    words = re.findall(r"\w+", block.text.lower())
-    density = max(sum(w in known for w in words) for known in _STOP_WORDS) / max(len(words), 1)
-    if len(block.text) >= LONG and density >= MANY_STOP_WORDS or len(block.text) >= VERY_LONG and density >= FEW_STOP_WORDS:
+    if len(block.text) < LONG:
+        return None
+    words = _words(block)
+    density = max(sum(w in known for w in words) for known in (*_STOP_WORDS, own_words)) / max(len(words), 1)
+    if density >= (FEW_STOP_WORDS if len(block.text) >= VERY_LONG else MANY_STOP_WORDS):
         return True
-    if len(block.text) >= VERY_LONG and not block.article:
-        return False
-    return None
+    # Very long text without links is no menu or notice, even in a language of unknown function words.
+    return True if len(block.text) >= VERY_LONG and (block.article or not has_article) else None
+
+
+def _decided_before(blocks: list[Block], labels: list[bool | None]) -> list[tuple[int, bool]]:
+    """For each block, distance and label of the last decided one before it, or of the article's or page's bound."""
+    found, at, label, article = [], -1, False, None
+    for i, block in enumerate(blocks):
+        if block.article != article:
+            at, label, article = i - 1, block.article > 0, block.article
+        found.append((i - at, label))
+        if labels[i] is not None and not (article and block.side):
+            at, label = i, labels[i]
+    return found
 
 
 def main_text(html: str | None) -> str:
@@ -145,26 +218,19 @@ def main_text(html: str | None) -> str:
     Null and empty pages, and pages without an article, give an empty text.
     """
     blocks = page_blocks(html or "")
-    labels = [first_label(b) for b in blocks]
-
-    def neighbour(i: int, step: int) -> tuple[int, bool]:
-        """Distance and label of the nearest decided block on one side, or of the article's or page's bound."""
-        article, at = blocks[i].article, i + step
-        while 0 <= at < len(blocks) and blocks[at].article == article:
-            if labels[at] is not None and not (article and blocks[at].side):
-                return abs(at - i), labels[at]
-            at += step
-        return abs(at - i), article > 0
-
+    own_words = page_function_words(blocks)
+    has_article = any(b.article for b in blocks)
+    labels = [first_label(b, own_words, has_article) for b in blocks]
+    before = _decided_before(blocks, labels)
+    after = _decided_before(blocks[::-1], labels[::-1])[::-1]
     kept = []
-    for i, (block, label) in enumerate(zip(blocks, labels)):
+    for block, label, (up, above), (down, below) in zip(blocks, labels, before, after):
         if label is None:
-            (before, above), (after, below) = neighbour(i, -1), neighbour(i, 1)
-            if above == below or before == after:
-                # A heading goes with what follows; between equals, text in an article stays.
-                label = below if above == below or block.tag[:1] == "h" else block.article > 0
+            if above == below or up == down:
+                # A heading goes with what follows; between equals, text stays unless it lies beside an article.
+                label = below if above == below or block.tag[:1] == "h" else block.article > 0 or not has_article
             else:
-                label = above if before < after else below
+                label = above if up < down else below
         if label:
             kept.append(block.text)
     return "\n".join(kept)
