@@ -13,6 +13,7 @@ import pytest
 from wardline import jobs
 from wardline.plans import (demographics, encounters, measurements, microbiology, quality,
                             reports, symptoms, treatments)
+from wardline.streaming import ingest
 
 CASES = {
     "country_lookup": demographics.COUNTRY_LOOKUP_SQL,
@@ -80,6 +81,7 @@ CASES = {
     "stream_stage_symptom_records": jobs.STREAM_STAGE_SYMPTOM_RECORDS_SQL,
     "stream_icu_status": jobs.STREAM_ICU_STATUS_SQL,
     "stream_weekly_admissions": jobs.STREAM_WEEKLY_ADMISSIONS_SQL,
+    "overdue_outcome_alerts": ingest.OVERDUE_OUTCOME_ALERTS_SQL,
     "upsert_dispositions": jobs.UPSERT_DISPOSITIONS_SQL,
     "stage_domain_tables": jobs.STAGE_DOMAIN_TABLES_SQL,
 }

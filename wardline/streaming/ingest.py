@@ -234,3 +234,17 @@ def overdue_outcomes(spark: SparkSession, paths: StreamPaths, as_of: str, days:
     midnight = F.to_timestamp(F.concat(F.col("due_date").cast("string"), F.lit("T00:00:00Z")))
     in_time = F.coalesce(F.col("resolved_at") < midnight, F.lit(False))
     return due.where(~in_time).select("usubjid", "admit_date", "due_date", "resolved_at")
+
+
+# Reference SQL (DuckDB): alerts as of 10 January 2023, from all records at once.
+OVERDUE_OUTCOME_ALERTS_SQL = """
+WITH admitted AS (
+  SELECT usubjid, min(try_cast(left(rfstdtc, 10) AS DATE)) AS admit_date
+  FROM demographics WHERE regexp_full_match(left(rfstdtc, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') GROUP BY usubjid),
+ended AS (
+  SELECT usubjid, min(extracted_at) AS resolved_at FROM dispositions WHERE dsterm <> '' GROUP BY usubjid)
+SELECT usubjid, admit_date, admit_date + 30 AS due_date, resolved_at
+FROM admitted LEFT JOIN ended USING (usubjid)
+WHERE admit_date + 30 <= DATE '2023-01-10'
+  AND (resolved_at IS NULL OR epoch(resolved_at) >= epoch(CAST(admit_date + 30 AS TIMESTAMP)))
+"""
