@@ -125,6 +125,52 @@ def opening_of(learned, word):
     return math.log10(((n - learned.pair_discounts.of(n) + backoff * lower) / context["total"])[0])
 
 
+def plain_score(texts, asked):
+    """Interpolated modified Kneser-Ney over pairs of words, from its definition."""
+    split = lambda text: [None, *(text or "").lower().split(), None]
+    pairs = Counter(pair for t in texts for pair in zip(split(t), split(t)[1:]))
+    preceding = Counter(second for _, second in pairs)
+
+    def discounts(counts):
+        n1, n2, n3, n4 = (sum(n == c for n in counts.values()) for c in (1, 2, 3, 4))
+        share = n1 / (n1 + 2 * n2)
+        found = [c - (c + 1) * share * b / a if a and b else share * c
+                 for c, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        found = [min(max(d, 0.01 * c), 0.99 * c) for c, d in enumerate(found, 1)]
+        return lambda n: found[min(n, 3) - 1] if n else 0
+
+    of_pair, of_word = discounts(pairs), discounts(preceding)
+    spare = sum(map(of_word, preceding.values())) / len(pairs)
+
+    def probability(first, second):
+        n = preceding[second]
+        lower = (n - of_word(n)) / len(pairs) + spare / (len(preceding) + 1)
+        after = {p: c for p, c in pairs.items() if p[0] == first}
+        if not after:
+            return lower
+        total, n = sum(after.values()), pairs[first, second]
+        return (n - of_pair(n) + sum(map(of_pair, after.values())) * lower) / total
+
+    return sum(math.log10(probability(*pair)) for pair in zip(split(asked), split(asked)[1:]))
+
+
+@pytest.mark.parametrize("rows", [ngram_model.SHARD_ROWS, 5])
+def test_scores_follow_the_definition_however_shards_are_cut(spark, monkeypatch, rows):
+    monkeypatch.setattr(ngram_model, "SHARD_ROWS", rows)
+    rng = random.Random(8)
+    # Made up: one word makes up a third of all, so its followers need several shards.
+    word = lambda: "the" if rng.random() < 0.3 else f"w{min(int(rng.expovariate(0.08)), 60)}"
+    texts = [" ".join(word() for _ in range(rng.randrange(30))) for _ in range(60)] + [None, ""]
+    learned = ngram_model.learn_bigrams(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    asked = [*texts[:20], None, "", "never seen", "the never the w1 W2"]
+    found = ngram_model.score_texts(learned, asked)["score"]
+    assert np.allclose(found, [plain_score(texts, t) for t in asked], rtol=1e-9)
+    if rows == 5:
+        of_the = ngram_model._numbers(learned.words, ngram_model._tokens(["the"])[0])[0]
+        held = [s for s in learned.pairs.shards if s.first >> 32 == of_the]
+        assert len(held) > 3 and max(s.rows for s in learned.pairs.shards) < 40
+
+
 def test_base_score_counts_words(model):
     texts, learned = model
     tokens = [w for t in texts for w in [*(t or "").lower().split(), None]]

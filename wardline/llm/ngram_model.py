@@ -86,76 +86,98 @@ def _counted(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[pa.RecordBa
 
 
 def _written(batches: Iterator[pa.RecordBatch], folder: str, add) -> Iterator[pa.RecordBatch]:
-    """Write each shard of rows (shard, key, n), sorted by both, and pass on what ``add`` makes of it."""
-    keys, counts, current = [], [], None
+    """Write each shard of rows (shard, key, sums), sorted by both, and pass on what ``add`` makes of it."""
+    held, current = [], None
 
     def close() -> Iterator[pa.RecordBatch]:
-        if keys:
-            yield from add(folder, np.concatenate(keys), np.concatenate(counts))
+        if held:
+            yield from add(folder, *map(np.concatenate, zip(*held)))
 
     for batch in batches:
-        shards, key, n = (c.to_numpy() for c in batch.columns)
+        shards, *columns = (c.to_numpy() for c in batch.columns)
         cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
         for a, b in zip(cuts, cuts[1:]):
             if a < b:
                 if shards[a] != current:
                     yield from close()
-                    keys, counts, current = [], [], shards[a]
-                keys.append(key[a:b].copy())
-                counts.append(n[a:b].copy())
+                    held, current = [], shards[a]
+                held.append([c[a:b].copy() for c in columns])
     yield from close()
 
 
-_OUTPUT = "kind string, path string, first long, rows long"
+# Followers of a word: all, and how many different ones follow once, twice or more often.
+_FOLLOWERS = ("n", "once", "twice", "more")
+_OUTPUT = "kind string, path string, key long, n long, once long, twice long, more long"
 
 
-def _shard_row(kind: str, shard: Shard) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{"kind": kind, "path": shard.path, "first": shard.first, "rows": shard.rows}])
+def _rows(kind: str, path: str | None, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rows to pass on: sums by key, or a written array with its first key and number of rows."""
+    size = len(columns["key"])
+    values = [pa.array(columns[c]) if c in columns else pa.nulls(size, pa.int64()) for c in ("key", *_FOLLOWERS)]
+    return pa.RecordBatch.from_arrays([pa.array([kind] * size), pa.array([path] * size, pa.string()), *values],
+                                      ["kind", "path", "key", *_FOLLOWERS])
 
 
-def _small(n: np.ndarray) -> np.ndarray:
-    """Counts in four bytes each where they fit."""
-    return n.astype(np.uint32) if n.max() < 1 << 32 else n
-
-
-def _write_counts(kind: str):
-    def add(folder: str, keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield _shard_row(kind, write_shard(folder, {"key": keys, "n": _small(n)}))
+def _write_sums(kind: str, *names: str):
+    """Store keys and their sums, in four bytes each where they fit."""
+    def add(folder: str, keys: np.ndarray, *sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+        small = {c: v.astype(np.uint32) if v.max() < 1 << 32 else v for c, v in zip(names, sums)}
+        shard = write_shard(folder, {"key": keys, **small})
+        yield _rows(kind, shard.path, key=np.array([shard.first]), n=np.array([shard.rows]))
     return add
 
 
 def _write_pairs(folder: str, pairs: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Store pairs and their contexts; pass on how many of them end in each word.
+    """Store pairs; pass on what they add to the sums of their first and of their second words.
 
-    All pairs with the same first word lie in one shard. Rows of kind ``times``
-    tell how many pairs occur once to four times.
+    Rows of kind ``times`` tell how many pairs occur once to four times.
     """
-    yield _shard_row("pairs", write_shard(folder, {"key": pairs, "n": _small(n)}))
+    yield from _write_sums("pairs", "n")(folder, pairs, n)
     first = pairs >> 32
     starts = np.flatnonzero(np.diff(first, prepend=-1))
-    sums = {"total": n, "once": n == 1, "twice": n == 2, "more": n >= 3}
-    yield _shard_row("contexts", write_shard(folder, {
-        "key": first[starts], **{c: np.add.reduceat(v.astype(np.int64), starts) for c, v in sums.items()}}))
+    sums = zip(_FOLLOWERS, (n, n == 1, n == 2, n >= 3))
+    yield _rows("contexts", None, key=first[starts],
+                **{c: np.add.reduceat(v.astype(np.int64), starts) for c, v in sums})
     words, preceding = np.unique(pairs & 0xFFFFFFFF, return_counts=True)
-    for kind, keys, values in (("preceding", words, preceding),
-                               ("times", np.arange(1, 5), np.array([(n == c).sum() for c in range(1, 5)]))):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([kind] * len(keys)), pa.nulls(len(keys), pa.string()), pa.array(keys), pa.array(values)],
-            ["kind", "path", "first", "rows"])
+    yield _rows("preceding", None, key=words, n=preceding)
+    yield _rows("times", None, key=np.arange(1, 5), n=np.array([(n == c).sum() for c in range(1, 5)]))
 
 
-def _store(counts: DataFrame, shard, shards: int, folder: str, add) -> DataFrame:
-    """Sum counts by key, sort them in Spark and write them shard by shard."""
-    summed = (counts.withColumn("shard", shard.cast("int")).repartition(shards, "shard")
-              .groupBy("shard", "key").agg(F.sum("n").alias("n")).sortWithinPartitions("shard", "key"))
+def _store(sums: DataFrame, shard, shards: int, folder: str, add) -> DataFrame:
+    """Add up rows by key, sort them in Spark and write them shard by shard."""
+    names = [c for c in sums.columns if c not in ("shard", "key")]
+    summed = (sums.withColumn("shard", shard.cast("int")).repartitionById(shards, F.col("shard"))
+              .groupBy("shard", "key").agg(*[F.sum(c).alias(c) for c in names]).sortWithinPartitions("shard", "key"))
     return materialise(summed.mapInArrow(lambda batches: _written(batches, folder, add), _OUTPUT), "arrays")
 
 
+def _store_by_word(sums: DataFrame, distinct: int, folder: str, kind: str) -> MappedTable:
+    """Store sums by word number; every word has a row, so that its number is also its place."""
+    shards = max(1, ceil(distinct / SHARD_ROWS))
+    names = [c for c in sums.columns if c != "key"]
+    return _table(_store(sums, F.floor(F.col("key") * F.lit(shards) / F.lit(max(distinct, 1))), shards, folder,
+                         _write_sums(kind, *names)), kind)
+
+
 def _table(written: DataFrame, kind: str) -> MappedTable:
-    return MappedTable([Shard(r["path"], r["first"], r["rows"])
+    return MappedTable([Shard(r["path"], r["key"], r["n"])
                         for r in written.where(F.col("kind") == kind).collect()])
 
 
+def pair_shards(tokens: int, distinct: int, common: dict[int, int]) -> np.ndarray:
+    """First pair of every shard, so that none holds many more than ``SHARD_ROWS`` pairs.
+
+    Words are dealt evenly. Those in ``common``, with their number of
+    occurrences, have shards of their own, cut by the second word.
+    """
+    shards = max(1, ceil(tokens / 2 / SHARD_ROWS))
+    starts = {ceil(i * distinct / shards) << 32 for i in range(shards)}
+    for word, n in common.items():
+        parts = ceil(min(n, distinct) / SHARD_ROWS)
+        starts |= {word << 32 | ceil(i * distinct / parts) for i in range(parts)} | {(word + 1) << 32}
+    return np.array(sorted(starts), np.int64)
+
+
 def _discounts(times: dict[int, int]) -> Discounts:
     """Modified Kneser-Ney discounts from how many counts are one, two, three and four."""
     n1, n2, n3, n4 = (times.get(c) or 0 for c in range(1, 5))
@@ -180,30 +202,37 @@ def learn_bigrams(docs: DataFrame, text: str = "text") -> BigramModel:
     distinct, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     bits = ceil(distinct / SHARD_ROWS).bit_length()
     by_hash = F.shiftright("key", 64 - bits)
-    words = _table(_store(counts, by_hash, 1 << bits, folder, _write_counts("words")), "words")
+    words = _table(_store(counts, by_hash, 1 << bits, folder, _write_sums("words", "n")), "words")
 
     def pairs_of(some: list[str | None]) -> np.ndarray:
         numbers = _numbers(words, _tokens(some)[0])
         # Every text starts after an end token, and so does the first of the block.
         return np.concatenate([numbers[-1:], numbers[:-1]]) << 32 | numbers
 
-    shards = max(1, ceil(tokens / 2 / SHARD_ROWS))
-    by_word = F.floor(F.shiftright("key", 32) * F.lit(shards) / F.lit(max(distinct, 1)))
-    written = _store(texts.mapInArrow(lambda batches: _counted(batches, pairs_of), "key long, n long"),
-                     by_word, shards, folder, _write_pairs)
-    times = {r["first"]: r["n"] for r in written.where("kind = 'times'").groupBy("first")
-             .agg(F.sum("rows").alias("n")).collect()}
-    ends = written.where("kind = 'preceding'").select(F.col("first").alias("key"), F.col("rows").alias("n"))
-    shards = max(1, ceil(distinct / SHARD_ROWS))
-    preceding = _table(_store(ends, F.floor(F.col("key") * F.lit(shards) / F.lit(max(distinct, 1))), shards,
-                              folder, _write_counts("preceding")), "preceding")
+    often = counts.where(F.col("n") >= SHARD_ROWS).orderBy("key").toPandas()
+    numbers = words.find(often["key"].to_numpy(np.int64), "key")
+    starts = pair_shards(tokens, distinct, dict(zip(numbers.tolist(), often["n"].tolist())))
+
+    def counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _counted(batches, pairs_of):
+            shard = np.searchsorted(starts, batch.column(0).to_numpy(), "right") - 1
+            yield pa.RecordBatch.from_arrays([pa.array(shard.astype(np.int32)), *batch.columns], ["shard", "key", "n"])
+
+    written = _store(texts.mapInArrow(counted_pairs, "shard int, key long, n long"), F.col("shard"), len(starts),
+                     folder, _write_pairs)
+    times = {r["key"]: r["n"] for r in written.where("kind = 'times'").groupBy("key")
+             .agg(F.sum("n").alias("n")).collect()}
+    followers = written.where("kind = 'contexts'").select("key", F.col("n").alias("total"), *_FOLLOWERS[1:])
+    contexts = _store_by_word(followers, distinct, folder, "contexts")
+    ends = written.where("kind = 'preceding'").select("key", "n")
+    preceding = _store_by_word(ends, distinct, folder, "preceding")
     pairs = _table(written, "pairs")
     by_preceding = {r["n"]: r["count"] for r in ends.groupBy("key").agg(F.sum("n").alias("n"))
                     .select(F.least("n", F.lit(5)).alias("n")).groupBy("n").count().collect()}
     lower = _discounts(by_preceding)
     taken = sum(by_preceding.get(c, 0) * d for c, d in ((1, lower.one), (2, lower.two)))
     taken += sum(by_preceding.get(c, 0) for c in (3, 4, 5)) * lower.more
-    return BigramModel(words, _table(written, "contexts"), preceding, pairs, int(tokens), _discounts(times), lower,
+    return BigramModel(words, contexts, preceding, pairs, int(tokens), _discounts(times), lower,
                        taken / int(pairs.offsets[-1]) if tokens else 1.0)
 
 
