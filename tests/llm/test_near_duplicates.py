@@ -6,8 +6,8 @@ import pytest
 import xxhash
 
 from wardline.llm.components import connected_components
-from wardline.llm.near_duplicates import (drop_near_duplicates, near_duplicate_groups, similar_fingerprints,
-                                          simhash)
+from wardline.llm.near_duplicates import (drop_near_duplicates, groups_kept_equal, near_duplicate_groups,
+                                          similar_fingerprints, simhash)
 
 
 def plain_simhash(text):
@@ -43,7 +43,8 @@ def test_fingerprint_is_the_majority_of_shingle_hashes(text):
     assert simhash(text) == plain_simhash(text)
 
 
-def test_every_close_pair_is_found_once(spark):
+@pytest.mark.parametrize("equal_groups", [3, 5])
+def test_every_close_pair_is_found_once(spark, equal_groups):
     rng = random.Random(3)
     values = {rng.getrandbits(64) for _ in range(60)}
     for value in list(values):
@@ -51,11 +52,15 @@ def test_every_close_pair_is_found_once(spark):
             values.add(value ^ sum(1 << b for b in rng.sample(range(64), distance)))
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
     rows = spark.createDataFrame([(v,) for v in signed], "bits long")
-    found = [tuple(r) for r in similar_fingerprints(rows, "bits", 4).collect()]
+    found = [tuple(r) for r in similar_fingerprints(rows, "bits", 4, equal_groups).collect()]
     close = {(a, b) for a in signed for b in signed if a < b and bin((a ^ b) & (1 << 64) - 1).count("1") <= 4}
     assert len(found) == len(set(found)) and set(found) == close
 
 
+def test_cells_stay_small_in_larger_tables():
+    assert [groups_kept_equal(rows, 4) for rows in (0, 10 ** 6, 10 ** 7, 10 ** 8, 10 ** 10)] == [3, 3, 4, 5, 8]
+
+
 def test_components_of_chains_stars_and_repeats(spark):
     chain = [(i, i + 1) for i in range(0, 40)]
     links = chain + [(100, b) for b in range(101, 130)] + [(7, 3), (3, 7), (200, 200), (300, 299), (299, 298)]

@@ -26,8 +26,10 @@ from wardline.llm.components import connected_components
 from wardline.llm.hashing import byte_table
 from wardline.session import materialise
 
-# Groups kept equal in each choice; more give smaller cells but more of them.
+# Groups kept equal in each choice, at least; more give smaller cells but more of them.
 EQUAL_GROUPS = 3
+# Unrelated fingerprints that may share a cell on average.
+CELL_ROWS = 4
 
 _LOWER = byte_table(b"")
 _HASHED_AT_ONCE = 1 << 18
@@ -86,16 +88,29 @@ def _group_masks(groups: int) -> list[int]:
     return masks
 
 
-def similar_fingerprints(fingerprints: DataFrame, bits: str, max_distance: int) -> DataFrame:
+def groups_kept_equal(rows: int, max_distance: int) -> int:
+    """How many groups to keep equal so that cells stay small among so many fingerprints.
+
+    The count of ones in two random bits tells one and a half bits, 48 in all segments.
+    """
+    equal = EQUAL_GROUPS
+    while rows > CELL_ROWS * 2 ** (48 * equal / (equal + max_distance)) and equal + max_distance < 32:
+        equal += 1
+    return equal
+
+
+def similar_fingerprints(fingerprints: DataFrame, bits: str, max_distance: int,
+                         equal_groups: int = EQUAL_GROUPS) -> DataFrame:
     """Pairs of distinct fingerprints that differ in at most ``max_distance`` bits.
 
     ``fingerprints`` must hold each value of ``bits`` once. Returns the columns
-    of both rows, prefixed ``left_`` and ``right_``; each pair comes once.
+    of both rows, prefixed ``left_`` and ``right_``; each pair comes once. The
+    pairs are the same whatever ``equal_groups``, which sets the size of cells.
     """
-    masks = _group_masks(max_distance + EQUAL_GROUPS)
+    masks = _group_masks(max_distance + equal_groups)
     counts = _segment_counts(F.col(bits))
     choices = [(sum(1 << g for g in chosen), sum(masks[g] for g in chosen))
-               for chosen in combinations(range(len(masks)), EQUAL_GROUPS)]
+               for chosen in combinations(range(len(masks)), equal_groups)]
     cells = fingerprints.withColumn("counts", counts).withColumn("cell", F.explode(F.array(*[
         F.struct(F.lit(chosen).alias("groups"), F.col("counts").bitwiseAND(F.lit(mask)).alias("value"))
         for chosen, mask in choices]))).select("*", "cell.groups", "cell.value").drop("cell")
@@ -136,7 +151,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def _with_component(marked: DataFrame, max_distance: int) -> DataFrame:
     """Add the smallest ``key`` among the rows whose ``simhash`` is linked to a row's own."""
     first = materialise(marked.groupBy("simhash").agg(F.min("key").alias("first")), "fingerprints")
-    pairs = similar_fingerprints(first, "simhash", max_distance)
+    pairs = similar_fingerprints(first, "simhash", max_distance, groups_kept_equal(first.count(), max_distance))
     linked = connected_components(pairs.select("left_first", "right_first"))
     named = (first.join(linked, F.col("first") == F.col("node"), "left")
              .select("simhash", F.coalesce("component", "first").alias("component")))
