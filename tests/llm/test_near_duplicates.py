@@ -57,6 +57,12 @@ def test_every_close_pair_is_found_once(spark, equal_groups):
     assert len(found) == len(set(found)) and set(found) == close
 
 
+def test_cells_of_fingerprints_never_pass_through_the_driver(spark):
+    rows = spark.createDataFrame([(i,) for i in range(9)], "bits long")
+    plan = similar_fingerprints(rows, "bits", 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_cells_stay_small_in_larger_tables():
     assert [groups_kept_equal(rows, 4) for rows in (0, 10 ** 6, 10 ** 7, 10 ** 8, 10 ** 10)] == [3, 3, 4, 5, 8]
 

@@ -123,7 +123,8 @@ def similar_fingerprints(fingerprints: DataFrame, bits: str, max_distance: int,
         bit = F.lit(1 << g)
         first_cell &= ((F.col("left_groups").bitwiseAND(bit) != 0) | (bit > F.col("left_groups"))
                        | (apart.bitwiseAND(F.lit(mask)) != 0))
-    return left.join(right, (F.col("left_groups") == F.col("right_groups"))
+    # Every fingerprint lies in many cells, which Spark does not count in when it chooses a side to broadcast.
+    return left.join(right.hint("merge"), (F.col("left_groups") == F.col("right_groups"))
                      & (F.col("left_value") == F.col("right_value"))
                      & (F.col(f"left_{bits}") < F.col(f"right_{bits}"))
                      & (F.bit_count(apart) <= max_distance)
