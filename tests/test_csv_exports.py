@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from dataclasses import replace
 
 from wardline import jobs
@@ -24,6 +25,22 @@ def test_rows_are_numbered_in_file_order_over_splits(spark, scratch):
     assert len({r["recno"] for r in rows}) == 3000 and rows[0]["extracted_at"] is None
 
 
+def test_numbered_rows_need_no_shuffle_and_stay_apart_in_compressed_files(spark, scratch):
+    # Equal rows compress to far less than a byte each.
+    for part in range(2):
+        with gzip.open(f"{scratch}/part-{part}.csv.gz", "wt") as out:
+            out.write("USUBJID,MBTESTCD,MBTSTDTL,MBSTRESC,MBDY\n" + f"S,RSV,DETECTION,NEGATIVE,{part}\n" * 30_000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        table = read_csv_table(spark, scratch, "microbiology")
+        assert "SortMergeJoin" not in table._jdf.queryExecution().executedPlan().toString()
+        rows = table.orderBy("recno").select("recno", "mbdy").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len({r["recno"] for r in rows}) == 60_000 and [r["mbdy"] for r in rows] == [0] * 30_000 + [1] * 30_000
+
+
 def test_cells_survive(spark, scratch):
     # Made-up notes with everything that CSV has to quote.
     with open(f"{scratch}/x.csv", "w", newline="") as out:

@@ -80,25 +80,23 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool |
 
 
 def number_rows(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan as ``recno``, increasing in order of file path and of rows within a file.
+    """Number the rows of a file scan as ``recno``, in order of file path and of rows within a file.
 
     The rows are written with the file split they came from, so their numbers
-    stay the same however often they are read. A number is the byte position
-    of the split over all files plus the row's position in the split. No row
-    is shorter than one byte, hence numbers of different splits never meet.
+    stay the same however often they are read. A row's number is that of all rows
+    in earlier splits plus its place in its own, whether or not files are compressed.
     """
-    placed = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"),
+    placed = scan.select("*", F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.file_block_start").alias("_start"),
                          F.monotonically_increasing_id().alias("_row"))
     rows = materialise(placed, f"{name}_export")
-    splits = rows.groupBy("_file", "_size", "_start").agg(F.min("_row").alias("_first_row"))
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = splits.select("_file", "_size").distinct().select(
-        "_file", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
-    offsets = splits.join(files, "_file").select("_file", "_start",
-                                                 (F.col("_before") + F.col("_start") - F.col("_first_row")).alias("_shift"))
-    return (rows.join(offsets, ["_file", "_start"]).withColumn("recno", F.col("_row") + F.col("_shift"))
-            .drop("_file", "_size", "_start", "_row", "_shift"))
+    splits = rows.groupBy("_file", "_start").agg(F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_start", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+                                                - F.col("_first_row")).alias("_shift"))
+    # One row per file split, so every reader of the rows is spared a shuffle of them.
+    return (rows.join(F.broadcast(offsets), ["_file", "_start"]).withColumn("recno", F.col("_row") + F.col("_shift"))
+            .drop("_file", "_start", "_row", "_shift"))
 
 
 def stage_domain_tables(spark: SparkSession, root: str, out_root: str,
