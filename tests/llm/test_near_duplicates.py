@@ -1,6 +1,7 @@
 """Near duplicates against a plain search over all pairs."""
 
 import random
+import re
 
 import pytest
 import xxhash
@@ -63,6 +64,12 @@ def test_cells_of_fingerprints_never_pass_through_the_driver(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_fingerprints_never_pass_through_the_driver(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(9)], "doc_id long, text string")
+    plan = near_duplicate_groups(docs)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w+Join", plan)[0] == "SortMergeJoin"
+
+
 def test_cells_stay_small_in_larger_tables():
     assert [groups_kept_equal(rows, 4) for rows in (0, 10 ** 6, 10 ** 7, 10 ** 8, 10 ** 10)] == [3, 3, 4, 5, 8]
 

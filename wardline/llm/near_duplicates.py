@@ -156,7 +156,8 @@ def _with_component(marked: DataFrame, max_distance: int) -> DataFrame:
     linked = connected_components(pairs.select("left_first", "right_first"))
     named = (first.join(linked, F.col("first") == F.col("node"), "left")
              .select("simhash", F.coalesce("component", "first").alias("component")))
-    return marked.join(named, "simhash")
+    # One row per fingerprint is nearly as many as documents, too many to gather in the driver for a broadcast.
+    return marked.join(named.hint("merge"), "simhash")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
