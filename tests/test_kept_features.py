@@ -44,6 +44,11 @@ def test_kept_table_equals_a_full_run(spark, small):
     assert table.select("changed_on").distinct().count() > 1
 
 
+def test_subjects_are_looked_up_once_for_all_blocks(spark, small):
+    plan = jobs.patient_features(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftSemi") <= 1
+
+
 def test_overdue_outcomes_do_not_depend_on_arrival(spark, scratch):
     at = lambda day: dt.datetime.fromisoformat(f"{day}T00:00:00+00:00")
     people = [("a", "2022-01-01T10:00"), ("b", "2022-01-01"), ("c", "2022-01-01"), ("c", "2022-02-01"), ("d", "2022-01"),

@@ -48,4 +48,5 @@ def patient_features(study: Study) -> DataFrame:
              study.vital_signs_latest]
     features = reduce(DataFrame.unionByName, [*map(wide_features, blocks), *map(long_features, flags)])
     known = features.where(F.col("number").isNotNull() | F.col("text").isNotNull())
-    return known.join(study.demographics_block.select("usubjid"), "usubjid", "left_semi")
+    # The spine has each subject once. Spark would repeat a semi join, and the spine with it, for every block.
+    return known.join(study.demographics_block.select("usubjid"), "usubjid")

@@ -89,25 +89,35 @@ class Study:
         if name not in DOMAIN_SCHEMAS:
             return read_table(self.spark, self.root, name)
         if self.run.exports:
-            rows = read_csv_table(self.spark, f"{self.run.exports}/{name}.csv", name,
-                                  multi_line=self.run.multi_line)
-        else:
-            rows = read_table(self.spark, self.root, name)
+            return self._exported(read_csv_table(self.spark, f"{self.run.exports}/{name}.csv", name,
+                                                 multi_line=self.run.multi_line))
+        return self._exported(read_table(self.spark, self.root, name))
+
+    def _exported(self, rows: DataFrame) -> DataFrame:
+        """Only the records exported before this run's date, if it has one."""
         if self.run.exported_before is None:
             return rows
         midnight = F.lit(f"{self.run.exported_before}T00:00:00Z").cast("timestamp")
         return rows.where(F.col("extracted_at") < midnight)
 
-    def _shared(self, name: str, table: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """A stage built from one domain table, reused by later runs while its source files and the code are the same."""
+    def _shared(self, name: str, table: str, build: Callable[[DataFrame], DataFrame],
+                by_record: bool = False) -> DataFrame:
+        """A stage built from one domain table, reused by later runs while its source files and the code are the same.
+
+        With ``by_record`` every record is built on its own and keeps ``extracted_at``, so runs
+        of different dates share one stage of all records and each reads its own part.
+        """
         if self.run.exports:
             return materialise(build(self.table(table)), name)
         state = source_state(self.spark, [table_path(self.root, table)])
-        key = repr((code_state(), table_path(self.root, table), state, self.run.exported_before))
+        key = repr((code_state(), table_path(self.root, table), state, None if by_record else self.run.exported_before))
         path = work_path(self.spark, "shared", f"{name}-{hashlib.sha256(key.encode()).hexdigest()[:24]}")
         if path_exists(self.spark, f"{path}/written/_SUCCESS"):
-            return read_current(self.spark, path)
-        return write_stage(build(self.table(table)), path)
+            stage = read_current(self.spark, path)
+        else:
+            source = read_table(self.spark, self.root, table) if by_record else self.table(table)
+            stage = write_stage(build(source), path)
+        return self._exported(stage) if by_record else stage
 
     # ---- lookups and spine ----------------------------------------------------
     @cached_property
@@ -233,7 +243,9 @@ class Study:
     @cached_property
     def treatments(self) -> DataFrame:
         """Harmonised treatment records (written once)."""
-        return self._shared("treatments", "interventions", in_plan.harmonized_treatments)
+        dated = self._shared("treatments", "interventions", by_record=True,
+                             build=lambda rows: in_plan.harmonized_treatments(rows, keep=["extracted_at"]))
+        return dated.drop("extracted_at")
 
     @cached_property
     def common_treatments(self) -> list[str]:

@@ -66,18 +66,19 @@ def treatment_term_dictionary(interventions: DataFrame) -> DataFrame:
 
 
 def harmonized_treatments(interventions: DataFrame,
-                          word_boundaries: bool | Collection[str] = False) -> DataFrame:
+                          word_boundaries: bool | Collection[str] = False,
+                          keep: Collection[str] = ()) -> DataFrame:
     """Kept treatment records with their canonical slugged treatment.
 
     With ``word_boundaries`` rule patterns only match whole words, so ``ACE``
     no longer turns renal replacement therapy or paracetamol into a
     renin-angiotensin agent, nor ``ARV`` carvedilol into an antiviral. Given
     some patterns instead, only these match whole words, and word stems still
-    match anywhere.
+    match anywhere. ``keep`` names further columns of the records to return.
     """
     answers = treatment_answers(interventions)
     d = treatment_dictionary(answers, word_boundaries)
-    return harmonise(answers, d, "treatment").select(*TREATMENT_COLUMNS)
+    return harmonise(answers, d, "treatment").select(*TREATMENT_COLUMNS, *keep)
 
 
 def _oxygen() -> Column:
