@@ -46,6 +46,21 @@ def test_letters_beyond_ascii_have_the_ids_of_the_library(name):
         assert np.frombuffer(encoder.encode(word), "<u4").tolist() == expected, hex(ord(letter))
 
 
+def test_new_words_of_a_text_are_normalised_together():
+    class Counted:
+        calls = 0
+
+        def normalize_str(self, text):
+            self.calls += 1
+            return normalizer.normalize_str(text)
+
+    library, encoder = (make(path_of("word_bpe_49k.json")) for make in (Tokenizer.from_file, tokens.WordEncoder))
+    normalizer, encoder.normalizer = encoder.normalizer, Counted()
+    text = "Été naïf, (garçon) Ärger\nÜbung-Größe plain"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert encoder.normalizer.calls == 1
+
+
 def test_few_remembered_words_give_the_same_ids(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 1000)
     for name in FILES:

@@ -75,8 +75,7 @@ class WordEncoder:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             new = set(words).difference(self.known)
-            for word in new:
-                self._learn(word)
+            self._learn_all(new)
             ids = b"".join(map(self.known.__getitem__, words))
             # Most words never come again, so a word is remembered from its second appearance on.
             for word in new:
@@ -90,6 +89,45 @@ class WordEncoder:
                 self.held = 0
             return ids
 
+    def _learn_all(self, words: set[str]) -> None:
+        """Encode the new words of a text, those of letters together."""
+        if self.keeps_space:
+            for word in words:
+                self._learn(word)
+            return
+        letters, composed, known = set(), [], self.known
+        for word in words:
+            if word.isalpha():
+                letters.add(word)
+            elif _PLAIN.fullmatch(word) and len(pieces := _PIECES.findall(word)) > 1:
+                composed.append((word, pieces))
+                letters.update([piece for piece in pieces if piece not in known and piece.isalpha()])
+            else:
+                self._learn(word)
+        self._learn_letters(list(letters))
+        for word, pieces in composed:
+            self._remember(word, b"".join([known.get(piece) or self._learn(piece) for piece in pieces]))
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters, normalised and spelt in one go, which is faster than one by one."""
+        joined = " ".join(words)
+        if self.normalizer and not joined.isascii():
+            joined = self.normalizer.normalize_str(joined)
+        elif self.lowers:
+            joined = joined.lower()
+        spelt = joined.split(" ")
+        if len(spelt) != len(words) or not "".join(spelt).isalpha():
+            # A letter fell apart when normalised, so every word is looked at on its own.
+            for word in words:
+                self._learn(word)
+            return
+        if not joined.isascii():
+            spelt = joined.encode().decode("latin-1").translate(_BYTE_SYMBOLS).split(_SPACE_SYMBOL)
+        tokenize, known = self.model.tokenize, self.known
+        for word, symbols in zip(words, spelt):
+            known[word] = self._ids_of([token.id for token in tokenize(symbols)])
+        self.held += _ENTRY_BYTES * len(words) + 4 * sum(map(len, words))
+
     def _learn(self, word: str) -> bytes:
         """Encode a new word. Plain ones are put together from pieces, of which far fewer differ."""
         if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
@@ -98,6 +136,9 @@ class WordEncoder:
             ids = b"".join([self.known.get(piece) or self._learn(piece) for piece in pieces])
         else:
             ids = self._encoded(word)
+        return self._remember(word, ids)
+
+    def _remember(self, word: str, ids: bytes) -> bytes:
         self.known[word] = ids
         self.held += _ENTRY_BYTES + 4 * len(word)
         return ids
