@@ -61,6 +61,30 @@ def test_new_words_of_a_text_are_normalised_together():
     assert encoder.normalizer.calls == 1
 
 
+def test_words_of_many_texts_are_encoded_once(monkeypatch):
+    class Counted:
+        calls = 0
+
+        def tokenize(self, word):
+            self.calls += 1
+            return model.tokenize(word)
+
+    encoder = tokens.WordEncoder(path_of(FILES[1]))
+    model, encoder.model = encoder.model, Counted()
+    monkeypatch.setattr(tokens, "word_encoder", lambda path: encoder)
+    texts = ["plain words, again", "again (words)\nplain", None, "", "words plain again."]
+    assert [ids.tolist() for ids in tokens.document_ids(path_of(FILES[1]), texts)] == [
+        ids_of(FILES[1], text) for text in texts]
+    assert encoder.model.calls == 3
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_odd_texts_side_by_side_keep_their_ids(name):
+    library, texts = Tokenizer.from_file(path_of(name)), odd_texts() + ["a\0b, c", "\0", "x,'s y's, 'll.a"]
+    for text, ids in zip(texts, tokens.WordEncoder(path_of(name)).encode_all(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_few_remembered_words_give_the_same_ids(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 1000)
     for name in FILES:

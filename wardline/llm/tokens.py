@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 import struct
-from collections.abc import Iterable
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from wardline.llm.hashing import blocks
+
 # Closes every document.
 END_ID = 1
 
+# Characters of texts whose words are looked up together.
+_AT_ONCE = 4 << 20
 # Memory for the words and pieces whose ids a worker remembers, and what each takes beside its letters.
-REMEMBERED_BYTES = 100 << 20
+REMEMBERED_BYTES = 40 << 20
 _ENTRY_BYTES = 200
 # One byte each, to tell which words have appeared.
 _MARKS = 1 << 23
 
 # Byte-level vocabularies write printable bytes as themselves and all others, in order, from U+0100 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-_SPACE_SYMBOL = chr(_BYTE_SYMBOLS[32])
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_SYMBOLS = "".join(chr(b if b in _PRINTABLE else 256 + _OTHERS.index(b)) for b in range(256))
+_SPACE_SYMBOL = _BYTE_SYMBOLS[32]
 
-_MIXED_SPACE = re.compile(r"\s ")
-# Control characters at which Python splits a text, though the vocabularies don't count them as white space.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_MIXED_SPACE, _BEFORE_SPACE = re.compile(r"\s "), re.compile(r"(?<=\S)(?= )")
 
 # Words of letters, digits, punctuation and single line breaks, and the pieces that the vocabularies never
 # join. Signs that may open a contraction or a control token are left out.
@@ -34,6 +40,19 @@ _SIGNS = r"!\"#$%&()*+,\-./:;=?@\[\\\]^`{}~"
 _PIECES = re.compile(rf" ?[^\W_]+| ?[{_SIGNS}]+|\n")
 _PLAIN = re.compile(rf" ?(?:[^\W_]|[{_SIGNS}])+(?:\n(?:[^\W_]|[{_SIGNS}])+)*")
 
+# Borders between Latin letters or digits and those signs.
+_LATIN = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
+_BORDERS = [rf"([{_LATIN}])([{_SIGNS}])", rf"([{_SIGNS}])([{_LATIN}])"]
+# Marks the cuts in texts whose words keep their space.
+_CUT = "\0"
+
+_packers = [struct.Struct(f"<{n}I").pack for n in range(64)]
+
+
+def _spelt(letters: str) -> str:
+    """Letters as a byte-level vocabulary writes their bytes."""
+    return codecs.charmap_decode(letters.encode(), "strict", _BYTE_SYMBOLS)[0]
+
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
@@ -61,33 +80,61 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers, without an end id."""
-        if not text:
-            return b""
-        if not self.keeps_space and not _SEPARATORS.search(text):
-            words = text.split()
-        elif text[0] == " " or _MIXED_SPACE.search(text):
-            # Rare: spaces beside other white space, where a cut could part a run.
-            words = re.split(r"(?<=\S)(?= )", text)
+        return self.encode_all([text])[0].tobytes()
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, without end ids. Every different word of the texts is looked up once."""
+        whole = {}
+        if self.keeps_space:
+            # Spaces at the start or beside other white space, where a cut could part a run.
+            whole = {i: b"".join(self._ids_of_words(_BEFORE_SPACE.split(text))) for i, text in enumerate(texts)
+                     if text[:1] == " " or _CUT in text or _MIXED_SPACE.search(text)}
+            texts = ["" if i in whole else text.replace(" ", _CUT + " ") for i, text in enumerate(texts)]
         else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + word for word in rest]]
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            new = set(words).difference(self.known)
-            self._learn_all(new)
-            ids = b"".join(map(self.known.__getitem__, words))
-            # Most words never come again, so a word is remembered from its second appearance on.
-            for word in new:
-                mark = hash(word) % _MARKS
-                if not self.seen[mark]:
-                    self.seen[mark] = 1
-                    del self.known[word]
-                    self.held -= _ENTRY_BYTES + 4 * len(word)
-            if self.held > REMEMBERED_BYTES:
-                self.known.clear()
-                self.held = 0
-            return ids
+            texts = [text.replace("\n", " ") for text in texts]
+        cut = _CUT if self.keeps_space else " "
+        marked = pa.array(texts, pa.string())
+        for border in _BORDERS:
+            marked = pc.replace_substring_regex(marked, border, rf"\1{cut}\2")
+        split = pc.split_pattern(marked, cut)
+        starts, coded = split.offsets.to_numpy(), split.values.dictionary_encode()
+        ids = pa.array(self._ids_of_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        _, ends, data = ids.take(coded.indices).buffers()
+        cuts = np.frombuffer(ends, np.int64)[starts] // 4
+        flat = np.frombuffer(data, "<u4", cuts[-1]) if cuts[-1] else np.zeros(0, "<u4")
+        return [np.frombuffer(whole[i], "<u4") if i in whole else flat[a:b]
+                for i, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist()))]
+
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        known = self.known
+        new = set(words).difference(known)
+        if not new:
+            return list(map(known.__getitem__, words))
+        self._learn_all(new)
+        ids = list(map(known.__getitem__, words))
+        # Most words never come again, so a word is remembered from its second appearance on.
+        for word in new:
+            mark = hash(word) % _MARKS
+            if not self.seen[mark]:
+                self.seen[mark] = 1
+                self._forget(word)
+        if self.held > REMEMBERED_BYTES:
+            self._forget_others(words)
+        return ids
+
+    def _forget_others(self, words: list[str]) -> None:
+        """Keep the first of these words, among which are the frequent ones, in half of the memory."""
+        before, self.known, self.held = self.known, {}, 0
+        for word in dict.fromkeys(words):
+            if word in before:
+                self._remember(word, before[word])
+                if self.held > REMEMBERED_BYTES // 2:
+                    self._forget(word)
+                    break
+
+    def _forget(self, word: str) -> None:
+        del self.known[word]
+        self.held -= _ENTRY_BYTES + 4 * len(word)
 
     def _learn_all(self, words: set[str]) -> None:
         """Encode the new words of a text, those of letters together."""
@@ -104,7 +151,10 @@ class WordEncoder:
                 letters.update([piece for piece in pieces if piece not in known and piece.isalpha()])
             else:
                 self._learn(word)
-        self._learn_letters(list(letters))
+        # Plain letters need no normalising, only other ones do.
+        plain = set(filter(str.isascii, letters))
+        self._learn_letters(list(plain))
+        self._learn_letters(list(letters - plain))
         for word, pieces in composed:
             self._remember(word, b"".join([known.get(piece) or self._learn(piece) for piece in pieces]))
 
@@ -122,7 +172,7 @@ class WordEncoder:
                 self._learn(word)
             return
         if not joined.isascii():
-            spelt = joined.encode().decode("latin-1").translate(_BYTE_SYMBOLS).split(_SPACE_SYMBOL)
+            spelt = _spelt(joined).split(_SPACE_SYMBOL)
         tokenize, known = self.model.tokenize, self.known
         for word, symbols in zip(words, spelt):
             known[word] = self._ids_of([token.id for token in tokenize(symbols)])
@@ -163,17 +213,18 @@ class WordEncoder:
         if space:
             letters = letters[1:]
         if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            letters = _spelt(letters)
         return self._ids_of([token.id for token in self.model.tokenize(
             _SPACE_SYMBOL + letters if space and self.keeps_space else letters)])
 
     @staticmethod
     def _ids_of(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packers[len(ids)](*ids) if len(ids) < len(_packers) else struct.pack(f"<{len(ids)}I", *ids)
 
 
-def document_ids(path: str, texts: Iterable[str | None]) -> Iterable[np.ndarray]:
+def document_ids(path: str, texts: list[str | None]) -> Iterator[np.ndarray]:
     """Ids of each text followed by the end id; a null text has the end id alone."""
-    encoder, end = word_encoder(path), np.array([END_ID], "<u4").tobytes()
-    for text in texts:
-        yield np.frombuffer(encoder.encode(text or "") + end, "<u4")
+    encoder, end = word_encoder(path), np.array([END_ID], "<u4")
+    for some in blocks(texts, _AT_ONCE):
+        for ids in encoder.encode_all([text or "" for text in texts[some]]):
+            yield np.concatenate([ids, end])
