@@ -3,8 +3,10 @@
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,3 +215,15 @@ def test_time_grows_with_the_page_only(piece):
     started = time.process_time()
     extraction.main_text(piece * 50_001)
     assert time.process_time() - started < 10
+
+
+def test_search_for_items_takes_little_memory_at_once():
+    items = pa.table({"text": ["one two three four five six seven"]})
+    find = decontamination._finder(items, 5, 0.8, with_short=False)
+    texts = ["plain words of a text " * 500] * 300 + ["so one two three four five six seven it is"]
+    tracemalloc.start()
+    try:
+        assert list(find(texts)) == [(300, 0, 1.0)]
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()

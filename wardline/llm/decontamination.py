@@ -28,6 +28,8 @@ from wardline.llm.hashing import WORDS_BY_PUNCTUATION, blocks, shingle_hashes, w
 HASH_FUNCTIONS = 64
 # Items sent to the executors at once; more items take further passes over the documents.
 ITEMS_PER_PASS = 50_000
+# Characters of documents searched together, which take some 80 bytes each.
+_AT_ONCE = 1 << 19
 
 _SEEDS = np.random.default_rng(20).integers(1 << 63, size=(2, HASH_FUNCTIONS), dtype=np.uint64)
 _XOR, _ODD = _SEEDS[0], _SEEDS[1] | np.uint64(1)
@@ -109,7 +111,7 @@ def _finder(items: pa.Table, shingle_words: int, least_containment: float, with_
     partitions = index_items(shingles)
 
     def find(texts: list[str | None]) -> Iterator[tuple[int, int, float]]:
-        for some in blocks(texts):
+        for some in blocks(texts, _AT_ONCE):
             words = word_hashes(texts[some], WORDS_BY_PUNCTUATION)
             for length, wanted in short.items():
                 runs, first = shingle_hashes(*words, length)

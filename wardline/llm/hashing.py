@@ -30,7 +30,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _powers_of(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
-        factors = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
+        factors = np.full(n + n // 4, base, np.uint64)
         factors[0] = 1
         _powers[base] = np.cumprod(factors)
     return _powers[base][:n]
